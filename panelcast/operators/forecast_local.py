@@ -13,15 +13,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def series_arrays(df: DataFrame, keys: list[str], t: str, y: str, name: str = "vals") -> DataFrame:
-    """One row per series: the non-NULL ``y`` values in ascending ``t`` order."""
+def series_arrays(df: DataFrame, keys: list[str], t: str, y: str, name: str = "vals",
+                  start_points: int = 10) -> DataFrame:
+    """One row per series: non-NULL ``y`` values in ascending ``t`` order, plus their statistics.
+
+    Adds ``mean`` and ``std`` (sample) and the least-squares line ``start_icpt + start_slope * i``
+    through the first ``start_points`` values at ``i = 0, 1, ...``. They are computed as plain
+    aggregates in the same pass, so array lambdas downstream only read finished columns.
+    """
+    w = Window.partitionBy(*keys).orderBy(t)
+    present = df.filter(F.col(y).isNotNull()).withColumn("_i", F.row_number().over(w) - 1)
+    head = F.col("_i") < start_points
     pairs = F.sort_array(F.collect_list(F.struct(F.col(t).alias("t"), F.col(y).alias("y"))))
-    return (df.filter(F.col(y).isNotNull()).groupBy(*keys)
-            .agg(F.transform(pairs, lambda s: s["y"]).alias(name)))
+    return (present.groupBy(*keys).agg(
+        F.transform(pairs, lambda s: s["y"]).alias(name),
+        F.avg(y).alias("mean"), F.stddev_samp(y).alias("std"),
+        F.regr_slope(F.when(head, F.col(y)), F.when(head, F.col("_i").cast("double"))).alias("start_slope"),
+        F.regr_intercept(F.when(head, F.col(y)), F.when(head, F.col("_i").cast("double"))).alias("start_icpt"),
+    ))
 
 
 def moving_average_expr(vals: str, n: int, horizon: int) -> Column:
@@ -55,43 +68,24 @@ def momentum_expr(vals: str, alpha: float, history: int, horizon: int) -> Column
         acc -> acc.out)""")
 
 
-def with_zscore_stats(df: DataFrame, vals: str, mean: str = "mean", std: str = "std") -> DataFrame:
-    """Adds the mean and sample std (NULL for one value) of an array column."""
-    n = f"size({vals})"
-    df = df.withColumn(mean, F.expr(f"aggregate({vals}, 0D, (s, x) -> s + x) / {n}"))
-    var = f"aggregate({vals}, 0D, (s, x) -> s + (x - {mean}) * (x - {mean})) / ({n} - 1)"
-    return df.withColumn(std, F.expr(f"CASE WHEN {n} > 1 THEN sqrt({var}) END"))
-
-
-def holt_forecast(df: DataFrame, vals: str, mean: str, std: str, alpha: float, beta: float, horizon: int,
-                  out: str = "fc", start_points: int = 10) -> DataFrame:
-    """Holt's linear trend on z-scores with a least-squares start line through the first points.
+def holt_expr(vals: str, alpha: float, beta: float, horizon: int) -> Column:
+    """Holt's linear trend on z-scores, started from the least-squares line of ``series_arrays``.
 
-    The start is the line ``a + s*i`` through the first ``min(start_points, n)`` values at
-    ``i = 0, 1, ...``: level ``a - s`` and trend ``s``. Forecasts ``l + h*b`` are unscaled;
-    series with one value or zero or NULL spread get their last value.
+    The start line ``a + s*i`` gives level ``a - s`` and trend ``s`` (on the z scale). For each
+    value ``l' = alpha*y + (1-alpha)(l+b)`` and ``b' = beta(l'-l) + (1-beta)b``; forecasts
+    ``l + h*b`` are unscaled. Series with one value or zero or NULL spread get their last value.
     """
     al, be = float(alpha), float(beta)
-    z = f"transform({vals}, x -> (x - {mean}) / {std})"
-    m = f"least({start_points}, size({vals}))"
-    head = f"slice(_z, 1, {m})"
-    si = f"({m} * ({m} - 1) / 2.0)"
-    sii = f"(({m} - 1) * {m} * (2 * {m} - 1) / 6.0)"
-    sy = f"aggregate({head}, 0D, (s, x) -> s + x)"
-    siy = f"aggregate(zip_with({head}, sequence(0, {m} - 1), (x, i) -> x * i), 0D, (s, x) -> s + x)"
-    slope = f"(({m} * {siy} - {si} * {sy}) / ({m} * {sii} - {si} * {si}))"
-    lvl = f"({al} * y + {1 - al} * (acc.l + acc.b))"
-    usable = f"size({vals}) >= 2 AND {std} IS NOT NULL AND {std} <> 0"
-    staged = (df.withColumn("_z", F.expr(f"CASE WHEN {usable} THEN {z} END"))
-              .withColumn("_slope", F.expr(f"CASE WHEN {usable} THEN {slope} END"))
-              .withColumn("_icpt", F.expr(f"({sy} - _slope * {si}) / {m}")))
-    fit = f"""aggregate(_z, named_struct('l', _icpt - _slope, 'b', _slope),
-                (acc, y) -> named_struct('l', {lvl}, 'b', {be} * ({lvl} - acc.l) + {1 - be} * acc.b))"""
-    staged = staged.withColumn("_state", F.expr(fit))
-    fc = f"transform(sequence(1, {horizon}), h -> (_state.l + h * _state.b) * {std} + {mean})"
+    zs = "(start_slope / std)"
+    zi = "((start_icpt - mean) / std)"
+    y = "((x - mean) / std)"
+    lvl = f"({al} * {y} + {1 - al} * (acc.l + acc.b))"
+    fc = f"""aggregate({vals}, named_struct('l', {zi} - {zs}, 'b', {zs}),
+               (acc, x) -> named_struct('l', {lvl}, 'b', {be} * ({lvl} - acc.l) + {1 - be} * acc.b),
+               acc -> transform(sequence(1, {horizon}), h -> (acc.l + h * acc.b) * std + mean))"""
     last = f"array_repeat(element_at({vals}, -1), {horizon})"
-    return (staged.withColumn(out, F.expr(f"CASE WHEN {usable} THEN {fc} ELSE {last} END"))
-            .drop("_z", "_slope", "_icpt", "_state"))
+    usable = f"size({vals}) >= 2 AND std IS NOT NULL AND std <> 0"
+    return F.expr(f"CASE WHEN {usable} THEN {fc} ELSE {last} END")
 
 
 def _ar_one(vals: np.ndarray, p: int, horizon: int) -> tuple[list[float], str]:

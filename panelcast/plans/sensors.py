@@ -137,12 +137,11 @@ def local_forecasts(spark: SparkSession, folder: str, origin: int = LIVE_ORIGIN,
     ``rank = origin - h`` for step h = 1..12, so the live origin 13 gives ranks 12..1 and the
     backtest origin 25 gives ranks 24..13.
     """
-    a = L.with_zscore_stats(session_arrays(spark, folder, origin), "vals")
-    a = a.withColumns({
+    a = session_arrays(spark, folder, origin).withColumns({
         "ma": L.moving_average_expr("vals", ma_n, HORIZON),
         "momentum": L.momentum_expr("vals", alpha, 13, HORIZON),
+        "holt": L.holt_expr("vals", holt_alpha, holt_beta, HORIZON),
     })
-    a = L.holt_forecast(a, "vals", "mean", "std", holt_alpha, holt_beta, HORIZON, out="holt")
     a = L.autoregressive_forecast(a, "vals", "ar_order", HORIZON, out="ar", status="status")
     z = a.select("session_id", "route", "status",
                  F.posexplode(F.arrays_zip("ma", "momentum", "holt", "ar")).alias("_pos", "_f"))
@@ -165,8 +164,7 @@ def momentum_forecast(spark: SparkSession, folder: str, alpha: float = 0.2) -> D
 
 def holt_forecast(spark: SparkSession, folder: str, alpha: float = 0.8, beta: float = 0.2) -> DataFrame:
     """Ranks 12 to 1 by Holt's linear trend on z-scores, alpha 0.8 and beta 0.2."""
-    a = L.with_zscore_stats(session_arrays(spark, folder, LIVE_ORIGIN), "vals")
-    a = L.holt_forecast(a, "vals", "mean", "std", alpha, beta, HORIZON, out="fc")
+    a = session_arrays(spark, folder, LIVE_ORIGIN).withColumn("fc", L.holt_expr("vals", alpha, beta, HORIZON))
     return _live_rows(a, "fc")
 
 
@@ -293,3 +291,114 @@ def write_back(spark: SparkSession, folder: str) -> DataFrame:
     filled = F.col("is_target") & F.col("_f").isNotNull()
     return j.select("session_id", "rank", filled.alias("filled"),
                     F.when(filled, F.col("_f")).otherwise(F.col("pm")).alias("pm"))
+
+
+# ---------------------------------------------------------------- tuned and stacked blends
+
+def weight_grid(totals=(0.8, 0.9, 1.0, 1.1), step: float = 0.05) -> list[tuple[int, int]]:
+    """Candidate (total, w1) pairs in integer steps, so no float accumulates: w1 and total - w1 in [0, 1]."""
+    per = round(1 / step)
+    out = []
+    for total in totals:
+        tt = round(total * per)
+        for i in range(0, per + 1):
+            if 0 <= tt - i <= per:
+                out.append((tt, i))
+    return out
+
+
+def search_blend_weights(cells: DataFrame, a: str, b: str, y: str = "y", step: float = 0.05,
+                         totals=(0.8, 0.9, 1.0, 1.1)) -> DataFrame:
+    """Per session the (w1, w2) with least MAE of ``w1*a + w2*b``; ties to the lowest total, then lowest w1.
+
+    Each cell is expanded over the fixed candidate list (an ``explode``, not a join), scored by a
+    grouped mean, and the winner taken with one ``min`` over (rounded MAE, total, w1).
+    """
+    per = round(1 / step)
+    grid = F.array(*[F.struct(F.lit(t).alias("tt"), F.lit(i).alias("i")) for t, i in weight_grid(totals, step)])
+    ex = cells.select("session_id", y, a, b, F.explode(grid).alias("c"))
+    w1 = F.col("c.i") / F.lit(float(per))
+    w2 = (F.col("c.tt") - F.col("c.i")) / F.lit(float(per))
+    scored = (ex.groupBy("session_id", "c.tt", "c.i")
+              .agg(F.avg(F.abs(w1 * F.col(a) + w2 * F.col(b) - F.col(y))).alias("mae")))
+    best = scored.groupBy("session_id").agg(F.min(F.struct(F.round("mae", 9).alias("r"), "tt", "i", "mae")).alias("m"))
+    return best.select("session_id", (F.col("m.i") / F.lit(float(per))).alias("w1"),
+                       ((F.col("m.tt") - F.col("m.i")) / F.lit(float(per))).alias("w2"), F.col("m.mae").alias("mae"))
+
+
+def sensor_blend_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-session Holt and autoregression weights tuned on the backtest, stored as one JSON line per session."""
+    cells = backtest_cells(spark, folder)
+    weights = search_blend_weights(cells, "holt", "ar")
+    sig = input_signature(spark, _path(folder, "sensor_readings"), _path(folder, "session_routes"))
+    from panelcast.sources.files import read_keyed_json, write_keyed_json
+    from panelcast.sources.store import complete_version, new_version
+    root = dataset_path(spark, "sensor_blend_weights", sig)
+    done = complete_version(spark, root)
+    if done is None:
+        done = write_keyed_json(weights, new_version(root), "session_id", ["w1", "w2", "mae"])
+    return read_keyed_json(spark, done, "session_id", ["w1", "w2", "mae"])
+
+
+def apply_blend_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's stored weights applied to its live Holt and AR forecasts; unweighted sessions get 0."""
+    w = sensor_blend_weights(spark, folder).select("session_id", "w1", "w2")
+    a = align_forecasts(spark, folder).join(w, "session_id", "left")
+    weighted = F.col("w1").isNotNull()
+    pm = F.coalesce(F.col("w1"), F.lit(0.0)) * F.col("holt") + F.coalesce(F.col("w2"), F.lit(0.0)) * F.col("ar")
+    return a.select("session_id", "rank", weighted.alias("weighted"), pm.alias("pm"))
+
+
+def nnls(X, y):
+    """Non-negative least squares without intercept by trying every active set (few columns only)."""
+    import itertools
+
+    import numpy as np
+    k = X.shape[1]
+    best = (np.inf, np.zeros(k))
+    for r in range(0, k + 1):
+        for subset in itertools.combinations(range(k), r):
+            coef = np.zeros(k)
+            if subset:
+                sol, *_ = np.linalg.lstsq(X[:, subset], y, rcond=None)
+                if np.any(sol < -1e-12):
+                    continue
+                coef[list(subset)] = np.maximum(sol, 0.0)
+            sse = float(np.sum((y - X @ coef) ** 2))
+            if sse < best[0] - 1e-12:
+                best = (sse, coef)
+    return best[1], best[0]
+
+
+def stack_coefficients(cells: DataFrame, models=MODELS, min_cells: int = 4) -> DataFrame:
+    """Per session: non-negative coefficients of truth on the model forecasts and in-sample R²."""
+    import numpy as np
+    import pandas as pd
+
+    cols = list(models)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        sid = pdf["session_id"].iloc[0]
+        y = pdf["y"].to_numpy(float)
+        X = pdf[cols].to_numpy(float)
+        sst = float(np.sum((y - y.mean()) ** 2))
+        if len(y) < min_cells or sst <= 0 or not np.all(np.isfinite(X)):
+            return pd.DataFrame({"session_id": [sid], "coef": [[0.0] * len(cols)], "r2": [None]})
+        coef, sse = nnls(X, y)
+        return pd.DataFrame({"session_id": [sid], "coef": [list(map(float, coef))], "r2": [1 - sse / sst]})
+
+    return (cells.select("session_id", "y", *cols).groupBy("session_id")
+            .applyInPandas(fit, "session_id bigint, coef array<double>, r2 double"))
+
+
+def stack_per_series(spark: SparkSession, folder: str, min_r2: float = 0.9) -> DataFrame:
+    """Per-session non-negative stacking of the four forecasters, used live only when R² >= 0.9."""
+    coefs = stack_coefficients(backtest_cells(spark, folder))
+    a = align_forecasts(spark, folder).join(coefs, "session_id", "left")
+    stacked = F.coalesce(F.col("r2") >= min_r2, F.lit(False))
+    combo = None
+    for i, m in enumerate(MODELS):
+        part = F.col("coef")[i] * F.col(m)
+        combo = part if combo is None else combo + part
+    return a.select("session_id", "rank", stacked.alias("stacked"), "r2",
+                    F.when(stacked, combo).otherwise(F.col("ar")).alias("pm"))
