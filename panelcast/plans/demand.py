@@ -385,3 +385,202 @@ def cold_start_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def request_label(df: DataFrame) -> DataFrame:
     """Convenience: unpadded month label from year and month columns."""
     return df.withColumn("month", month_label(F.col("year"), F.col("month")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+CLEAN_DAILY_DEMAND_SQL = r"""
+WITH parsed AS (
+  SELECT product_id, store_id,
+         coalesce(try_strptime(trim(date), '%Y-%m-%d'), try_strptime(trim(date), '%Y/%m/%d'))::DATE AS day,
+         is_sale_day, label, loaded_at
+  FROM demand_daily
+)
+SELECT product_id, store_id, day, ((year(day) - 2018) * 12 + month(day))::INTEGER AS month_no,
+       is_sale_day, label, loaded_at
+FROM parsed
+WHERE day IS NOT NULL AND product_id IS NOT NULL AND store_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY product_id, store_id, day
+                           ORDER BY loaded_at DESC, label DESC NULLS LAST, is_sale_day DESC NULLS LAST) = 1
+"""
+
+MONTHLY_PANEL_SQL = rf"""
+WITH clean AS ({CLEAN_DAILY_DEMAND_SQL}),
+agg AS (
+  SELECT product_id, month_no, sum(label) AS demand, count(*) FILTER (WHERE is_sale_day = 1) AS sale_days
+  FROM clean WHERE month_no BETWEEN 1 AND 42 GROUP BY product_id, month_no
+),
+cov AS (
+  SELECT product_id, year, month, type, "order", start_stock, end_stock
+  FROM (SELECT product_id, year, month,
+               regexp_replace(type, '^[\s\p{{Z}}\x{{FEFF}}]+|[\s\p{{Z}}\x{{FEFF}}]+$', '', 'g') AS type,
+               "order", start_stock, end_stock FROM monthly_orders)
+  QUALIFY row_number() OVER (PARTITION BY product_id, year, month
+          ORDER BY end_stock DESC NULLS LAST, type DESC NULLS LAST, "order" DESC NULLS LAST,
+                   start_stock DESC NULLS LAST) = 1
+)
+SELECT a.product_id, a.month_no, (2018 + (a.month_no - 1) // 12)::INTEGER AS year,
+       ((a.month_no - 1) % 12 + 1)::INTEGER AS month, a.demand, a.sale_days, c.type, c."order",
+       c.start_stock, c.end_stock
+FROM agg a LEFT JOIN cov c
+  ON c.product_id = a.product_id AND c.year = 2018 + (a.month_no - 1) // 12 AND c.month = (a.month_no - 1) % 12 + 1
+"""
+
+_PANEL = f"WITH panel AS ({MONTHLY_PANEL_SQL})"
+_ACTIVE = f"""{_PANEL},
+act AS (SELECT *, min(CASE WHEN demand > 0 THEN month_no END) OVER (PARTITION BY product_id) AS fa FROM panel)"""
+
+SERIES_VOLATILITY_SQL = f"""{_PANEL}
+SELECT product_id, count(demand) AS n_months, sum(demand) AS total, avg(demand) AS mean,
+       stddev_samp(demand) AS std,
+       CASE WHEN avg(demand) <> 0 THEN stddev_samp(demand) / avg(demand) END AS cv
+FROM panel WHERE demand IS NOT NULL GROUP BY product_id
+"""
+
+SERIES_ACTIVITY_SQL = f"""{_ACTIVE}
+SELECT product_id, fa::INTEGER AS first_active,
+       count(*) FILTER (WHERE demand IS NOT NULL AND month_no >= fa) AS active_months,
+       count(*) FILTER (WHERE demand > 0) AS positive_months
+FROM act GROUP BY product_id, fa
+"""
+
+TRIM_PRELAUNCH_SQL = f"""{_ACTIVE}
+SELECT product_id, month_no, demand FROM act WHERE month_no >= fa
+"""
+
+AGE_SINCE_LAUNCH_SQL = f"""{_ACTIVE}
+SELECT product_id, month_no, coalesce(greatest(month_no - fa + 1, 0), 0)::INTEGER AS age FROM act
+"""
+
+ACTIVE_MEAN_SCALE_SQL = f"""{_ACTIVE},
+f AS (SELECT *, count(*) FILTER (WHERE demand IS NOT NULL AND month_no >= fa) OVER (PARTITION BY product_id) AS am,
+             sum(demand) OVER (PARTITION BY product_id) AS total FROM act)
+SELECT product_id, month_no, CASE WHEN am > 0 THEN total / am END AS factor,
+       coalesce(CASE WHEN am > 0 AND total <> 0 THEN demand / (total / am) END, 0.0) AS scaled
+FROM f
+"""
+
+MONTHLY_SHARE_SQL = f"""{_PANEL}
+SELECT product_id, month_no,
+       CASE WHEN sum(demand) OVER (PARTITION BY month_no) <> 0
+            THEN demand / sum(demand) OVER (PARTITION BY month_no) END AS share
+FROM panel
+"""
+
+PEER_LAG_MEAN_SQL = f"""{_PANEL},
+l AS (SELECT *, lag(demand) OVER (PARTITION BY product_id ORDER BY month_no) AS lag1 FROM panel)
+SELECT product_id, month_no, type,
+       CASE WHEN type IS NOT NULL THEN avg(lag1) OVER (PARTITION BY type, month_no) END AS peer_lag_mean
+FROM l
+"""
+
+TYPE_MONTH_STATS_SQL = f"""{_PANEL}
+SELECT product_id, month_no,
+       sum(demand) OVER g AS type_sum, avg(demand) OVER g AS type_mean, stddev_samp(demand) OVER g AS type_std,
+       count(demand) OVER g AS type_count, count(*) OVER g AS type_size
+FROM panel WHERE type IS NOT NULL
+WINDOW g AS (PARTITION BY type, month_no)
+"""
+
+EVENT_FLAGS_SQL = f"""{_PANEL},
+shop AS (SELECT year(holiday_date) AS y, month(holiday_date) AS m, count(*) AS n
+         FROM holiday_calendar WHERE kind = 'shopping' GROUP BY 1, 2)
+SELECT p.product_id, p.month_no, (p.month_no IN (2, 14, 26, 38))::INTEGER AS festival,
+       coalesce(s.n, 0)::BIGINT AS shopping_days
+FROM panel p LEFT JOIN shop s ON s.y = p.year AND s.m = p.month
+"""
+
+FACTORIZE_PRODUCTS_SQL = f"""{_PANEL}
+SELECT product_id, (row_number() OVER (ORDER BY first, product_id) - 1)::BIGINT AS code
+FROM (SELECT product_id, min(month_no) AS first FROM panel GROUP BY product_id)
+"""
+
+LABEL_ENCODE_TYPES_SQL = r"""
+SELECT type, (row_number() OVER (ORDER BY type) - 1)::INTEGER AS code
+FROM (SELECT DISTINCT regexp_replace(type, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g') AS type
+      FROM monthly_orders WHERE type IS NOT NULL)
+"""
+
+TARGET_ENCODE_SQL = f"""{_ACTIVE},
+f AS (SELECT *, count(*) FILTER (WHERE demand IS NOT NULL AND month_no >= fa) OVER (PARTITION BY product_id) AS am,
+             sum(demand) OVER (PARTITION BY product_id) AS total FROM act),
+s AS (SELECT *, coalesce(CASE WHEN am > 0 AND total <> 0 THEN demand / (total / am) END, 0.0) AS scaled FROM f),
+tr AS (SELECT * FROM s WHERE month_no <= 39 AND demand IS NOT NULL),
+bp AS (SELECT product_id, avg(scaled) AS product_mean, stddev_samp(scaled) AS product_std FROM tr GROUP BY 1),
+bt AS (SELECT type, avg(scaled) AS type_mean, stddev_samp(scaled) AS type_std FROM tr WHERE type IS NOT NULL GROUP BY 1)
+SELECT s.product_id, s.month_no, bp.product_mean, bp.product_std, bt.type_mean, bt.type_std
+FROM s LEFT JOIN bp ON bp.product_id = s.product_id LEFT JOIN bt ON bt.type = s.type
+"""
+
+
+def _rolling_sql() -> str:
+    cols = []
+    for n in range(2, 7):
+        frame = f"(PARTITION BY product_id ORDER BY month_no ROWS BETWEEN {2 * n - 1} PRECEDING AND {n} PRECEDING)"
+        full = f"count(demand) OVER {frame} = {n}"
+        for stat, fn in (("min", "min(demand)"), ("max", "max(demand)"), ("median", "quantile_cont(demand, 0.5)"),
+                         ("std", "stddev_samp(demand)"), ("mean", "avg(demand)")):
+            cols.append(f"CASE WHEN {full} THEN {fn} OVER {frame} END AS {stat}_{n}")
+    return f"{_PANEL}\nSELECT product_id, month_no, {', '.join(cols)} FROM panel"
+
+
+MONTHLY_ROLLING_STATS_SQL = _rolling_sql()
+
+
+def _ewm_sql(alpha: float = 0.9, terms: int = 17) -> str:
+    w = "(PARTITION BY product_id ORDER BY month_no)"
+    cols = []
+    for s in (1, 2, 3):
+        num = " + ".join(f"coalesce(lag(demand, {s + j}) OVER {w} * {(1 - alpha) ** j!r}, 0)" for j in range(terms))
+        den = " + ".join(f"CASE WHEN lag(demand, {s + j}) OVER {w} IS NOT NULL THEN {(1 - alpha) ** j!r} ELSE 0 END"
+                         for j in range(terms))
+        older = (f"last_value(demand IGNORE NULLS) OVER (PARTITION BY product_id ORDER BY month_no "
+                 f"ROWS BETWEEN UNBOUNDED PRECEDING AND {s + terms} PRECEDING)")
+        cols.append(f"CASE WHEN ({den}) > 0 THEN ({num}) / ({den}) ELSE {older} END AS ewm_{s}")
+    return f"{_PANEL}\nSELECT product_id, month_no, {', '.join(cols)} FROM panel"
+
+
+MONTHLY_EWM_SQL = _ewm_sql()
+
+
+def _feature_table_sql() -> str:
+    w = "(PARTITION BY product_id ORDER BY month_no)"
+    cols = [f"lag(demand, {k}) OVER {w} AS demand_lag_{k}" for k in range(4, 11)]
+    for src, name in (('"order"', "order"), ("start_stock", "start"), ("end_stock", "end")):
+        cols += [f"lead({src}, {k}) OVER {w} AS {name}_lead_{k}" for k in range(1, 4)]
+    for a, b in ((4, 6), (4, 9)):
+        fr = f"(PARTITION BY product_id ORDER BY month_no ROWS BETWEEN {b} PRECEDING AND {a} PRECEDING)"
+        cols += [f"avg(demand) OVER {fr} AS band_mean_{a}_{b}", f"stddev_samp(demand) OVER {fr} AS band_std_{a}_{b}",
+                 f"quantile_cont(demand, 0.5) OVER {fr} AS band_median_{a}_{b}"]
+    return f"{_PANEL}\nSELECT product_id, month_no, demand, {', '.join(cols)} FROM panel"
+
+
+MONTHLY_FEATURE_TABLE_SQL = _feature_table_sql()
+
+WEIGHTED_ACCURACY_SQL = f"""{_PANEL},
+f AS (SELECT month_no, demand AS y,
+             coalesce(lag(demand, 3) OVER (PARTITION BY product_id ORDER BY month_no), 0) AS f FROM panel),
+per AS (SELECT month_no, CASE WHEN sum(y) <> 0 THEN sum(CASE WHEN y <> 0 THEN y - abs(y - f) END) / sum(y) END AS accuracy
+        FROM f WHERE y IS NOT NULL AND month_no IN (37, 38, 39) GROUP BY month_no)
+SELECT month_no::INTEGER AS month_no, accuracy FROM per
+UNION ALL SELECT 0, avg(accuracy) FROM per
+"""
+
+ROLLING_ORIGIN_FOLDS_SQL = f"""{_PANEL},
+folds AS (SELECT unnest(range(0, 5)) AS fold)
+SELECT fold::INTEGER AS fold, product_id, month_no, CASE WHEN month_no = 39 - fold THEN 'valid' ELSE 'train' END AS role
+FROM panel JOIN folds ON month_no <= 39 - fold
+WHERE demand IS NOT NULL
+"""
+
+COLD_START_FORECAST_SQL = f"""{_ACTIVE},
+act2 AS (SELECT product_id, min(fa) AS fa,
+                count(*) FILTER (WHERE demand IS NOT NULL AND month_no >= fa) AS am FROM act GROUP BY product_id),
+recent AS (SELECT product_id, avg(demand) AS r FROM (
+             SELECT product_id, demand, row_number() OVER (PARTITION BY product_id ORDER BY month_no DESC) AS rn
+             FROM panel WHERE demand IS NOT NULL) WHERE rn <= 3 GROUP BY product_id),
+req AS (SELECT DISTINCT month, product_id FROM demand_requests)
+SELECT q.month, q.product_id, CASE WHEN a.fa IS NULL THEN 0.0 ELSE coalesce(r.r, 0.0) END AS label
+FROM req q LEFT JOIN act2 a ON a.product_id = q.product_id LEFT JOIN recent r ON r.product_id = q.product_id
+WHERE a.fa IS NULL OR a.am < 6
+"""

@@ -15,7 +15,7 @@ from panelcast.functions.numeric import nan_to_null
 from panelcast.functions.text import trim_unicode
 from panelcast.functions.timefmt import calendar_columns, iso_year, parse_day_of_timestamp, week_start
 from panelcast.operators import windows as W
-from panelcast.operators.indexing import row_index
+from panelcast.operators.aggregates import exact_quantiles
 from panelcast.panel import Panel
 from panelcast.sources.store import dataset_path, input_signature, materialize
 from panelcast.sources.tables import read_table
@@ -213,10 +213,8 @@ def week50_cohort(spark: SparkSession, folder: str, anti: bool = False) -> DataF
 def iqr_scale_items(spark: SparkSession, folder: str) -> DataFrame:
     """Sales scaled by the item's interquartile range, centred on Q1, quartiles over days selling above 1."""
     c = item_sales_ingest(spark, folder)
-    q = (c.groupBy("item_id").agg(F.percentile(F.when(F.col("sales") > 1, F.col("sales")),
-                                               F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-         .select("item_id", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
-    j = c.join(q, "item_id")
+    q = exact_quantiles(c.filter(F.col("sales") > 1), ["item_id"], "sales", [0.25, 0.75], ["q1", "q3"])
+    j = c.join(q, "item_id", "left")
     return j.select("item_id", "day", "q1", "q3",
                     F.try_divide(F.col("sales") - F.col("q1"), F.col("q3") - F.col("q1")).alias("scaled"))
 
@@ -235,31 +233,16 @@ def mean_scale_items(spark: SparkSession, folder: str) -> DataFrame:
     return mean_scaled(item_sales_ingest(spark, folder)).select("item_id", "day", "base", "scaled")
 
 
-def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:
-    """Exact linearly interpolated quantile of a whole column without funnelling it through one task.
+def item_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact per-item quartiles of daily sales, with the exact median of all item days on every row.
 
-    Values are range-partitioned and positioned (``row_index``); only the two order statistics
-    around ``p * (n - 1)`` are fetched.
+    Both use the range-partitioned quantile operator, so an item holding a large share of rows
+    is spread over many tasks; the global median is a single number carried as a literal.
     """
-    vals = df.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull())
-    n = vals.count()
-    if n == 0:
-        return None
-    pos = p * (n - 1)
-    lo, hi = int(np.floor(pos)), int(np.ceil(pos))
-    idx = row_index(vals, ["_v"], "_pos")
-    got = dict(idx.filter(F.col("_pos").isin(lo, hi)).select("_pos", "_v").collect())
-    return float(got[lo] + (got[hi] - got[lo]) * (pos - lo))
-
-
-def item_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact per-item quartiles of daily sales, with the exact median of all item days on every row."""
     c = item_sales_ingest(spark, folder)
-    med = exact_quantile(c, "sales", 0.5)
-    q = c.groupBy("item_id").agg(F.percentile("sales", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    return (q.filter(F.col("_q").isNotNull())
-            .select("item_id", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
-                    F.lit(med).cast("double").alias("global_median")))
+    med = exact_quantiles(c, [], "sales", [0.5], ["m"]).first()
+    q = exact_quantiles(c, ["item_id"], "sales", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+    return q.withColumn("global_median", F.lit(med["m"] if med else None).cast("double"))
 
 
 def approx_item_quartiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
