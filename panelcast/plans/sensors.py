@@ -402,3 +402,136 @@ def stack_per_series(spark: SparkSession, folder: str, min_r2: float = 0.9) -> D
         combo = part if combo is None else combo + part
     return a.select("session_id", "rank", stacked.alias("stacked"), "r2",
                     F.when(stacked, combo).otherwise(F.col("ar")).alias("pm"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+SENSOR_CLEAN_SQL = """
+SELECT session_id, rank, (-rank)::INTEGER AS t, rank <= 12 AS is_target, pm,
+       count(CASE WHEN rank >= 13 THEN pm END) OVER (PARTITION BY session_id) AS n_history
+FROM (SELECT session_id, rank, max(pm) AS pm FROM sensor_readings GROUP BY session_id, rank)
+"""
+
+_HIST = f"WITH clean AS ({SENSOR_CLEAN_SQL}), hist AS (SELECT * FROM clean WHERE rank >= 13)"
+
+ZSCORE_SESSIONS_SQL = f"""{_HIST},
+s AS (SELECT *, avg(pm) OVER (PARTITION BY session_id) AS mean,
+             stddev_samp(pm) OVER (PARTITION BY session_id) AS std FROM hist)
+SELECT session_id, rank, mean, std, CASE WHEN std <> 0 THEN (pm - mean) / std END AS z FROM s
+"""
+
+MINMAX_SESSIONS_SQL = f"""{_HIST},
+s AS (SELECT *, min(pm) OVER (PARTITION BY session_id) AS lo, max(pm) OVER (PARTITION BY session_id) AS hi FROM hist)
+SELECT session_id, rank, lo, hi, CASE WHEN hi <> lo THEN (pm - lo) / (hi - lo) END AS scaled FROM s
+"""
+
+SENSOR_RUNNING_SUM_SQL = f"""{_HIST}
+SELECT session_id, rank,
+       CASE WHEN pm IS NOT NULL THEN sum(pm) OVER (PARTITION BY session_id ORDER BY rank DESC
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS running
+FROM hist
+"""
+
+SENSOR_LOCAL_LINE_SQL = f"""{_HIST},
+k AS (SELECT *, pm - lag(pm) OVER (PARTITION BY session_id ORDER BY rank DESC) AS k FROM hist)
+SELECT session_id, rank, k, pm + k * rank AS intercept, pm + k AS next_point FROM k
+"""
+
+
+def _difference_features_sql() -> str:
+    w = "(PARTITION BY session_id ORDER BY rank DESC)"
+    cols = [f"lag(d, {k}) OVER {w} AS d_lag_{k}" if k else "d AS d_lag_0" for k in range(13)]
+    for a, b in DIFF_BANDS:
+        fr = f"(PARTITION BY session_id ORDER BY rank DESC ROWS BETWEEN {b} PRECEDING AND {a} PRECEDING)"
+        if a == 0:
+            fr = f"(PARTITION BY session_id ORDER BY rank DESC ROWS BETWEEN {b} PRECEDING AND CURRENT ROW)"
+        cols += [f"coalesce(sum(d) OVER {fr}, 0) AS sum_{a}_{b}", f"avg(d) OVER {fr} AS mean_{a}_{b}",
+                 f"stddev_samp(d) OVER {fr} AS std_{a}_{b}"]
+    cols.append(f"lead(d) OVER {w} AS target")
+    return f"""{_HIST},
+d AS (SELECT *, pm - lag(pm) OVER {w} AS d FROM hist),
+f AS (SELECT session_id, rank, {', '.join(cols)} FROM d)
+SELECT *, mean_0_2 - mean_3_5 AS gap,
+       CASE WHEN mean_0_2 <> 0 THEN (mean_0_2 - mean_3_5) / mean_0_2 END AS rel_gap FROM f
+"""
+
+
+SENSOR_DIFFERENCE_FEATURES_SQL = _difference_features_sql()
+
+
+def _arrays_sql(origin: int) -> str:
+    return f"""WITH RECURSIVE clean AS ({SENSOR_CLEAN_SQL}),
+h AS (SELECT session_id, list(pm ORDER BY rank DESC) AS vals, avg(pm) AS mean, stddev_samp(pm) AS std
+      FROM clean WHERE rank >= {origin} AND pm IS NOT NULL GROUP BY session_id)"""
+
+
+def _moving_average_sql(origin: int, n: int) -> str:
+    return f"""{_arrays_sql(origin)},
+r AS (SELECT session_id, 0 AS step, list_slice(vals, greatest(len(vals) - {n} + 1, 1), len(vals)) AS buf,
+             NULL::DOUBLE AS f FROM h
+      UNION ALL
+      SELECT session_id, step + 1,
+             list_slice(list_append(buf, list_avg(buf)), greatest(len(buf) + 2 - {n}, 1), len(buf) + 1),
+             list_avg(buf)
+      FROM r WHERE step < {HORIZON})
+SELECT session_id, ({origin} - step)::INTEGER AS rank, f AS pm FROM r WHERE step >= 1"""
+
+
+MOVING_AVERAGE_FORECAST_SQL = _moving_average_sql(LIVE_ORIGIN, 3)
+
+MOMENTUM_FORECAST_SQL = f"""{_arrays_sql(LIVE_ORIGIN)},
+w AS (SELECT session_id, list_slice(vals, greatest(len(vals) - 12, 1), len(vals)) AS w FROM h),
+r AS (SELECT session_id, 0 AS step, w[1] AS first, w[greatest(len(w) - 1, 1)] AS prev, w[len(w)] AS last,
+             len(w) AS n, NULL::DOUBLE AS f FROM w
+      UNION ALL
+      SELECT session_id, step + 1, first, last,
+             CASE WHEN n < 2 THEN last ELSE last + 0.2 * (last - prev) + 0.8 * (last - first) / (n - 1) END,
+             n + 1,
+             CASE WHEN n < 2 THEN last ELSE last + 0.2 * (last - prev) + 0.8 * (last - first) / (n - 1) END
+      FROM r WHERE step < {HORIZON})
+SELECT session_id, (13 - step)::INTEGER AS rank, f AS pm FROM r WHERE step >= 1
+"""
+
+HOLT_FORECAST_SQL = f"""{_arrays_sql(LIVE_ORIGIN)},
+pos AS (SELECT session_id, pm, row_number() OVER (PARTITION BY session_id ORDER BY rank DESC) - 1 AS i
+        FROM clean WHERE rank >= 13 AND pm IS NOT NULL),
+line AS (SELECT session_id, regr_slope(pm, i) AS s, regr_intercept(pm, i) AS a FROM pos WHERE i < 10 GROUP BY 1),
+init AS (SELECT h.*, (line.a - mean) / std AS za, line.s / std AS zs FROM h JOIN line USING (session_id)
+         WHERE len(vals) >= 2 AND std IS NOT NULL AND std <> 0),
+r AS (SELECT session_id, 0 AS i, za - zs AS l, zs AS b FROM init
+      UNION ALL
+      SELECT r.session_id, r.i + 1,
+             0.8 * ((init.vals[r.i + 1] - init.mean) / init.std) + 0.2 * (r.l + r.b),
+             0.2 * (0.8 * ((init.vals[r.i + 1] - init.mean) / init.std) + 0.2 * (r.l + r.b) - r.l) + 0.8 * r.b
+      FROM r JOIN init USING (session_id) WHERE r.i < len(init.vals)),
+fin AS (SELECT r.session_id, r.l, r.b, init.mean, init.std FROM r JOIN init USING (session_id)
+        WHERE r.i = len(init.vals)),
+steps AS (SELECT unnest(range(1, 13)) AS h)
+SELECT session_id, (13 - h)::INTEGER AS rank, (l + h * b) * std + mean AS pm FROM fin, steps
+UNION ALL
+SELECT session_id, (13 - h)::INTEGER AS rank, vals[len(vals)] AS pm FROM h, steps
+WHERE NOT (len(vals) >= 2 AND std IS NOT NULL AND std <> 0)
+"""
+
+_BACKTEST_CELLS = f"""{_moving_average_sql(BACKTEST_ORIGIN, 6)}"""
+
+SENSOR_BACKTEST_SQL = f"""WITH cells AS (
+  SELECT f.session_id, f.rank, f.pm AS f, c.pm AS y
+  FROM ({_BACKTEST_CELLS}) f
+  JOIN ({SENSOR_CLEAN_SQL}) c ON c.session_id = f.session_id AND c.rank = f.rank
+  WHERE c.pm IS NOT NULL)
+SELECT session_id, count(*) AS n, avg(abs(y - f)) AS mae FROM cells GROUP BY session_id
+"""
+
+REGRESSION_METRICS_SQL = f"""WITH cells AS (
+  SELECT (25 - f.rank)::INTEGER AS h, f.pm AS f, c.pm AS y
+  FROM ({_BACKTEST_CELLS}) f
+  JOIN ({SENSOR_CLEAN_SQL}) c ON c.session_id = f.session_id AND c.rank = f.rank
+  WHERE c.pm IS NOT NULL),
+both_ AS (SELECT h, f, y FROM cells UNION ALL SELECT 0 AS h, f, y FROM cells)
+SELECT h, count(*) AS n, avg(abs(y - f)) AS mae, avg((y - f) * (y - f)) AS mse,
+       sqrt(avg((y - f) * (y - f))) AS rmse,
+       CASE WHEN var_pop(y) > 0 THEN 1 - sum((y - f) * (y - f)) / (var_pop(y) * count(*)) END AS r2,
+       avg(CASE WHEN y <> 0 THEN abs(y - f) / abs(y) END) AS mape
+FROM both_ GROUP BY h
+"""
