@@ -65,3 +65,29 @@ def holdout_split(spark: SparkSession, folder: str, fraction: float = 0.3, shuff
     """Labelled customers split 70/30, shuffled by seed or the last 30% in id order."""
     return V.holdout_split(labelled(customers(spark, folder)).select(KEY), KEY, fraction, shuffle, seed).select(
         KEY, "holdout")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+CHURN_CLASS_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {c}::VARCHAR AS value, churned, count(*) AS n FROM telecom_customers "
+    f"WHERE churned IS NOT NULL GROUP BY {c}, churned" for c in CODED)
+
+_CHURN_COLUMNS = ["customer_id", "churned", "tenure_months", "contract_type", "payment_code", "monthly_fee",
+                  "total_fee", "local_calls", "long_calls", "data_mb", "sms_count", "complaints", "arrears_months",
+                  "age", "gender", "is_vip", "family_lines"]
+_FLOATS = {"monthly_fee", "total_fee", "local_calls", "long_calls", "data_mb", "sms_count"}
+
+
+def _null_counts_sql() -> str:
+    def missing(c):
+        return f"({c} IS NULL OR lower({c}::VARCHAR) IN ('nan', '-nan'))" if c in _FLOATS else f"{c} IS NULL"
+    parts = [f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {missing(c)}) AS nulls, count(*) AS rows "
+             f"FROM telecom_customers" for c in _CHURN_COLUMNS]
+    return f"""WITH per AS ({' UNION ALL '.join(parts)})
+SELECT "column", nulls, rows, nulls / rows AS share FROM per
+UNION ALL
+SELECT '*', sum(nulls)::BIGINT, max(rows), sum(nulls) / (max(rows) * {len(_CHURN_COLUMNS)}) FROM per"""
+
+
+NULL_COUNTS_SQL = _null_counts_sql()

@@ -63,3 +63,33 @@ def describe_credit(spark: SparkSession, folder: str) -> DataFrame:
     """Type, count, mean, sample std, min, exact quartiles and max of every credit column."""
     df = applicants(spark, folder)
     return A.describe(df, [*CREDIT_FEATURES, LABEL])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+CREDIT_FEATURE_MATRIX_SQL = (
+    "SELECT applicant_id, [" + ", ".join(f"coalesce({c}, 0.0)" for c in CREDIT_FEATURES)
+    + "] AS features, score AS label FROM credit_applicants")
+
+
+def _standardize_sql() -> str:
+    stats = ", ".join(f"avg(coalesce({c}, 0.0)) AS m_{c}, stddev_samp(coalesce({c}, 0.0)) AS s_{c}" for c in SCALED)
+    cols = [f"coalesce({c}, 0.0) AS {c}" for c in UNSCALED]
+    cols += [f"CASE WHEN s_{c} IS NULL OR s_{c} = 0 THEN 0.0 ELSE (coalesce({c}, 0.0) - m_{c}) / s_{c} END AS {c}"
+             for c in SCALED]
+    return f"""WITH st AS (SELECT {stats} FROM credit_applicants WHERE score IS NOT NULL)
+SELECT applicant_id, {', '.join(cols)}, score FROM credit_applicants, st"""
+
+
+STANDARDIZE_CREDIT_SQL = _standardize_sql()
+
+MODULO_HOLDOUT_SQL = """
+SELECT applicant_id, position, position % 10 = 0 AS holdout
+FROM (SELECT applicant_id, (row_number() OVER (ORDER BY applicant_id) - 1)::BIGINT AS position
+      FROM credit_applicants WHERE score IS NOT NULL)
+"""
+
+DESCRIBE_CREDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, 'double' AS dtype, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"min({c}) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, "
+    f"quantile_cont({c}, 0.75) AS q75, max({c}) AS max FROM credit_applicants" for c in [*CREDIT_FEATURES, LABEL])

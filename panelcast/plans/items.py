@@ -423,3 +423,145 @@ def ses_forecast(spark: SparkSession, folder: str) -> DataFrame:
             yield pd.DataFrame({"item_id": pdf["item_id"], "forecast": fc, "alpha": al})
 
     return arrays.mapInPandas(run, "item_id string, forecast double, alpha double")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+_TRIM = r"'^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$'"
+# NaN read from Parquet is detected by its text form; this DuckDB build misses it with isnan().
+_NAN_FREE = ", ".join(f"CASE WHEN lower({m}::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {m} END AS {m}"
+                      for m in MEASURES)
+
+ITEM_CLEAN_SQL = rf"""
+WITH t AS (
+  SELECT regexp_replace(item_id, {_TRIM}, '', 'g') AS item_id,
+         regexp_replace(ts, {_TRIM}, '', 'g') AS ts, {_NAN_FREE}
+  FROM item_sales),
+p AS (
+  SELECT *, CASE WHEN regexp_matches(ts, '^\d{{1,4}}/\d{{1,2}}/\d{{1,2}}\s+\d{{1,2}}:\d{{2}}(:\d{{2}})?$')
+                 THEN try_strptime(regexp_extract(ts, '^(\d{{1,4}}/\d{{1,2}}/\d{{1,2}})', 1), '%Y/%m/%d')::DATE END AS day
+  FROM t)
+SELECT item_id, day, {", ".join(MEASURES)}
+FROM p WHERE day IS NOT NULL AND item_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY item_id, day
+        ORDER BY {", ".join(f"{m} DESC NULLS LAST" for m in MEASURES)}) = 1
+"""
+
+_CLEAN = f"WITH clean AS ({ITEM_CLEAN_SQL})"
+
+CALENDAR_FEATURES_SQL = f"""{_CLEAN}
+SELECT item_id, day, year(day)::INTEGER AS year, quarter(day)::INTEGER AS quarter, month(day)::INTEGER AS month,
+       week(day)::INTEGER AS iso_week, day(day)::INTEGER AS day_of_month, (isodow(day) - 1)::INTEGER AS weekday,
+       dayofyear(day)::INTEGER AS day_of_year, (day - DATE '{FIRST_DAY}')::INTEGER AS day_index
+FROM clean
+"""
+
+WEEKLY_ITEM_MEANS_SQL = f"""{_CLEAN}
+SELECT item_id, date_trunc('week', day)::DATE AS week_start, isoyear(date_trunc('week', day))::INTEGER AS iso_year,
+       week(date_trunc('week', day))::INTEGER AS iso_week, count(*) AS n_days,
+       {", ".join(f"avg({m}) AS {m}" for m in MEASURES)}
+FROM clean GROUP BY item_id, date_trunc('week', day)
+"""
+
+HISTORY_FILTER_SQL = f"""WITH wk AS ({WEEKLY_ITEM_MEANS_SQL})
+SELECT item_id, count(*) FILTER (WHERE sales > 0) AS positive_weeks, count(*) FILTER (WHERE sales > 0) > 20 AS long_history
+FROM wk GROUP BY item_id
+"""
+
+
+def _weekly_features_sql() -> str:
+    w = "(PARTITION BY item_id ORDER BY week_start)"
+    cols = [f"lag(sales, {k}) OVER {w} AS lag_{k}" for k in range(1, 5)]
+    for a, b in ((1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4)):
+        cols.append(f"avg(sales) OVER (PARTITION BY item_id ORDER BY week_start ROWS BETWEEN {b} PRECEDING "
+                    f"AND {a} PRECEDING) AS band_{a}_{b}")
+    cols += [f"lag({m}) OVER {w} AS {m}_lag_1" for m in COVARIATES]
+    return f"""WITH wk AS ({WEEKLY_ITEM_MEANS_SQL}), f AS (SELECT item_id, week_start, {', '.join(cols)} FROM wk)
+SELECT *, lag_1 - lag_2 AS trend_1_2, lag_1 - lag_3 AS trend_1_3,
+       CASE WHEN band_3_4 <> 0 THEN band_1_2 / band_3_4 END AS ratio_12_34,
+       CASE WHEN band_2_4 <> 0 THEN lag_1 / band_2_4 END AS ratio_1_24
+FROM f"""
+
+
+WEEKLY_SALES_FEATURES_SQL = _weekly_features_sql()
+
+_DENSE = f"""{_CLEAN},
+skel AS (SELECT item_id, unnest(generate_series(min(day), DATE '{FORECAST_END}', INTERVAL 1 DAY))::DATE AS day
+         FROM clean GROUP BY item_id),
+dense AS (SELECT s.item_id, s.day, (s.day >= DATE '{FORECAST_START}' AND c.item_id IS NULL) AS is_future,
+                 CASE WHEN s.day >= DATE '{FORECAST_START}' AND c.item_id IS NULL THEN 0.0 ELSE c.sales END AS sales,
+                 c.views
+          FROM skel s LEFT JOIN clean c ON c.item_id = s.item_id AND c.day = s.day)"""
+
+EXTEND_PANEL_SQL = f"""{_DENSE}
+SELECT item_id, day, is_future, sales, views FROM dense
+"""
+
+
+def _daily_features_sql() -> str:
+    parts = []
+    for h in range(1, 8):
+        w = "(PARTITION BY item_id ORDER BY day)"
+        cols = [f"lag(sales, {k + h - 1}) OVER {w} AS lag_{k}" for k in range(1, 16)]
+        for a, b in DAILY_BANDS:
+            cols.append(f"avg(sales) OVER (PARTITION BY item_id ORDER BY day ROWS BETWEEN {b + h - 1} PRECEDING "
+                        f"AND {a + h - 1} PRECEDING) AS band_{a}_{b}")
+        parts.append(f"SELECT item_id, day, {h} AS h, {', '.join(cols)} FROM dense")
+    diffs = ", ".join(f"lag_1 - lag_{k} AS diff_{k}" for k in DAILY_DIFFS)
+    return f"""{_DENSE}, f AS ({' UNION ALL '.join(parts)})
+SELECT *, {diffs} FROM f"""
+
+
+DAILY_SALES_FEATURES_SQL = _daily_features_sql()
+
+LAST_WEEK_FORECAST_SQL = f"""{_CLEAN}
+SELECT item_id,
+       CASE WHEN max(sales) > 0 AND avg(sales) FILTER (WHERE day BETWEEN DATE '{LAST_FULL_WEEK[0]}' AND DATE '{LAST_FULL_WEEK[1]}') IS NOT NULL
+            THEN avg(sales) FILTER (WHERE day BETWEEN DATE '{LAST_FULL_WEEK[0]}' AND DATE '{LAST_FULL_WEEK[1]}')
+            ELSE 0.0 END AS forecast
+FROM clean GROUP BY item_id
+"""
+
+WEEK_OVER_WEEK_RATIO_SQL = f"""{_CLEAN},
+a AS (SELECT item_id,
+             avg(sales) FILTER (WHERE day BETWEEN DATE '{WEEK_50[0]}' AND DATE '{WEEK_50[1]}') AS base,
+             avg(sales) FILTER (WHERE day BETWEEN DATE '{WEEK_51[0]}' AND DATE '{WEEK_51[1]}') AS current
+      FROM clean GROUP BY item_id)
+SELECT item_id, base, current, current / base AS ratio FROM a WHERE base > 0
+"""
+
+WEEK50_COHORT_SQL = f"""{_CLEAN}
+SELECT item_id, day, sales FROM clean
+WHERE item_id IN (SELECT item_id FROM clean WHERE day BETWEEN DATE '{WEEK_50[0]}' AND DATE '{WEEK_50[1]}' AND sales > 0)
+"""
+
+IQR_SCALE_ITEMS_SQL = f"""{_CLEAN},
+q AS (SELECT item_id, quantile_cont(sales, 0.25) FILTER (WHERE sales > 1) AS q1,
+             quantile_cont(sales, 0.75) FILTER (WHERE sales > 1) AS q3 FROM clean GROUP BY item_id)
+SELECT c.item_id, c.day, q.q1, q.q3, CASE WHEN q.q3 <> q.q1 THEN (c.sales - q.q1) / (q.q3 - q.q1) END AS scaled
+FROM clean c LEFT JOIN q USING (item_id)
+"""
+
+MEAN_SCALE_ITEMS_SQL = f"""{_CLEAN},
+b AS (SELECT item_id, avg(log2(sales + 1)) FILTER (WHERE sales > 1) AS base FROM clean GROUP BY item_id)
+SELECT c.item_id, c.day, b.base,
+       CASE WHEN c.sales IS NULL OR c.sales = 0 THEN 0.0 WHEN b.base <> 0 THEN log2(c.sales + 1) / b.base END AS scaled
+FROM clean c LEFT JOIN b USING (item_id)
+"""
+
+ITEM_QUARTILES_SQL = f"""{_CLEAN}
+SELECT item_id, quantile_cont(sales, 0.25) AS q25, quantile_cont(sales, 0.5) AS q50, quantile_cont(sales, 0.75) AS q75,
+       (SELECT quantile_cont(sales, 0.5) FROM clean) AS global_median
+FROM clean WHERE sales IS NOT NULL GROUP BY item_id
+"""
+
+CORRELATED_ITEMS_SQL = f"""{_CLEAN},
+d AS (SELECT item_id, day, sales FROM clean WHERE sales IS NOT NULL),
+pairs AS (SELECT a.item_id AS i, b.item_id AS j, count(*) AS n,
+                 var_samp(a.sales) AS va, var_samp(b.sales) AS vb, corr(a.sales, b.sales) AS r
+          FROM d a JOIN d b ON a.day = b.day GROUP BY a.item_id, b.item_id),
+hits AS (SELECT i, list(j ORDER BY j) AS peers FROM pairs
+         WHERE n >= 2 AND va > 0 AND vb > 0 AND abs(r) > 0.6 GROUP BY i)
+SELECT it.item_id, coalesce(h.peers, []::VARCHAR[]) AS peers
+FROM (SELECT DISTINCT item_id FROM clean) it LEFT JOIN hits h ON h.i = it.item_id
+"""
