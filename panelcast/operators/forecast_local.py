@@ -138,3 +138,66 @@ def steps(df: DataFrame, fc: str, step: str = "h") -> DataFrame:
     """Explode a forecast array into one row per step, steps numbered from 1."""
     cols = [c for c in df.columns if c != fc]
     return df.select(*cols, F.posexplode(fc).alias("_pos", "yhat")).withColumn(step, (F.col("_pos") + 1).cast("int")).drop("_pos")
+
+
+HW_GRID = np.array([0.1, 0.3, 0.5, 0.7, 0.9])
+
+
+def _hw_sse(y: np.ndarray, period: int, a: np.ndarray, b: np.ndarray, g: np.ndarray):
+    """One-step squared error of multiplicative-trend, multiplicative-season smoothing for many parameter sets.
+
+    Start: level = mean of the first season, trend = (second season mean / first) ** (1 / period),
+    seasonal indices = first season / level. Returns (sse, level, trend, last season) per set.
+    """
+    m = period
+    level0 = y[:m].mean()
+    trend0 = (y[m:2 * m].mean() / level0) ** (1.0 / m)
+    k = a.shape[0]
+    lvl = np.full(k, level0)
+    tr = np.full(k, trend0)
+    season = np.tile(y[:m] / level0, (k, 1))
+    sse = np.zeros(k)
+    for t in range(m, len(y)):
+        s_old = season[:, t % m]
+        fc = lvl * tr * s_old
+        sse += (y[t] - fc) ** 2
+        new_lvl = a * y[t] / s_old + (1 - a) * lvl * tr
+        tr = b * (new_lvl / lvl) + (1 - b) * tr
+        season[:, t % m] = g * y[t] / new_lvl + (1 - g) * s_old
+        lvl = new_lvl
+    return sse, lvl, tr, season
+
+
+def holt_winters_refit(y: np.ndarray, period: int = 12, horizon: int = 12) -> tuple[list[float], str]:
+    """Forecasts one step at a time, refitting the smoothing parameters on a grid after each step."""
+    if len(y) < 2 * period or np.any(~np.isfinite(y)) or np.any(y <= 0):
+        return [float(y[-1])] * horizon, "fallback"
+    A, B, G = np.meshgrid(HW_GRID, HW_GRID, HW_GRID, indexing="ij")
+    a, b, g = A.ravel(), B.ravel(), G.ravel()
+    series = list(map(float, y))
+    out = []
+    for _ in range(horizon):
+        arr = np.asarray(series)
+        sse, lvl, tr, season = _hw_sse(arr, period, a, b, g)
+        sse = np.where(np.isfinite(sse), sse, np.inf)
+        best = int(np.argmin(sse))
+        nxt = float(lvl[best] * tr[best] * season[best, len(arr) % period])
+        if not np.isfinite(nxt) or nxt <= 0:
+            nxt = series[-1]
+        out.append(nxt)
+        series.append(nxt)
+    return out, "ok"
+
+
+def holt_winters_forecast(arrays: DataFrame, vals: str, period: int, horizon: int, out: str = "fc",
+                          status: str = "status") -> DataFrame:
+    """Multiplicative Holt-Winters per series row; needs positive values and two full seasons."""
+    schema = arrays.schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    schema = f"{schema}, {out} array<double>, {status} string"
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            res = [holt_winters_refit(np.asarray(v, dtype=float), period, horizon) for v in pdf[vals]]
+            yield pdf.assign(**{out: [r[0] for r in res], status: [r[1] for r in res]})
+
+    return arrays.mapInPandas(run, schema)

@@ -288,6 +288,13 @@ def monthly_ewm(spark: SparkSession, folder: str, alpha: float = 0.9) -> DataFra
                     *[W.ewm_mean(MONTHLY, "demand", alpha, s).alias(f"ewm_{s}") for s in (1, 2, 3)])
 
 
+def baseline_feature_names() -> list[str]:
+    names = [f"demand_lag_{k}" for k in range(4, 11)]
+    names += [f"{n}_lead_{k}" for n in ("order", "start", "end") for k in range(1, 4)]
+    names += [f"band_{st}_{a}_{b}" for a, b in ((4, 6), (4, 9)) for st in ("mean", "std", "median")]
+    return names
+
+
 def baseline_feature_columns() -> dict[str, Column]:
     cols = {}
     cols.update(W.lag_columns(MONTHLY, "demand", range(4, 11)))
@@ -584,3 +591,19 @@ SELECT q.month, q.product_id, CASE WHEN a.fa IS NULL THEN 0.0 ELSE coalesce(r.r,
 FROM req q LEFT JOIN act2 a ON a.product_id = q.product_id LEFT JOIN recent r ON r.product_id = q.product_id
 WHERE a.fa IS NULL OR a.am < 6
 """
+
+
+def demand_cells_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the daily deliveries into a kept table where the latest delivery per cell wins.
+
+    The stream's checkpoint and the kept table live in the shared folder, keyed by the input's
+    signature, so rerunning resumes from the checkpoint and returns the same table.
+    """
+    from panelcast.streaming.upsert import read_kept, run_upsert
+    sig = input_signature(spark, _path(folder, "demand_daily"))
+    root = dataset_path(spark, "demand_cells", sig)
+    run_upsert(spark, folder, "demand_daily.parquet", f"{root}/kept", f"{root}/checkpoint")
+    return read_kept(spark, f"{root}/kept")
+
+
+DEMAND_CELLS_SQL = f"""SELECT product_id, store_id, day, is_sale_day, label, loaded_at FROM ({CLEAN_DAILY_DEMAND_SQL})"""

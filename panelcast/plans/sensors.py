@@ -535,3 +535,10 @@ SELECT h, count(*) AS n, avg(abs(y - f)) AS mae, avg((y - f) * (y - f)) AS mse,
        avg(CASE WHEN y <> 0 THEN abs(y - f) / abs(y) END) AS mape
 FROM both_ GROUP BY h
 """
+
+
+def holt_winters_forecast(spark: SparkSession, folder: str, period: int = 12) -> DataFrame:
+    """Next 12 readings by multiplicative trend and season (period 12), parameters refitted after every step."""
+    a = session_arrays(spark, folder, LIVE_ORIGIN).select("session_id", "vals")
+    a = L.holt_winters_forecast(a, "vals", period, HORIZON)
+    return _live_rows(a, "fc", extra=["status"])

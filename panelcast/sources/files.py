@@ -11,7 +11,7 @@ BOM = "﻿"
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, header: bool = True,
              names: list[str] | None = None, encoding: str = "UTF-8") -> DataFrame:
-    """CSV scan; a declared schema avoids an inference pass, ``names`` label headerless files.
+    """CSV scan; columns are text unless a schema is declared, ``names`` label headerless files.
 
     A UTF-8 byte-order mark before the first header name is dropped. Legacy encodings such as
     GB2312 need ``spark.sql.legacy.javaCharsets``, which is switched on here when asked for.
@@ -21,8 +21,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     reader = spark.read.option("header", header).option("encoding", encoding).option("mode", "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
     df = reader.csv(path)
     if names is not None:
         df = df.toDF(*names)
@@ -69,3 +67,21 @@ def read_json_object(spark: SparkSession, path: str, key: str, values: list[str]
     m = F.from_json("value", "map<string, array<double>>")
     ex = text.select(F.explode(m).alias("k", "v"))
     return ex.select(F.col("k").cast(key_type).alias(key), *[F.col("v")[i].alias(c) for i, c in enumerate(values)])
+
+
+def read_encoded_files(spark: SparkSession, files: list[tuple[str, str]], schema: T.StructType,
+                       header_names: dict[str, str]) -> DataFrame:
+    """Read CSV files written in different encodings (such as GB2312, or UTF-8 with a byte-order mark)
+    and with translated headers into one typed table.
+
+    ``files`` pairs each path with its encoding; ``header_names`` maps file headers to column names.
+    Each file is read as text in its own encoding (no inference pass), renamed, cast to ``schema``
+    and the parts are unioned by name.
+    """
+    out = None
+    for path, encoding in files:
+        raw = read_csv(spark, path, header=True, encoding=encoding)
+        renamed = raw.toDF(*[header_names.get(c, c) for c in raw.columns])
+        typed = renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        out = typed if out is None else out.unionByName(typed)
+    return out

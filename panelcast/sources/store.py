@@ -55,7 +55,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def complete_version(spark: SparkSession, path: str) -> str | None:
-    """The newest version folder under ``path`` that carries a commit marker, if any."""
+    """The newest folder directly under ``path`` that carries a commit marker, if any."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return None

@@ -43,7 +43,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "credit_applicants": _schema(("applicant_id", _L), *[(c, _D) for c in CREDIT_FEATURES], ("score", _D)),
     "holiday_calendar": _schema(("holiday_date", T.DateType()), ("holiday_name", _S), ("kind", _S)),
-    "embeddings": _schema(("vec_id", _L), ("embedding", T.ArrayType(T.FloatType())), ("label", _L)),
+    "embeddings": _schema(("vec_id", _L), ("embedding", T.ArrayType(T.FloatType())), ("label", _I)),
 }
 
 
