@@ -382,27 +382,25 @@ def _ses_level(y: np.ndarray, alpha: float, l0: float) -> float:
 
 
 def fit_ses(y: np.ndarray) -> tuple[float, float]:
-    """(alpha, final level) minimising one-step squared error over alpha in [0, 1] and the start level."""
+    """(alpha, final level) minimising one-step squared error over alpha in [0, 1] and the start level.
+
+    The start level has a closed form for each alpha, so only alpha is searched: a coarse grid,
+    then two vectorised refinements around the five best coarse points.
+    """
     if len(y) == 1:
         return 1.0, float(y[0])
     grid = np.linspace(0.0, 1.0, 401)
     sse, _ = _ses_sse(y, grid)
-    best_a, best_s = float(grid[np.argmin(sse)]), float(np.min(sse))
-    order = np.argsort(sse)[:5]
-    for gi in order:
-        lo, hi = max(0.0, grid[gi] - 0.0025), min(1.0, grid[gi] + 0.0025)
-        for _ in range(60):
-            m1 = lo + (hi - lo) * 0.381966
-            m2 = hi - (hi - lo) * 0.381966
-            s1, s2 = _ses_sse(y, np.array([m1, m2]))[0]
-            if s1 <= s2:
-                hi = m2
-            else:
-                lo = m1
-        a = (lo + hi) / 2
-        s = float(_ses_sse(y, np.array([a]))[0][0])
-        if s < best_s:
-            best_a, best_s = a, s
+    step = grid[1] - grid[0]
+    centres = grid[np.argsort(sse)[:5]]
+    for width, points in ((step, 2001), (step / 1000, 201)):
+        cand = np.clip((centres[:, None] + np.linspace(-width, width, points)[None, :]).ravel(), 0.0, 1.0)
+        cand = np.concatenate([cand, grid])
+        s_c, _ = _ses_sse(y, cand)
+        order = np.argsort(s_c)
+        centres = cand[order[:5]]
+        grid = cand[order[:1]]
+    best_a = float(centres[0])
     l0 = float(_ses_sse(y, np.array([best_a]))[1][0])
     return best_a, _ses_level(y, best_a, l0)
 

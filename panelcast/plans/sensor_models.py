@@ -59,13 +59,12 @@ def recursive_forecast(spark: SparkSession, obs: DataFrame, models: dict, segmen
         last = M.assemble(last, S.DIFF_FEATURES)
         preds = None
         for seg, model in models.items():
-            part = last.filter(F.col("segment").isNull() if seg is None else F.col("segment") == seg)
             if len(models) == 1:
                 part = last
+            else:
+                part = last.filter(F.col("segment").isNull() if seg is None else F.col("segment") == seg)
             p = M.predict(model, part, "dhat").select("session_id", "segment", "t", "pm", "dhat")
             preds = p if preds is None else preds.unionByName(p)
-            if len(models) == 1:
-                break
         n_obs = tail.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n"))
         nxt = (preds.join(n_obs, "session_id")
                .select("session_id", "segment", (F.col("t") + 1).alias("t"),
