@@ -40,7 +40,8 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, encoding: str = "UTF-
     if bom:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
-    writer = out.write.mode(mode).option("header", True).option("encoding", encoding)
+    writer = (out.write.mode(mode).option("header", True).option("encoding", encoding)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if encoding.upper().replace("-", "") != "UTF8":
         df.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
     writer.csv(path)
