@@ -9,9 +9,19 @@ from panelcast.functions.text import trim_unicode
 
 
 def parse_day(col: Column | str, formats: tuple[str, ...] = ("yyyy-MM-dd", "y/M/d")) -> Column:
-    """Date from text in the first format that parses; NULL when none does (never raises)."""
+    """Date from text in the first format that parses; NULL when none does (never raises).
+
+    A format is only tried on text holding all of its separator characters: text without them
+    cannot match, and skipping the attempt avoids the costly failed-parse path on every row.
+    """
     c = trim_unicode(col)
-    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
+    tries = []
+    for f in formats:
+        guard = F.lit(True)
+        for sep in sorted({ch for ch in f if not ch.isalpha()}):
+            guard = guard & c.contains(sep)
+        tries.append(F.when(guard, F.try_to_date(c, f)))
+    return F.coalesce(*tries)
 
 
 def parse_day_of_timestamp(col: Column | str) -> Column:

@@ -134,6 +134,25 @@ def test_roc_auc_counts_ties_half(spark):
     assert K.roc_auc(df, "y", "s", ["g"]).first()["auc"] == 0.875
 
 
+def test_roc_auc_matches_pair_count_across_range_partitions(spark):
+    rng = np.random.default_rng(11)
+    g = rng.integers(0, 3, 600)
+    y = rng.integers(0, 2, 600)
+    s = rng.integers(0, 40, 600).astype(float)
+    rows = [(int(a), int(b), float(c)) for a, b, c in zip(g, y, s)] + [(3, 1, 1.0), (3, 1, None)]
+    df = spark.createDataFrame(rows, "g int, y int, s double")
+    got = {r["g"]: r["auc"] for r in K.roc_auc(df, "y", "s", ["g"], partitions=5).collect()}
+    for grp in range(3):
+        pos, neg = s[(g == grp) & (y == 1)], s[(g == grp) & (y == 0)]
+        want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+        assert math.isclose(got[grp], want)
+    assert got[3] is None
+    whole = K.roc_auc(df.filter("g < 3"), "y", "s", [], partitions=5).first()["auc"]
+    pos, neg = s[(g < 3) & (y == 1)], s[(g < 3) & (y == 0)]
+    want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+    assert math.isclose(whole, want)
+
+
 def test_weighted_accuracy_ignores_zero_actuals(spark):
     df = spark.createDataFrame([(1, 10.0, 8.0), (1, 30.0, 33.0), (1, 0.0, 99.0)], "m int, y double, f double")
     rows = {r["m"]: r["accuracy"] for r in D.weighted_accuracy_of(df, "y", "f", "m").collect()}
