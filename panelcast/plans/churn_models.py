@@ -71,6 +71,22 @@ def _fold_auc(spark: SparkSession, folder: str, name: str, oof: DataFrame) -> Da
     return auc
 
 
+def churn_fold_auc(spark: SparkSession, folder: str, k: int = 5, seed: int = 0) -> DataFrame:
+    """Fold AUC of each boosted churn set-up, with the set-up's mean and population std over folds.
+
+    Reads the stored out-of-fold scores (fitting them only when no complete version exists), so
+    it costs one pass over the scores once ``churn_scores`` has run.
+    """
+    parts = None
+    for name in SETUPS:
+        oof, _ = model_scores(spark, folder, name, k, seed)
+        auc = K.roc_auc(oof, C.LABEL, "pred", ["fold"]).withColumn("model", F.lit(name))
+        parts = auc if parts is None else parts.unionByName(auc)
+    summary = K.fold_summary(parts, "auc", ["model"]).drop("n_folds")
+    return (parts.join(summary, "model")
+            .select("model", F.col("fold").cast("int").alias("fold"), "auc", "mean_auc", "std_auc"))
+
+
 def churn_oof_predictions(spark: SparkSession, folder: str, name: str = "gbt_deep", k: int = 5, seed: int = 0) -> DataFrame:
     """Out-of-fold scores for labelled customers and fold-mean scores for the rest, one boosted classifier."""
     oof, test = model_scores(spark, folder, name, k, seed)

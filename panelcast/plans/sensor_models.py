@@ -96,6 +96,20 @@ def pooled_forecast(spark: SparkSession, folder: str, origin: int = S.LIVE_ORIGI
     return recursive_forecast(spark, obs, {None: model}, None, origin)
 
 
+def pooled_backtest_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The pooled difference model refitted on ranks 25 and up, forecasting the hidden ranks 24-13; stored."""
+    return materialize(spark, dataset_path(spark, "sensor_pooled_backtest", _sig(spark, folder)),
+                       lambda: pooled_forecast(spark, folder, S.BACKTEST_ORIGIN))
+
+
+def pooled_sensor_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-session backtest MAE of the pooled difference model on the hidden ranks 13-24.
+
+    The same stored backtest forecast feeds the weight search of ``sensor_ensemble``.
+    """
+    return S.backtest_mae(pooled_backtest_forecast(spark, folder), S.backtest_truth(spark, folder))
+
+
 def sensor_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """12 target readings per session: the pooled difference model, or per-session AR where routed linear.
 
@@ -171,7 +185,7 @@ def sensor_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     blend = {"holt": 0.6, "ar": 0.4}
     bt_local = S.local_forecasts(spark, folder, S.BACKTEST_ORIGIN, ma_n=6).select(
         "session_id", "rank", S.blend_expr(blend).alias("hl"))
-    bt_pooled = pooled_forecast(spark, folder, S.BACKTEST_ORIGIN).withColumnRenamed("pm", "pooled")
+    bt_pooled = pooled_backtest_forecast(spark, folder).withColumnRenamed("pm", "pooled")
     cells = bt_pooled.join(bt_local, ["session_id", "rank"]).join(S.backtest_truth(spark, folder), ["session_id", "rank"])
     weights = S.search_blend_weights(cells, "pooled", "hl")
     from panelcast.sources.files import write_keyed_json

@@ -195,12 +195,17 @@ def backtest_cells(spark: SparkSession, folder: str, ma_n: int = 6) -> DataFrame
     return f.join(backtest_truth(spark, folder), ["session_id", "rank"])
 
 
+def backtest_mae(forecast: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per session: hidden cells with a truth ``n`` and the MAE of forecast ``pm`` against truth ``y``."""
+    cells = forecast.select("session_id", "rank", "pm").join(truth, ["session_id", "rank"])
+    return (cells.groupBy("session_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("y") - F.col("pm"))).alias("mae")))
+
+
 def sensor_backtest(spark: SparkSession, folder: str, n: int = 6) -> DataFrame:
     """Hide ranks 13-24, forecast them with an ``n``-reading moving average, and score MAE per session."""
     a = session_arrays(spark, folder, BACKTEST_ORIGIN).withColumn("fc", L.moving_average_expr("vals", n, HORIZON))
-    cells = _live_rows(a, "fc", BACKTEST_ORIGIN).join(backtest_truth(spark, folder), ["session_id", "rank"])
-    return (cells.groupBy("session_id")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("y") - F.col("pm"))).alias("mae")))
+    return backtest_mae(_live_rows(a, "fc", BACKTEST_ORIGIN), backtest_truth(spark, folder))
 
 
 def overall_mae(cells: DataFrame, y: str = "y", f: str = "pm") -> float | None:
@@ -537,8 +542,20 @@ FROM both_ GROUP BY h
 """
 
 
-def holt_winters_forecast(spark: SparkSession, folder: str, period: int = 12) -> DataFrame:
+def holt_winters_forecast(spark: SparkSession, folder: str, period: int = 12,
+                          origin: int = LIVE_ORIGIN) -> DataFrame:
     """Next 12 readings by multiplicative trend and season (period 12), parameters refitted after every step."""
-    a = session_arrays(spark, folder, LIVE_ORIGIN).select("session_id", "vals")
+    a = session_arrays(spark, folder, origin).select("session_id", "vals")
     a = L.holt_winters_forecast(a, "vals", period, HORIZON)
-    return _live_rows(a, "fc", extra=["status"])
+    return _live_rows(a, "fc", origin, extra=["status"])
+
+
+def holt_winters_backtest(spark: SparkSession, folder: str, period: int = 12) -> DataFrame:
+    """Per-session MAE of Holt-Winters on the hidden ranks 13-24, fitted on ranks 25 and up.
+
+    Puts the seasonal forecaster on the same footing as the four local forecasters of
+    ``compare_models``. Sessions whose history is shorter than two seasons (or not positive)
+    repeat their last reading, as the live forecaster does.
+    """
+    fc = holt_winters_forecast(spark, folder, period, BACKTEST_ORIGIN).filter(F.col("pm").isNotNull())
+    return backtest_mae(fc, backtest_truth(spark, folder))

@@ -109,3 +109,40 @@ def test_model_queries_give_finite_rows(spark, folder):
     wk = item_models.weekly_item_forecast(spark, folder)
     assert wk.filter(F.col("mean_daily_sales") < 0).count() == 0
     assert _unique(wk, ["item_id"])
+
+
+def test_holt_winters_backtest_matches_scoring_by_hand(spark, folder):
+    from panelcast.operators.forecast_local import holt_winters_refit
+    clean = sensors.sensor_ingest(spark, folder).toPandas()
+    got = {r["session_id"]: (r["n"], r["mae"]) for r in sensors.holt_winters_backtest(spark, folder).collect()}
+    want = {}
+    for sid, g in clean.groupby("session_id"):
+        hist = g[(g["rank"] >= 25) & g["pm"].notna()].sort_values("rank", ascending=False)["pm"].to_numpy(float)
+        truth = g[g["rank"].between(13, 24) & g["pm"].notna()]
+        if len(hist) == 0 or len(truth) == 0:
+            continue
+        fc, _ = holt_winters_refit(hist, 12, 12)
+        err = [abs(fc[24 - r] - y) for r, y in zip(truth["rank"], truth["pm"])]
+        want[sid] = (len(err), sum(err) / len(err))
+    assert got.keys() == want.keys()
+    for sid, (n, mae) in want.items():
+        assert got[sid][0] == n and math.isclose(got[sid][1], mae, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_backtest_scores_of_models(spark, folder):
+    from panelcast.plans import churn_models
+    pooled = sensor_models.pooled_sensor_backtest(spark, folder).toPandas()
+    assert pooled["session_id"].is_unique
+    assert pooled["n"].between(1, 12).all() and (pooled["mae"] >= 0).all()
+    table = churn_models.churn_fold_auc(spark, folder).toPandas()
+    assert set(table["model"]) == set(churn_models.SETUPS) and len(table) == 5 * len(churn_models.SETUPS)
+    for name, g in table.groupby("model"):
+        assert math.isclose(g["auc"].mean(), g["mean_auc"].iloc[0])
+        assert math.isclose(g["auc"].std(ddof=0), g["std_auc"].iloc[0], abs_tol=1e-12)
+    oof, _ = churn_models.model_scores(spark, folder, "gbt_shallow")
+    o = oof.toPandas()
+    for fold, g in o.groupby("fold"):
+        pos, neg = g[g["churned"] == 1]["pred"].to_numpy(), g[g["churned"] == 0]["pred"].to_numpy()
+        want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+        got = table[(table["model"] == "gbt_shallow") & (table["fold"] == fold)]["auc"].iloc[0]
+        assert math.isclose(got, want)
