@@ -3,7 +3,10 @@
 Training rows are every history reading with its 21 difference features. Forecasting keeps only
 each session's last 14 readings (enough for lag 12 of the differences), predicts the next
 difference for all sessions at once, appends the new reading, and checkpoints the tail into the
-shared folder so the plan does not grow with the steps.
+shared folder so the plan does not grow with the steps. Each step's output reads only the
+previous checkpointed tail, so the union of steps is checkpointed once at the end, and the
+per-session reading count rides on the same window as the features instead of a separate
+aggregate and join.
 """
 
 from __future__ import annotations
@@ -45,6 +48,7 @@ def recursive_forecast(spark: SparkSession, obs: DataFrame, models: dict, segmen
     gives each session's segment. Sessions with a single reading repeat it.
     """
     w = Window.partitionBy("session_id").orderBy(F.desc("t"))
+    whole = Window.partitionBy("session_id")
     tail = obs.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= TAIL).drop("_k")
     tail = tail.select("session_id", "t", "pm")
     if segment_of is not None:
@@ -55,7 +59,8 @@ def recursive_forecast(spark: SparkSession, obs: DataFrame, models: dict, segmen
     out = None
     for step in range(1, steps + 1):
         feats = S.difference_features(tail.withColumn("rank", F.lit(0)))
-        last = feats.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") == 1).drop("_k")
+        last = (feats.withColumns({"_k": F.row_number().over(w), "_n": F.count(F.lit(1)).over(whole)})
+                .filter(F.col("_k") == 1).drop("_k"))
         last = M.assemble(last, S.DIFF_FEATURES)
         preds = None
         for seg, model in models.items():
@@ -63,18 +68,15 @@ def recursive_forecast(spark: SparkSession, obs: DataFrame, models: dict, segmen
                 part = last
             else:
                 part = last.filter(F.col("segment").isNull() if seg is None else F.col("segment") == seg)
-            p = M.predict(model, part, "dhat").select("session_id", "segment", "t", "pm", "dhat")
+            p = M.predict(model, part, "dhat").select("session_id", "segment", "t", "pm", "dhat", "_n")
             preds = p if preds is None else preds.unionByName(p)
-        n_obs = tail.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n"))
-        nxt = (preds.join(n_obs, "session_id")
-               .select("session_id", "segment", (F.col("t") + 1).alias("t"),
-                       F.when(F.col("_n") > 1, F.col("pm") + F.col("dhat")).otherwise(F.col("pm")).alias("pm")))
+        nxt = preds.select("session_id", "segment", (F.col("t") + 1).alias("t"),
+                           F.when(F.col("_n") > 1, F.col("pm") + F.col("dhat")).otherwise(F.col("pm")).alias("pm"))
         rank_rows = nxt.select("session_id", F.lit(origin - step).cast("int").alias("rank"), "pm")
         out = rank_rows if out is None else out.unionByName(rank_rows)
         tail = tail.unionByName(nxt.select(*tail.columns))
         tail = cut_lineage(tail.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= TAIL).drop("_k"))
-        out = cut_lineage(out)
-    return out
+    return cut_lineage(out)
 
 
 def fit_pooled(rows: DataFrame, loss: str = "absolute", seed: int = 1, max_iter: int = 10, depth: int = 4,

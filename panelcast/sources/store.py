@@ -95,9 +95,17 @@ def write_table(df: DataFrame, path: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder; survives executor loss, unlike a local checkpoint."""
+    """Reliable checkpoint into the shared folder; survives executor loss, unlike a local checkpoint.
+
+    Writing a checkpoint runs the plan a second time after the job that computes it, so the rows
+    are persisted (memory, spilling to disk) for the duration of the write and released after.
+    """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def input_signature(spark: SparkSession, *paths: str) -> tuple:
