@@ -146,3 +146,12 @@ def test_backtest_scores_of_models(spark, folder):
         want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
         got = table[(table["model"] == "gbt_shallow") & (table["fold"] == fold)]["auc"].iloc[0]
         assert math.isclose(got, want)
+
+
+def test_direct_origin_scores_cover_horizons_and_origins(spark, folder):
+    scores = demand_models.monthly_direct_origin_scores(spark, folder).toPandas()
+    assert sorted(zip(scores["horizon"], scores["origin"])) == [(h, i) for h in (1, 2, 3) for i in range(5)]
+    assert (scores["valid_month"] == 39 - scores["origin"]).all()
+    assert (scores["accuracy"].dropna() <= 1.0).all()
+    fc = demand_models.monthly_demand_forecast(spark, folder).toPandas()
+    assert len(fc) == demand.requests_of(spark, folder).count() and (fc["label"] >= 0).all()
