@@ -97,10 +97,14 @@ def churn_oof_predictions(spark: SparkSession, folder: str, name: str = "gbt_dee
 
 
 def churn_scores(spark: SparkSession, folder: str, k: int = 5, seed: int = 0) -> DataFrame:
-    """Churn probability of unlabelled customers: equal mean of three boosted set-ups, each a 5-fold mean."""
+    """Churn probability of unlabelled customers: equal mean of three boosted set-ups, each a 5-fold mean.
+
+    The three set-ups fit as concurrent Spark jobs, each running its folds concurrently too.
+    """
     tests = None
-    for name in SETUPS:
-        oof, test = model_scores(spark, folder, name, k, seed)
+    names = list(SETUPS)
+    scored = M.run_parallel([lambda n=n: model_scores(spark, folder, n, k, seed) for n in names], len(names))
+    for name, (oof, test) in zip(names, scored):
         _fold_auc(spark, folder, name, oof)
         t = test.select(C.KEY, F.col("pred").alias(name))
         tests = t if tests is None else tests.join(t, C.KEY)

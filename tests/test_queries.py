@@ -155,3 +155,14 @@ def test_direct_origin_scores_cover_horizons_and_origins(spark, folder):
     assert (scores["accuracy"].dropna() <= 1.0).all()
     fc = demand_models.monthly_demand_forecast(spark, folder).toPandas()
     assert len(fc) == demand.requests_of(spark, folder).count() and (fc["label"] >= 0).all()
+
+
+def test_churn_scores_average_the_three_setups(spark, folder):
+    from panelcast.plans import churn_models
+    got = churn_models.churn_scores(spark, folder).toPandas().set_index("customer_id")["churn_prob"]
+    unlabelled = churn.customers(spark, folder).filter(F.col("churned").isNull()).count()
+    assert len(got) == unlabelled and got.between(0.0, 1.0).all()
+    parts = [churn_models.model_scores(spark, folder, n)[1].toPandas().set_index("customer_id")["pred"]
+             for n in churn_models.SETUPS]
+    want = (sum(parts) / len(parts)).clip(0.0, 1.0)
+    assert ((got - want.loc[got.index]).abs() < 1e-9).all()
