@@ -98,6 +98,12 @@ def pooled_forecast(spark: SparkSession, folder: str, origin: int = S.LIVE_ORIGI
     return recursive_forecast(spark, obs, {None: model}, None, origin)
 
 
+def pooled_live_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The pooled difference model fitted on all history, forecasting ranks 12-1; stored and shared."""
+    return materialize(spark, dataset_path(spark, "sensor_pooled_forecast", _sig(spark, folder)),
+                       lambda: pooled_forecast(spark, folder))
+
+
 def pooled_backtest_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The pooled difference model refitted on ranks 25 and up, forecasting the hidden ranks 24-13; stored."""
     return materialize(spark, dataset_path(spark, "sensor_pooled_backtest", _sig(spark, folder)),
@@ -119,8 +125,7 @@ def sensor_forecast(spark: SparkSession, folder: str) -> DataFrame:
     written as CSV of (session_id, rank, pm).
     """
     sig = _sig(spark, folder)
-    pooled = materialize(spark, dataset_path(spark, "sensor_pooled_forecast", sig),
-                         lambda: pooled_forecast(spark, folder))
+    pooled = pooled_live_forecast(spark, folder)
     linear = materialize(spark, dataset_path(spark, "sensor_linear_forecast", sig),
                          lambda: S.autoregressive_forecast(spark, folder).select("session_id", "rank", "pm"))
     routes = read_table(spark, folder, "session_routes").select("session_id", "route")
@@ -198,7 +203,7 @@ def sensor_ensemble(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.abs(F.col("pooled") - F.col("y"))).alias("pooled"), F.avg(F.abs(F.col("hl") - F.col("y"))).alias("hl"),
         F.avg(F.abs(F.col("w1") * F.col("pooled") + F.col("w2") * F.col("hl") - F.col("y"))).alias("blend")), sig)
     live_local = S.local_forecasts(spark, folder).select("session_id", "rank", S.blend_expr(blend).alias("hl"))
-    live = (pooled_forecast(spark, folder).withColumnRenamed("pm", "pooled")
+    live = (pooled_live_forecast(spark, folder).withColumnRenamed("pm", "pooled")
             .join(live_local, ["session_id", "rank"], "left").join(weights, "session_id", "left"))
     pm = F.when(F.col("w1").isNotNull() & F.col("hl").isNotNull(),
                 F.col("w1") * F.col("pooled") + F.col("w2") * F.col("hl")).otherwise(F.col("pooled"))
