@@ -166,3 +166,11 @@ def test_churn_scores_average_the_three_setups(spark, folder):
              for n in churn_models.SETUPS]
     want = (sum(parts) / len(parts)).clip(0.0, 1.0)
     assert ((got - want.loc[got.index]).abs() < 1e-9).all()
+
+
+def test_sensor_ensemble_covers_every_forecast_cell(spark, folder):
+    ens = sensor_models.sensor_ensemble(spark, folder).toPandas()
+    live = sensor_models.pooled_live_forecast(spark, folder).toPandas()
+    assert not ens.duplicated(["session_id", "rank"]).any() and ens["pm"].notna().all()
+    assert set(zip(ens["session_id"], ens["rank"])) == set(zip(live["session_id"], live["rank"]))
+    assert set(ens["rank"]) <= set(range(1, 13))
