@@ -35,8 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has, with the characters that a cut splits; no document goes."""
-    text = F.when(F.col("n_removed") > 0, remaining_text()).otherwise(F.col("text"))
-    left = remove_repeats(docs).withColumn("text", text)
+    left = remove_repeats(docs).withColumn("text", remaining_text())
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

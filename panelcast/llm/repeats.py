@@ -1,11 +1,11 @@
 """Remove passages that an earlier document already has, byte for byte.
 
 Any window of 50 bytes holds 35 substrings of 16 bytes; the one with the least hash is its anchor, so equal
-windows have equal anchors in whatever documents they stand. The job first finds the anchors that two
-documents share together with 16 more bytes on one side. Around those it cuts contexts: the text of
-all consecutive windows with the same anchor. Equal contexts are counted before they are shuffled, which
-leaves one row for a passage that very many documents share. The different contexts of an anchor meet in one
-task, which builds an enhanced suffix array of their repeated suffixes and scans its common-prefix
+windows have equal anchors in whatever documents they stand. An anchor's context is the text of all
+consecutive windows that have it. The job first compares hashes: anchors that two documents share together with
+16 more bytes on one side matter, and where all their contexts are equal, the first document keeps its
+own. Other contexts are cut out of the texts. Equal ones are counted before they are shuffled, which leaves one row
+for a passage that very many documents share. The different contexts of an anchor meet in one task, which builds an enhanced suffix array of their repeated suffixes and scans its common-prefix
 intervals with a stack. An interval whose members have different bytes to their left is a maximal repeat; it is
 reported with all its members. Others are part of a longer repeat that starts further left.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.llm.components import join_one
-from panelcast.llm.texts import slices
+from panelcast.llm.texts import SLICE_BYTES, slices
 from panelcast.sources.store import cut_lineage
 from panelcast.sources.tables import read_table
 
@@ -51,14 +51,13 @@ def _windows(data: np.ndarray, size: int) -> np.ndarray:
     return done
 
 
-def anchors(data: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each run of windows with the same anchor: its key, first window start and end of the last window.
+def anchors(data: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each anchor: its key, the start and end of its context, and a 32-bit hash of the context.
 
     A key has 40 bits of the anchor's hash and 12 bits each of the hashes of the 16 bytes before and behind it.
     """
-    none = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     if len(data) < least:
-        return none
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
     hashes = _windows(np.frombuffer(data, np.uint8), ANCHOR)
     found = []
     for at in range(0, len(data) - least + 1, 1 << 23):  # positions must fit 24 bits
@@ -76,48 +75,89 @@ def anchors(data: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     where = where[first]
     beside = lambda p: np.where((p >= 0) & (p < len(hashes)), hashes[np.clip(p, 0, len(hashes) - 1)] >> np.uint64(52), np.uint64(0))
     key = hashes[where] & np.uint64(0xFFFFFFFFFF000000) | beside(where - ANCHOR) << np.uint64(12) | beside(where + ANCHOR)
-    return key, first, end
+    content = (end - first).astype(np.uint64)
+    for step in range(0, least, ANCHOR):  # pieces from both ends cover the context
+        for piece in (np.minimum(first + step, end - ANCHOR), np.maximum(end - ANCHOR - step, first)):
+            content = content * np.uint64(0x9E3779B97F4A7C15) + hashes[piece]
+            content ^= content >> np.uint64(31)
+    return key, first, end, (content >> np.uint64(32)).astype(np.uint32)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the texts, since they are shuffled twice."""
+    import zstandard
+
+    for batch in slices(batches, "data"):
+        small = [zstandard.compress(d) for d in batch.column("data").to_pylist()]
+        yield batch.set_column(batch.schema.get_field_index("data"), "data", pa.array(small, pa.binary()))
+
+
+def _unpacked(batch: pa.RecordBatch) -> list[bytes]:
+    import zstandard
+
+    return [zstandard.decompress(d) for d in batch.column("data").to_pylist()]
 
 
 def _deal_anchors(parts: int, least: int):
-    """One row for every slice of documents and part: the keys that fall in the part, and their documents."""
+    """One row for every slice of documents and part: the keys that fall in the part, their contexts' hashes and documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data"):
-            keys = [np.unique(anchors(d, least)[0]) for d in batch.column("data").to_pylist()]
-            ids = np.repeat(batch.column("id").to_numpy(zero_copy_only=False), [len(k) for k in keys])
-            keys = np.concatenate(keys)
-            part = (keys >> np.uint64(32)) % np.uint64(parts)
+            found = [anchors(d, least) for d in batch.column("data").to_pylist()]
+            columns = (np.concatenate([f[0] for f in found]), np.concatenate([f[3] for f in found]),
+                       np.repeat(batch.column("id").to_numpy(zero_copy_only=False), [len(f[0]) for f in found]))
+            part = (columns[0] >> np.uint64(32)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             at = np.searchsorted(part[order], np.arange(parts + 1))
-            some = [(p, keys[order[a:b]].tobytes(), ids[order[a:b]].tobytes()) for p, (a, b) in enumerate(zip(at[:-1], at[1:])) if b > a]
-            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in some], pa.int32()), *(pa.array([x[i] for x in some], pa.binary()) for i in (1, 2))], names=["part", "keys", "ids"])
+            some = [p for p in range(parts) if at[p + 1] > at[p]]
+            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *(
+                pa.array([c[order[at[p]:at[p + 1]]].tobytes() for p in some], pa.binary()) for c in columns)], names=["part", "keys", "contents", "ids"])
 
     return run
 
 
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where the runs of equal values start."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+
+
+def _differ(group: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row whether its group has different values, and the group's least value."""
+    order = np.argsort(group, kind="stable")
+    starts = _starts(group[order])
+    least, most = (f.reduceat(values[order], starts) for f in (np.minimum, np.maximum))
+    sizes, differ, first = np.diff(np.append(starts, len(group))), np.zeros(len(group), bool), np.zeros(len(group), values.dtype)
+    differ[order], first[order] = np.repeat(least != most, sizes), np.repeat(least, sizes)
+    return differ, first
+
+
 def _shared(table: pa.Table) -> pa.Table:
-    """Anchors of one part that two documents have with the same 16 bytes before or the same 16 behind."""
-    keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint64)
-    ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)
-    both = np.zeros(len(keys), bool)
-    for mask in (0xFFFFFFFFFFFFF000, 0xFFFFFFFFFF000FFF):
-        side = keys & np.uint64(mask)
-        order = np.argsort(side, kind="stable")
-        starts = np.flatnonzero(np.concatenate([[True], side[order][1:] != side[order][:-1]]))
-        sorted_ids = ids[order]
-        many = np.minimum.reduceat(sorted_ids, starts) != np.maximum.reduceat(sorted_ids, starts)
-        both[order] |= np.repeat(many, np.diff(np.append(starts, len(keys))))
-    return pa.table({"id": pa.array(ids[both], pa.int64()), "anchor": pa.array(keys[both].view(np.int64), pa.int64())})
+    """Anchors of one part that two documents have with the same 16 bytes before or the same 16 behind.
+
+    ``whole`` anchors have equal contexts everywhere; only documents after the first are returned for them.
+    """
+    keys, contents, ids = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("keys", np.uint64), ("contents", np.uint32), ("ids", np.int64)))
+    both = _differ(keys & np.uint64(0xFFFFFFFFFFFFF000), ids)[0] | _differ(keys & np.uint64(0xFFFFFFFFFF000FFF), ids)[0]
+    keys, contents, ids = keys[both], contents[both], ids[both]
+    if not len(keys):
+        return pa.table({"id": pa.array([], pa.int64()), "anchor": pa.array([], pa.int64()), "whole": pa.array([], pa.bool_())})
+    anchor = keys >> np.uint64(24)
+    whole, first = ~_differ(anchor, contents)[0], _differ(anchor, ids)[1]
+    kept = ~whole | (ids > first)
+    return pa.table({"id": pa.array(ids[kept], pa.int64()), "anchor": pa.array(keys[kept].view(np.int64), pa.int64()), "whole": pa.array(whole[kept])})
+
+
+def _known(keys: np.ndarray, listed: list[int] | None) -> np.ndarray:
+    return np.isin(keys, np.array(listed or [], np.int64).view(np.uint64))
 
 
 def _cut_contexts(least: int):
-    """The contexts of a document's shared anchors."""
+    """The contexts of a document's mixed anchors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "data"):
+        for batch in slices(batches, "data", SLICE_BYTES // 4):
             rows = []
-            for i, digest, data, shared in zip(*(batch.column(c).to_pylist() for c in ("id", "digest", "data", "anchors"))):
-                keys, first, end = anchors(data, least)
-                known = np.isin(keys, np.array(shared, np.int64).view(np.uint64))
+            for i, digest, data, mixed in zip(*(batch.column(c).to_pylist() for c in ("id", "digest")), _unpacked(batch), batch.column("mixed").to_pylist()):
+                keys, first, end, _ = anchors(data, least)
+                known = _known(keys, mixed)
                 rows += [(k, data[a:b], i, digest, a) for k, a, b in zip((keys[known] >> np.uint64(24)).tolist(), first[known].tolist(), end[known].tolist())]
             columns = list(zip(*rows)) or [[]] * 5
             kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32())
@@ -193,15 +233,18 @@ def _earlier(least: int):
     return run
 
 
-def earlier_spans(docs: DataFrame, least: int) -> DataFrame:
-    """(id, digest, spans): byte spans of each document (id, digest, data) that a smaller id has too."""
+def earlier_text(docs: DataFrame, packed: DataFrame, least: int) -> DataFrame:
+    """(id, whole, spans): what each document shares with a smaller id.
+
+    ``docs`` has (id, data), ``packed`` (id, digest, data) with compressed texts. ``whole`` lists the keys of anchors
+    whose contexts go, ``spans`` further byte spans with the digest of the text that they were found in.
+    """
     total = docs.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    parts = total // PART_BYTES + 1
-    known = docs.where("id is not null").select("id", "data")
-    dealt = known.mapInArrow(_deal_anchors(parts, least), "part int, keys binary, ids binary")
-    shared = dealt.groupBy("part").applyInArrow(_shared, "id long, anchor long")
-    flagged = shared.groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    contexts = docs.join(cut_lineage(flagged), "id").select("id", "digest", "data", "anchors").mapInArrow(
+    dealt = docs.where("id is not null").mapInArrow(_deal_anchors(total // PART_BYTES + 1, least), "part int, keys binary, contents binary, ids binary")
+    listed = lambda chosen: F.collect_list(F.when(chosen, F.col("anchor")))
+    shared = cut_lineage(dealt.groupBy("part").applyInArrow(_shared, "id long, anchor long, whole boolean").groupBy("id").agg(
+        listed(F.col("whole")).alias("whole"), listed(~F.col("whole")).alias("mixed")))
+    contexts = packed.join(shared.where(F.size("mixed") > 0), "id").select("id", "digest", "data", "mixed").mapInArrow(
         _cut_contexts(least), "anchor long, context binary, id long, digest long, start int")
     different = contexts.groupBy("anchor", "context").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     found = different.repartition("anchor").sortWithinPartitions("anchor", "context").mapInArrow(
@@ -209,55 +252,63 @@ def earlier_spans(docs: DataFrame, least: int) -> DataFrame:
     key = lambda df: df.withColumn("context", F.xxhash64("context"))
     spans = join_one(key(contexts), key(found), ["anchor", "context"]).select("id", "digest", "start", F.explode(
         F.filter("spans", lambda s: s["first"] < F.col("id"))).alias("span"))
-    return spans.groupBy("id", "digest").agg(F.collect_list(F.struct(
-        (F.col("start") + F.col("span.start")).alias("start"), (F.col("start") + F.col("span.end")).alias("end"))).alias("spans"))
-
-
-def _remove(batch: pa.RecordBatch) -> list[pa.Array]:
-    kept, removed, runs = [], [], []
-    for data, spans in zip(batch.column("data").to_pylist(), batch.column("spans").to_pylist()):
-        out, at, n = [], 0, 0
-        for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-            if start > at or not n:
-                out.append(data[at:start])
-                n += 1
-            at = max(at, end)
-        out.append(data[at:])
-        kept.append(b"".join(out))
-        removed.append(len(data) - len(kept[-1]))
-        runs.append(n)
-    return [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
+    listed = spans.groupBy("id").agg(F.collect_list(F.struct(
+        "digest", (F.col("start") + F.col("span.start")).alias("start"), (F.col("start") + F.col("span.end")).alias("end"))).alias("spans"))
+    return cut_lineage(shared.select("id", "whole").join(listed, "id", "left").where((F.size("whole") > 0) | F.col("spans").isNotNull()))
+
+
+def _remove(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int]:
+    """The bytes outside of all spans, how many went, and in how many runs."""
+    out, at, runs = [], 0, 0
+    for start, end in sorted(spans):
+        if start > at or not runs:
+            out.append(data[at:start])
+            runs += 1
+        at = max(at, end)
+    kept = b"".join([*out, data[at:]])
+    return kept, len(data) - len(kept), runs
 
 
 def remove_repeats(docs: DataFrame, column: str = "text", identity: str = "doc_id", least: int = 50) -> DataFrame:
-    """Add kept (the remaining bytes), n_removed and n_spans (maximal removed runs) to documents.
+    """Replace ``column`` by kept (the remaining bytes), n_removed and n_spans (maximal removed runs).
 
     A byte goes if a string of ``least`` bytes covers it that also starts in a document with a smaller
     identity. Overlaps count, and all strings are judged on the input. NULL texts are empty. Rows that share an
     identity don't remove each other's text; rows without one are left whole.
     """
     data = F.coalesce(F.col(f"`{column}`"), F.lit("")).cast("binary")
-    spans = cut_lineage(earlier_spans(docs.select(F.col(identity).alias("id"), F.xxhash64(data).alias("digest"), data.alias("data")), least))
-    kept = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.col(identity).alias("id"), F.xxhash64(data).alias("digest"), data.alias("data"))
-    joined = rows.join(spans, ["id", "digest"], "left").select("row", "data", "spans")
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in (column, "kept", "n_removed", "n_spans")), F.lit(0).alias("__row__"))
+    rows = docs.select(others.alias("row"), F.col(identity).cast("long").alias("id"), F.xxhash64(data).alias("digest"), data.alias("data"))
+    packed = lambda df: df.mapInArrow(_pack, df.schema)
+    earlier = earlier_text(rows.select("id", "data"), packed(rows.select("id", "digest", "data")), least)
+    joined = packed(rows).join(earlier, "id", "left").select("row", "digest", "data", "whole", "spans")
     schema = T.StructType([joined.schema["row"], T.StructField("kept", T.BinaryType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "data"):
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *_remove(batch)], names=["row", "kept", "n_removed", "n_spans"])
-
-    return joined.mapInArrow(run, schema).select("row.*", "kept", "n_removed", "n_spans")
-
-
-def remaining_text(column: str = "kept") -> Column:
+        for batch in slices(batches, "data", SLICE_BYTES // 4):
+            left = []
+            for data, digest, whole, spans in zip(_unpacked(batch), *(batch.column(c).to_pylist() for c in ("digest", "whole", "spans"))):
+                cut = [(s["start"], s["end"]) for s in spans or () if s["digest"] == digest]
+                if whole:
+                    keys, first, end, _ = anchors(data, least)
+                    known = _known(keys, whole)
+                    cut += zip(first[known].tolist(), end[known].tolist())
+                left.append(_remove(data, cut))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *(
+                pa.array([x[i] for x in left], t) for i, t in enumerate((pa.binary(), pa.int64(), pa.int64())))], names=schema.names)
+
+    return joined.mapInArrow(run, schema).select("row.*", "kept", "n_removed", "n_spans").drop("__row__")
+
+
+def remaining_text() -> Column:
     """The remaining bytes as text, without the characters that a cut has split."""
-    return F.replace(F.make_valid_utf8(F.col(column).cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.col("kept").cast("string")
+    return F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))).otherwise(text)
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once it loses the passages of earlier ones."""
-    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    left = remove_repeats(docs.select("doc_id", "text"))
-    return left.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    left = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
