@@ -52,12 +52,12 @@ def _windows(data: np.ndarray, size: int) -> np.ndarray:
 
 
 def anchors(data: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each anchor: its key, the start and end of its context, and a 32-bit hash of the context.
+    """For each anchor: its key, the start and end of its context, and the hashes of all 16-byte substrings.
 
     A key has 40 bits of the anchor's hash and 12 bits each of the hashes of the 16 bytes before and behind it.
     """
     if len(data) < least:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     hashes = _windows(np.frombuffer(data, np.uint8), ANCHOR)
     found = []
     for at in range(0, len(data) - least + 1, 1 << 23):  # positions must fit 24 bits
@@ -75,12 +75,17 @@ def anchors(data: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     where = where[first]
     beside = lambda p: np.where((p >= 0) & (p < len(hashes)), hashes[np.clip(p, 0, len(hashes) - 1)] >> np.uint64(52), np.uint64(0))
     key = hashes[where] & np.uint64(0xFFFFFFFFFF000000) | beside(where - ANCHOR) << np.uint64(12) | beside(where + ANCHOR)
+    return key, first, end, hashes
+
+
+def _content(least: int, first: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """32-bit hashes of contexts, joined from pieces that cover them from both ends."""
     content = (end - first).astype(np.uint64)
-    for step in range(0, least, ANCHOR):  # pieces from both ends cover the context
+    for step in range(0, least, ANCHOR):
         for piece in (np.minimum(first + step, end - ANCHOR), np.maximum(end - ANCHOR - step, first)):
             content = content * np.uint64(0x9E3779B97F4A7C15) + hashes[piece]
             content ^= content >> np.uint64(31)
-    return key, first, end, (content >> np.uint64(32)).astype(np.uint32)
+    return (content >> np.uint64(32)).astype(np.uint32)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +108,7 @@ def _deal_anchors(parts: int, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data"):
             found = [anchors(d, least) for d in batch.column("data").to_pylist()]
-            columns = (np.concatenate([f[0] for f in found]), np.concatenate([f[3] for f in found]),
+            columns = (np.concatenate([f[0] for f in found]), np.concatenate([_content(least, *f[1:]) for f in found]),
                        np.repeat(batch.column("id").to_numpy(zero_copy_only=False), [len(f[0]) for f in found]))
             part = (columns[0] >> np.uint64(32)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
@@ -133,15 +138,17 @@ def _differ(group: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _shared(table: pa.Table) -> pa.Table:
     """Anchors of one part that two documents have with the same 16 bytes before or the same 16 behind.
 
-    ``whole`` anchors have equal contexts everywhere; only documents after the first are returned for them.
+    A key that shares neither side with another key of its anchor, and has equal contexts everywhere, is
+    ``whole``; only documents after the first are returned for it.
     """
     keys, contents, ids = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("keys", np.uint64), ("contents", np.uint32), ("ids", np.int64)))
-    both = _differ(keys & np.uint64(0xFFFFFFFFFFFFF000), ids)[0] | _differ(keys & np.uint64(0xFFFFFFFFFF000FFF), ids)[0]
+    sides = np.uint64(0xFFFFFFFFFFFFF000), np.uint64(0xFFFFFFFFFF000FFF)
+    both = _differ(keys & sides[0], ids)[0] | _differ(keys & sides[1], ids)[0]
     keys, contents, ids = keys[both], contents[both], ids[both]
     if not len(keys):
         return pa.table({"id": pa.array([], pa.int64()), "anchor": pa.array([], pa.int64()), "whole": pa.array([], pa.bool_())})
-    anchor = keys >> np.uint64(24)
-    whole, first = ~_differ(anchor, contents)[0], _differ(anchor, ids)[1]
+    mixed = _differ(keys & sides[0], keys)[0] | _differ(keys & sides[1], keys)[0] | _differ(keys, contents)[0]
+    whole, first = ~mixed, _differ(keys, ids)[1]
     kept = ~whole | (ids > first)
     return pa.table({"id": pa.array(ids[kept], pa.int64()), "anchor": pa.array(keys[kept].view(np.int64), pa.int64()), "whole": pa.array(whole[kept])})
 
