@@ -138,14 +138,14 @@ def _mix(mixer: Mixer, odds: list[np.ndarray], gate: np.ndarray) -> tuple[np.nda
 def count_bits(words: list[bytes]) -> np.ndarray:
     """Tables (bit, predictor, slot) of how often each bit followed, with every distinct word counted once."""
     tables = np.zeros((2, len(ORDERS), 1 << TABLE_BITS), np.float32)
-    for at in range(0, len(words), 16 * BATCH):
-        contexts, letters, which = spellings(words[at:at + 16 * BATCH])
-        times = np.bincount(which, minlength=len(letters))
+    for at in range(0, len(words), 2 * BATCH):
+        contexts, letters, which = spellings(words[at:at + 2 * BATCH])
+        times = np.bincount(which, minlength=len(letters)).astype(np.float32)
         for slots, bit in _bits(contexts, letters):
             for order in range(len(ORDERS)):
                 for value in (0, 1):
                     chosen = bit == value
-                    tables[value, order] += np.bincount(slots[order][chosen], times[chosen], 1 << TABLE_BITS).astype(np.float32)
+                    np.add.at(tables[value, order], slots[order][chosen], times[chosen])
     return tables
 
 
