@@ -95,11 +95,10 @@ class PieceEncoder:
     def normalise(self, text: str) -> tuple[str, np.ndarray | None]:
         """The normalised text with plain spaces, and the source byte of each of its byte boundaries.
 
-        Without a character map and without white-space removal the alignment is a shift by the
-        added leading space; it is then left out.
+        Where nothing is replaced or removed, the alignment is a shift by the added leading space and is
+        left out.
         """
-        if not self.map.units and not self.squeeze:
-            text = text.replace(ESCAPED_SPACE, " ") if ESCAPED_SPACE in text else text
+        if not self.map.units and not self.squeeze and ESCAPED_SPACE not in text:
             return (" " + text if self.dummy and text else text), None
         data, out, source = text.encode(), bytearray(), []
         at, behind_space = 0, self.squeeze
@@ -166,12 +165,12 @@ class PieceEncoder:
         run = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         offset = np.repeat(run[per_text[:-1]], np.diff(per_text))
         starts, ends = run[:-1] - offset, run[1:] - offset
-        if all(a is None for _, a in normal):
-            starts, ends = np.maximum(starts - self.dummy, 0), np.maximum(ends - self.dummy, 0)
-        else:
-            for k, (_, align) in enumerate(normal):
-                a, b = per_text[k], per_text[k + 1]
-                starts[a:b], ends[a:b] = align[starts[a:b]], align[ends[a:b]]
+        shifted = np.maximum(starts - self.dummy, 0), np.maximum(ends - self.dummy, 0)
+        for k, (_, align) in enumerate(normal):
+            if align is not None:
+                part = slice(per_text[k], per_text[k + 1])
+                shifted[0][part], shifted[1][part] = align[starts[part]], align[ends[part]]
+        starts, ends = shifted
         at = pa.array(per_text, pa.int32())
         return [pa.ListArray.from_arrays(at, pa.array(x, pa.int32())) for x in (ids, starts, ends)]
 
