@@ -40,8 +40,9 @@ TABLE_BITS = 20
 GATES, LEVELS = 32, 33
 RATE, BATCH = 0.02, 1 << 14
 DISCOUNT = 0.75
-#: The most frequent words are scored from a broadcast list of this length, all others by a join.
-FREQUENT = 50_000
+#: Words with at least this share of all tokens are scored from a broadcast list, all others by a join. No more
+#: than half a million words can have such a share.
+FREQUENT = 1 / 500_000
 WORDS_PER_TASK = 1 << 20
 #: Languages with counts of their own; all others share one more list.
 GROUPS = 8
@@ -300,8 +301,8 @@ def score_texts(docs: DataFrame, text: str = "text", train: str = "train", group
     sums = ["known", "base", *(f"p{g}" for g in range(len(groups)))]
     scored = cut_lineage(listed.select(F.xxhash64("word").alias("key"), "word", "count", (F.col("count") > 0).cast("double").alias("known"), base.alias("base"), *(
         floor(share(g, F.col("whole"))).alias(f"p{i}") for i, g in enumerate(groups))))
-    frequent = scored.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
-    places = spark.sparkContext.broadcast(({bytes(r["word"]): i for i, r in enumerate(frequent)}, np.array([[r[c] for c in sums] for r in frequent] or np.zeros((0, len(sums))))))
+    frequent = scored.where(F.col("count") >= max(1.0, FREQUENT * tokens["count"])).select("word", *sums).collect()
+    places = spark.sparkContext.broadcast(({bytes(r["word"]): i for i, r in enumerate(frequent)}, np.array([r[1:] for r in frequent]).reshape(-1, len(sums))))
 
     def add_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
