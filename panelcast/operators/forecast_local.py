@@ -91,7 +91,7 @@ def holt_expr(vals: str, alpha: float, beta: float, horizon: int) -> Column:
 def _ar_one(vals: np.ndarray, p: int, horizon: int) -> tuple[list[float], str]:
     n = len(vals)
     std = float(np.std(vals, ddof=1)) if n > 1 else float("nan")
-    if n < p + 3 or not np.isfinite(std) or std == 0.0:
+    if n < p + 3 or not np.isfinite(std) or vals.min() == vals.max():
         return [float(vals[-1])] * horizon, "fallback"
     mean = float(np.mean(vals))
     z = (vals - mean) / std

@@ -16,7 +16,7 @@ def roc_auc(df: DataFrame, label: str, score: str, by: list[str], partitions: in
     single group may be the whole table), so the distinct scores are range-partitioned on
     (group, score) and checkpointed; a running sum runs inside each (range partition, group)
     slice, and the totals of earlier slices of the same group are added as an offset. No task
-    holds more than one range partition. NULL when a class is absent.
+    holds more than one range partition. NULL when a class or every score is absent.
     """
     spark = df.sparkSession
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -34,7 +34,8 @@ def roc_auc(df: DataFrame, label: str, score: str, by: list[str], partitions: in
     agg = per.groupBy(*by).agg(F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg"))).alias("_u"),
                                F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
     auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n")))
-    return agg.select(*by, auc.alias("auc"))
+    scored = agg.select(*by, auc.alias("auc"))
+    return df.select(*by).distinct().join(scored, by, "left") if by else scored
 
 
 def fold_summary(df: DataFrame, score: str, by: list[str]) -> DataFrame:

@@ -63,31 +63,22 @@ def rolling_stat(panel: Panel, col: str, n: int, shift: int, stat: str) -> Colum
     return F.when(full, band_stat(panel, col, shift, shift + n - 1, stat))
 
 
-def ewm_mean(panel: Panel, col: str, alpha: float, shift: int, eps: float = 1e-16) -> Column:
+def ewm_mean(panel: Panel, col: str, alpha: float, shift: int) -> Column:
     """Adjusted exponential mean ``sum (1-alpha)^j x[t-shift-j] / sum (1-alpha)^j`` over non-NULL terms.
 
-    Missing rows still age the weights. Terms whose weight falls below ``eps`` are dropped; when
-    every kept term is missing, the newest older non-NULL value stands in for the mean.
+    Missing rows age the weights of older values. Weights are kept relative to the newest value, so
+    a gap of any length leaves the mean as it is instead of letting all weights vanish.
     """
-    decay = 1.0 - alpha
-    weights = []
-    j = 0
-    while decay ** j >= eps and j < 10_000:
-        weights.append(decay ** j)
-        j += 1
-        if decay == 0.0:
-            break
-    w = panel.ordered
-    num = None
-    den = None
-    for j, wt in enumerate(weights):
-        x = F.lag(col, shift + j).over(w)
-        term = F.coalesce(x * F.lit(wt), F.lit(0.0))
-        dterm = F.when(x.isNotNull(), F.lit(wt)).otherwise(F.lit(0.0))
-        num = term if num is None else num + term
-        den = dterm if den is None else den + dterm
-    older = F.last(col, ignorenulls=True).over(panel.rows(Window.unboundedPreceding, -(shift + len(weights))))
-    return F.when(den > 0, num / den).otherwise(older)
+    values = F.collect_list(F.struct(F.col(col).cast("double").alias("x"))).over(panel.rows(Window.unboundedPreceding, -shift))
+    state = lambda total, weight, gap: F.struct(total.alias("total"), weight.alias("weight"), gap.alias("gap"))
+    start = state(F.lit(0.0), F.lit(0.0), F.lit(0))
+
+    def step(a: Column, v: Column) -> Column:
+        aged = F.pow(F.lit(1.0 - alpha), a["gap"] + 1)
+        return F.when(v["x"].isNull(), state(a["total"], a["weight"], a["gap"] + 1)).otherwise(
+            state(a["total"] * aged + v["x"], a["weight"] * aged + 1.0, F.lit(0)))
+
+    return F.aggregate(values, start, step, lambda a: F.when(a["weight"] > 0, a["total"] / a["weight"]))
 
 
 def running_sum(panel: Panel, col: str) -> Column:

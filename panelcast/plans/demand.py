@@ -15,7 +15,7 @@ from panelcast.functions.timefmt import month_label, month_number, month_of_numb
 from panelcast.operators import windows as W
 from panelcast.operators.indexing import row_index
 from panelcast.panel import Panel
-from panelcast.sources.store import dataset_path, input_signature, materialize
+from panelcast.sources.store import dataset_path, input_signature, is_folder, materialize
 from panelcast.sources.tables import read_table
 
 MONTHLY = Panel.of("product_id", "month_no")
@@ -534,17 +534,16 @@ def _rolling_sql() -> str:
 MONTHLY_ROLLING_STATS_SQL = _rolling_sql()
 
 
-def _ewm_sql(alpha: float = 0.9, terms: int = 17) -> str:
-    w = "(PARTITION BY product_id ORDER BY month_no)"
-    cols = []
-    for s in (1, 2, 3):
-        num = " + ".join(f"coalesce(lag(demand, {s + j}) OVER {w} * {(1 - alpha) ** j!r}, 0)" for j in range(terms))
-        den = " + ".join(f"CASE WHEN lag(demand, {s + j}) OVER {w} IS NOT NULL THEN {(1 - alpha) ** j!r} ELSE 0 END"
-                         for j in range(terms))
-        older = (f"last_value(demand IGNORE NULLS) OVER (PARTITION BY product_id ORDER BY month_no "
-                 f"ROWS BETWEEN UNBOUNDED PRECEDING AND {s + terms} PRECEDING)")
-        cols.append(f"CASE WHEN ({den}) > 0 THEN ({num}) / ({den}) ELSE {older} END AS ewm_{s}")
-    return f"{_PANEL}\nSELECT product_id, month_no, {', '.join(cols)} FROM panel"
+def _ewm_sql(alpha: float = 0.9) -> str:
+    w = "PARTITION BY product_id ORDER BY month_no"
+    newest = ", ".join(f"max(CASE WHEN demand IS NOT NULL THEN i END) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND {s} PRECEDING) AS n{s}" for s in (1, 2, 3))
+    mean = lambda s: (f"sum(b.demand * pow({1 - alpha!r}, a.n{s} - b.i)) FILTER (b.i <= a.n{s}) / "
+                      f"sum(pow({1 - alpha!r}, a.n{s} - b.i)) FILTER (b.i <= a.n{s} AND b.demand IS NOT NULL) AS ewm_{s}")
+    return f"""{_PANEL},
+placed AS (SELECT product_id, month_no, demand, row_number() OVER ({w}) AS i FROM panel),
+ends AS (SELECT *, {newest} FROM placed)
+SELECT a.product_id, a.month_no, {", ".join(map(mean, (1, 2, 3)))}
+FROM ends a JOIN placed b ON a.product_id = b.product_id GROUP BY a.product_id, a.month_no"""
 
 
 MONTHLY_EWM_SQL = _ewm_sql()
@@ -596,13 +595,14 @@ WHERE a.fa IS NULL OR a.am < 6
 def demand_cells_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the daily deliveries into a kept table where the latest delivery per cell wins.
 
-    The stream's checkpoint and the kept table live in the shared folder, keyed by the input's
-    signature, so rerunning resumes from the checkpoint and returns the same table.
+    The stream's checkpoint and the kept table live in the shared folder, keyed by the input's path, so
+    a rerun reads only files that have arrived since. The table may be one file or a folder of part files.
     """
     from panelcast.streaming.upsert import read_kept, run_upsert
-    sig = input_signature(spark, _path(folder, "demand_daily"))
-    root = dataset_path(spark, "demand_cells", sig)
-    run_upsert(spark, folder, "demand_daily.parquet", f"{root}/kept", f"{root}/checkpoint")
+    path = _path(folder, "demand_daily")
+    root = dataset_path(spark, "demand_cells", path)
+    source, pattern = (path, "*.parquet") if is_folder(spark, path) else (folder, "demand_daily.parquet")
+    run_upsert(spark, source, pattern, f"{root}/kept", f"{root}/checkpoint", files_per_trigger=100)
     return read_kept(spark, f"{root}/kept")
 
 

@@ -50,7 +50,7 @@ def recursive_forecast(spark: SparkSession, obs: DataFrame, models: dict, segmen
     w = Window.partitionBy("session_id").orderBy(F.desc("t"))
     whole = Window.partitionBy("session_id")
     tail = obs.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= TAIL).drop("_k")
-    tail = tail.select("session_id", "t", "pm")
+    tail = tail.select("session_id", "t", "pm", (F.count(F.lit(1)).over(whole) == 1).alias("single"))
     if segment_of is not None:
         tail = tail.join(segment_of, "session_id", "left")
     else:
@@ -59,8 +59,7 @@ def recursive_forecast(spark: SparkSession, obs: DataFrame, models: dict, segmen
     out = None
     for step in range(1, steps + 1):
         feats = S.difference_features(tail.withColumn("rank", F.lit(0)))
-        last = (feats.withColumns({"_k": F.row_number().over(w), "_n": F.count(F.lit(1)).over(whole)})
-                .filter(F.col("_k") == 1).drop("_k"))
+        last = feats.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") == 1).drop("_k")
         last = M.assemble(last, S.DIFF_FEATURES)
         preds = None
         for seg, model in models.items():
@@ -68,10 +67,10 @@ def recursive_forecast(spark: SparkSession, obs: DataFrame, models: dict, segmen
                 part = last
             else:
                 part = last.filter(F.col("segment").isNull() if seg is None else F.col("segment") == seg)
-            p = M.predict(model, part, "dhat").select("session_id", "segment", "t", "pm", "dhat", "_n")
+            p = M.predict(model, part, "dhat").select("session_id", "segment", "t", "pm", "single", "dhat")
             preds = p if preds is None else preds.unionByName(p)
         nxt = preds.select("session_id", "segment", (F.col("t") + 1).alias("t"),
-                           F.when(F.col("_n") > 1, F.col("pm") + F.col("dhat")).otherwise(F.col("pm")).alias("pm"))
+                           F.when(F.col("single"), F.col("pm")).otherwise(F.col("pm") + F.col("dhat")).alias("pm"), "single")
         rank_rows = nxt.select("session_id", F.lit(origin - step).cast("int").alias("rank"), "pm")
         out = rank_rows if out is None else out.unionByName(rank_rows)
         tail = tail.unionByName(nxt.select(*tail.columns))

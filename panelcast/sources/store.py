@@ -37,9 +37,13 @@ def work_dir(spark: SparkSession) -> str:
     return root
 
 
+#: Part of every stage's path. Raise it when a stage's result changes, so that stored results of older code are not reused.
+STAGE_VERSION = 2
+
+
 def dataset_path(spark: SparkSession, name: str, *inputs: object) -> str:
     """A stable folder for stage ``name`` computed from ``inputs`` (paths and parameters)."""
-    digest = hashlib.sha1(repr(inputs).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1(repr((STAGE_VERSION, inputs)).encode("utf-8")).hexdigest()[:16]
     return f"{work_dir(spark)}/panelcast/{name}/{digest}"
 
 
@@ -49,9 +53,9 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def complete_version(spark: SparkSession, path: str) -> str | None:

@@ -56,6 +56,22 @@ def test_ewm_matches_pandas(spark):
         assert (g is None and w is None) or math.isclose(g, w, rel_tol=1e-9)
 
 
+def test_ewm_keeps_its_value_over_a_long_gap(spark):
+    df = series(spark, [10.0, 20.0] + [None] * 20)
+    last = df.select("t", W.ewm_mean(P, "y", 0.9, 1).alias("e")).orderBy("t").collect()[-1]["e"]
+    assert math.isclose(last, (20 + 0.1 * 10) / 1.1, rel_tol=1e-9)
+
+
+def test_constant_series_fall_back(spark):
+    rows = spark.createDataFrame([(1, [17.3] * 40, 6)], "k long, vals array<double>, p int")
+    assert L.autoregressive_forecast(rows, "vals", "p", 3).first()["ar_status"] == "fallback"
+
+
+def test_auc_keeps_groups_without_scores(spark):
+    df = spark.createDataFrame([("a", 1, 0.5), ("a", 0, 0.1), ("b", 1, None)], "g string, y int, s double")
+    assert {r["g"]: r["auc"] for r in K.roc_auc(df, "y", "s", ["g"]).collect()} == {"a": 1.0, "b": None}
+
+
 def _forecasts(spark, values, expr):
     arr = spark.createDataFrame([(1, values)], "k long, vals array<double>")
     return arr.select(expr.alias("fc")).first()["fc"]

@@ -174,3 +174,19 @@ def test_sensor_ensemble_covers_every_forecast_cell(spark, folder):
     assert not ens.duplicated(["session_id", "rank"]).any() and ens["pm"].notna().all()
     assert set(zip(ens["session_id"], ens["rank"])) == set(zip(live["session_id"], live["rank"]))
     assert set(ens["rank"]) <= set(range(1, 13))
+
+
+def test_upsert_reads_a_folder_of_part_files(spark, tiny, tmp_path):
+    from panelcast.plans import demand
+
+    spark.read.parquet(f"{tiny}/demand_daily.parquet").repartition(4).write.parquet(f"{tmp_path}/demand_daily.parquet")
+    assert demand.demand_cells_upsert(spark, str(tmp_path)).count() == demand.demand_ingest(spark, tiny).count()
+
+
+def test_single_readings_repeat(spark, tiny):
+    from panelcast.plans import sensor_models
+
+    obs = spark.createDataFrame([(1, t, 200 - t, float(t % 5)) for t in range(40)] + [(2, 1, 13, 16.4)], "session_id long, t int, rank int, pm double")
+    model = sensor_models.fit_pooled(sensor_models.training_rows(obs), max_iter=2)
+    out = sensor_models.recursive_forecast(spark, obs, {None: model}, None, 13, steps=3).where("session_id = 2").collect()
+    assert [r["pm"] for r in out] == [16.4] * 3
