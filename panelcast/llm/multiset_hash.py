@@ -3,8 +3,8 @@
 Adding is commutative and invertible, so equal multisets of paragraphs have equal fingerprints in
 any order, and a paragraph is inserted or deleted by adding or subtracting its vector. The vector
 has two parts. Four wide numbers, hashes of the paragraph modulo 2^62, tell different texts apart.
-128 counters modulo 2^16 count, for every bit of two hashes, the clauses of the paragraph that set it;
-the angle between two texts' counters estimates which share of their clauses they have in common.
+128 counters modulo 2^16 count the clauses of the paragraph by a hash of each; the angle between two texts'
+counters estimates which share of their clauses they have in common.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WIDE, WIDE_BITS = 4, 62
-#: One counter for each bit of a 64-bit hash; two hashes.
-HASHES, COUNTER_BITS = 2, 16
+#: Each clause falls in one bucket, written as one ASCII character.
+BUCKETS, COUNTER_BITS = 128, 16
 #: A clause ends at punctuation, a line's end or its fifth word.
 CLAUSE = r"(?:[^\s.,;:!?|]+[ \t]*){1,5}"
 
@@ -29,11 +29,10 @@ def _wide(paragraphs: Column, seed: int) -> Column:
                        lambda total, h: (total + h.bitwiseAND(modulus)).bitwiseAND(modulus))
 
 
-def _counters(hashes: Column) -> Column:
-    """Set bits over all hashes: bits j and j + 32 are counted in the two halves of one number."""
-    pair = F.lit(1 << 32 | 1)
-    return F.transform(F.sequence(F.lit(0), F.lit(31)), lambda j: F.aggregate(
-        hashes, F.lit(0).cast("long"), lambda total, h: total + F.call_function("shiftright", h, j).bitwiseAND(pair)))
+def _counters(marks: Column) -> Column:
+    """How often each bucket's character occurs: what the string loses without it."""
+    return F.array(*((F.octet_length(marks) - F.octet_length(F.replace(marks, F.lit(chr(b)), F.lit("")))).cast("long")
+                     for b in range(BUCKETS)))
 
 
 def add_fingerprint(df: DataFrame, column: str, name: str = "fingerprint") -> DataFrame:
@@ -44,13 +43,11 @@ def add_fingerprint(df: DataFrame, column: str, name: str = "fingerprint") -> Da
     """
     text = F.coalesce(F.col(f"`{column}`"), F.lit(""))
     row = F.struct(*(F.col(f"`{c}`") for c in df.columns if c != name)).alias("row")
-    clauses = F.transform(F.regexp_extract_all(text, F.lit(CLAUSE), F.lit(0)), F.trim)
-    parts = df.select(row, F.split(text, "\n").alias("paragraphs"), clauses.alias("clauses"))
-    hashed = parts.select("row", "paragraphs", *(_hashes(F.col("clauses"), s).alias(f"h{s}") for s in range(HASHES)))
-    return hashed.select("row.*", F.struct(
+    marks = F.transform(F.regexp_extract_all(text, F.lit(CLAUSE), F.lit(0)), lambda c: F.char(F.pmod(F.xxhash64(F.trim(c)), F.lit(BUCKETS))))
+    parts = df.select(row, F.split(text, "\n").alias("paragraphs"), F.array_join(marks, "").alias("marks"))
+    return parts.select("row.*", F.struct(
         F.array(*(_wide(F.col("paragraphs"), WIDE + s) for s in range(WIDE))).alias("wide"),
-        F.concat(*(_counters(F.col(f"h{s}")) for s in range(HASHES))).alias("counters"),
-        F.size("h0").cast("long").alias("clauses")).alias(name))
+        _counters(F.col("marks")).alias("counters"), F.octet_length("marks").cast("long").alias("clauses")).alias(name))
 
 
 def combine(left: Column, right: Column, sign: int = 1) -> Column:
@@ -63,30 +60,23 @@ def combine(left: Column, right: Column, sign: int = 1) -> Column:
 
 
 def as_text(fingerprint: Column) -> Column:
-    """Lower-case hex: the wide numbers, then the counters modulo 2^16, two to a group of eight digits."""
-    low = F.lit((1 << COUNTER_BITS) - 1)
-    digits = lambda n, width: F.lpad(F.lower(F.hex(n)), width, "0")
-    return F.concat(
-        F.array_join(F.transform(fingerprint["wide"], lambda n: digits(n, 16)), ""),
-        F.array_join(F.transform(fingerprint["counters"], lambda n: F.concat(
-            digits(F.shiftright(n, 32).bitwiseAND(low), 4), digits(n.bitwiseAND(low), 4))), ""))
+    """Lower-case hex: the wide numbers with 16 digits each, then the counters modulo 2^16 with 4."""
+    digits = lambda numbers, width: F.array_join(F.transform(numbers, lambda n: F.lpad(F.hex(n), width, "0")), "")
+    low = F.transform(fingerprint["counters"], lambda n: n.bitwiseAND(F.lit((1 << COUNTER_BITS) - 1)))
+    return F.lower(F.concat(digits(fingerprint["wide"], 16), digits(low, 4)))
 
 
 def likeness(left: Column, right: Column) -> Column:
     """Estimated cosine, 0 to 1, between the clause multisets of two fingerprints; 1 for equal ones.
 
-    A counter that n random clauses fill has the mean n / 2. What it has beyond that is a random
+    n random clauses put n / 128 into each counter. What a counter has beyond that is a random
     projection of the multiset, so the angle between two lists of excesses estimates the cosine.
     """
-    def excess(f: Column) -> Column:
-        low = F.lit((1 << 32) - 1)
-        return F.flatten(F.transform(f["counters"], lambda n: F.array(
-            2.0 * n.bitwiseAND(low) - f["clauses"], 2.0 * F.shiftright(n, 32) - f["clauses"])))
-
     def dot(a: Column, b: Column) -> Column:
-        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+        """Product of the excesses: the sum of products less the product of the means, summed."""
+        products = F.aggregate(F.zip_with(a["counters"], b["counters"], lambda x, y: x * y), F.lit(0).cast("long"), lambda total, x: total + x)
+        return products - a["clauses"] * b["clauses"] / BUCKETS
 
-    a, b = excess(left), excess(right)
-    norm = F.sqrt(dot(a, a) * dot(b, b))
-    cosine = F.when(norm > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), dot(a, b) / norm))).otherwise(0.0)
+    norm = F.sqrt(dot(left, left) * dot(right, right))
+    cosine = F.when(norm > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), dot(left, right) / norm))).otherwise(0.0)
     return F.when(left["wide"] == right["wide"], 1.0).otherwise(cosine)
