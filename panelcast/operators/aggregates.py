@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.indexing import row_index
+from panelcast.sources.store import cut_lineage
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
@@ -13,28 +13,32 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
     """Exact linearly interpolated quantiles of ``value`` per group, one row per group with values.
 
     Spark's ``percentile`` keeps each group's values in the task that finishes the group, so one
-    hot group would land on one executor. Here rows are range-partitioned on (group, value) and
-    numbered globally; a group's rows are contiguous, so the order statistics ``floor`` and
-    ``ceil`` of ``p * (n - 1)`` are fetched by position with joins on the unique position, which
-    cannot skew.
+    hot group would land on one executor. Here rows are first reduced to counts per (group, value),
+    so a value that most rows share is one row. The counts are range-partitioned into slices, and a
+    running count inside each slice, plus the counts of the group's earlier slices, gives the
+    positions that a value fills. The order statistics ``floor`` and ``ceil`` of ``p * (n - 1)`` are
+    then picked in one aggregation. Without groups, a table without values gives one row of NULLs.
     """
     names = names or [f"q{round(p * 100)}" for p in probs]
-    v = df.select(*groups, value).filter(F.col(value).isNotNull())
-    idx = row_index(v, [*groups, value], "_pos")
-    stats = idx.groupBy(*groups).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    wanted = F.array(*[F.struct(F.lit(i).alias("k"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
-    t = stats.select(*groups, "_start", "_n", F.explode(wanted).alias("_q"))
-    exact = F.col("_q.p") * (F.col("_n") - 1)
-    t = t.select(*groups, F.col("_q.k").alias("k"),
-                 (F.col("_start") + F.floor(exact)).cast("long").alias("_lo"),
-                 (F.col("_start") + F.ceil(exact)).cast("long").alias("_hi"),
-                 (exact - F.floor(exact)).alias("_frac"))
-    at = idx.select("_pos", F.col(value).alias("_v"))
-    lo = at.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = at.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_vhi")
-    q = (t.join(lo, "_lo").join(hi, "_hi")
-         .withColumn("_qv", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")))
-    return q.groupBy(*groups).agg(*[F.max(F.when(F.col("k") == i, F.col("_qv"))).alias(n) for i, n in enumerate(names)])
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    sliced = cut_lineage(counts.repartitionByRange(*groups, value).withColumn("_slice", F.spark_partition_id()))
+    keys = [*groups, "_slice"]
+    whole, earlier = Window.partitionBy(*groups), Window.partitionBy(*groups).orderBy("_slice")
+    slices = (sliced.groupBy(*keys).agg(F.sum("_n").alias("_in_slice"))
+              .select(*keys, F.sum("_in_slice").over(whole).alias("_all"),
+                      (F.sum("_in_slice").over(earlier) - F.col("_in_slice")).alias("_offset")))
+    end = F.sum("_n").over(Window.partitionBy(*keys).orderBy(value))
+    placed = sliced.withColumn("_end", end).join(slices, keys).withColumn("_end", F.col("_end") + F.col("_offset"))
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((position < F.col("_end")) & (position >= F.col("_end") - F.col("_n")), F.col(value)))
+
+    def quantile(p: float) -> Column:
+        exact = F.lit(float(p)) * (F.col("_all") - 1)
+        low, high = at(F.floor(exact)), at(F.ceil(exact))
+        return low + (high - low) * F.max(exact - F.floor(exact))
+
+    return placed.groupBy(*groups).agg(*[quantile(p).alias(n) for p, n in zip(probs, names)])
 
 
 def null_counts(df: DataFrame) -> DataFrame:

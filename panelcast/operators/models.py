@@ -113,6 +113,14 @@ def each_iteration_loss(model, df: DataFrame, loss: str) -> list[float]:
     return [float(x) for x in model.evaluateEachIteration(df, loss)]
 
 
+def best_round(model: Model, valid: DataFrame, loss: str) -> int:
+    """The earliest boosting round with the least validation loss; all rounds without validation rows."""
+    if valid.isEmpty():
+        return len(model.trees)
+    losses = each_iteration_loss(model, valid, loss)
+    return losses.index(min(losses)) + 1
+
+
 def run_parallel(fns: Iterable[Callable[[], object]], parallelism: int = 4) -> list:
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(lambda f: f(), fns))

@@ -143,14 +143,17 @@ def series_activity(spark: SparkSession, folder: str) -> DataFrame:
     return series_activity_of(load_panel(spark, folder))
 
 
-def _with_activity(panel: DataFrame) -> DataFrame:
-    """Panel rows with first_active, active_months and the product's labelled total as window aggregates."""
+def _with_activity(panel: DataFrame, cut: int | None = None) -> DataFrame:
+    """Panel rows with first_active, active_months and the product's labelled total as window aggregates.
+
+    With ``cut``, only months up to it count.
+    """
     g = MONTHLY.group
-    fa = F.min(F.when(F.col("demand") > 0, F.col("month_no"))).over(g)
-    p = panel.withColumn("first_active", fa)
+    known = F.col("demand") if cut is None else F.when(F.col("month_no") <= cut, F.col("demand"))
+    p = panel.withColumn("first_active", F.min(F.when(known > 0, F.col("month_no"))).over(g))
     return p.withColumns({
-        "active_months": F.count_if(F.col("demand").isNotNull() & (F.col("month_no") >= F.col("first_active"))).over(g),
-        "labelled_total": F.sum("demand").over(g),
+        "active_months": F.count_if(known.isNotNull() & (F.col("month_no") >= F.col("first_active"))).over(g),
+        "labelled_total": F.sum(known).over(g),
     })
 
 
@@ -166,9 +169,12 @@ def age_since_launch(spark: SparkSession, folder: str) -> DataFrame:
     return p.select("product_id", "month_no", W.age_since_launch(MONTHLY, "demand").alias("age"))
 
 
-def active_mean_scaled(panel: DataFrame) -> DataFrame:
-    """Adds ``factor`` = labelled total / active months and ``scaled`` = demand / factor (0 when undefined)."""
-    p = _with_activity(panel)
+def active_mean_scaled(panel: DataFrame, cut: int | None = None) -> DataFrame:
+    """Adds ``factor`` = labelled total / active months and ``scaled`` = demand / factor (0 when undefined).
+
+    With ``cut``, the factor rests on months up to it only, so later months can be forecast without seeing them.
+    """
+    p = _with_activity(panel, cut)
     factor = F.try_divide(F.col("labelled_total"), F.col("active_months").cast("double"))
     p = p.withColumn("factor", F.when(F.col("active_months") > 0, factor))
     scaled = F.coalesce(F.try_divide(F.col("demand"), F.col("factor")), F.lit(0.0))
@@ -248,9 +254,12 @@ def label_encode_types(spark: SparkSession, folder: str) -> DataFrame:
     return label_encode(orders, "type")
 
 
-def target_encoding(panel: DataFrame, cut: int = 39) -> DataFrame:
-    """Mean and sample std of scaled demand per product and per type, fitted on labelled months up to ``cut``."""
-    p = active_mean_scaled(panel)
+def target_encoding(panel: DataFrame, cut: int = 39, scale_cut: int | None = None) -> DataFrame:
+    """Mean and sample std of scaled demand per product and per type, fitted on labelled months up to ``cut``.
+
+    ``scale_cut`` is the last month that the scale factor may see; all months by default.
+    """
+    p = active_mean_scaled(panel, scale_cut)
     train = p.filter((F.col("month_no") <= cut) & F.col("demand").isNotNull())
     by_product = train.groupBy("product_id").agg(F.avg("scaled").alias("product_mean"),
                                                   F.stddev_samp("scaled").alias("product_std"))

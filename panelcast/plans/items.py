@@ -16,6 +16,7 @@ from panelcast.functions.text import trim_unicode
 from panelcast.functions.timefmt import calendar_columns, iso_year, parse_day_of_timestamp, week_start
 from panelcast.operators import windows as W
 from panelcast.operators.aggregates import exact_quantiles
+from panelcast.operators.indexing import row_index
 from panelcast.panel import Panel
 from panelcast.sources.store import dataset_path, input_signature, materialize
 from panelcast.sources.tables import read_table
@@ -254,19 +255,26 @@ def approx_item_quartiles(spark: SparkSession, folder: str, accuracy: int = 10_0
             .select("item_id", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")))
 
 
-def item_pivot(spark: SparkSession, folder: str, max_items: int = 10_000) -> DataFrame:
-    """Day-by-item matrix of daily sales: one row per day, one column per item.
+def pivot_blocks(days: DataFrame, block_size: int = 256) -> DataFrame:
+    """Day-by-item matrix of sales in blocks of items: (day, block, items, sales).
 
-    The column list is the set of items, so its size is checked first; beyond ``max_items``
-    columns the long form is the right shape and this raises instead of building a huge schema.
+    Items are numbered in ascending order and cut into blocks of ``block_size``. A row holds one day of one
+    block: ``sales`` has a value for each entry of ``items``, NULL where the item has none that day. So
+    the matrix has any number of items, and no array grows with the table. Days without any
+    row in a block are left out.
     """
-    c = item_sales_ingest(spark, folder)
-    items = c.select("item_id").distinct()
-    n = items.count()
-    if n > max_items:
-        raise ValueError(f"{n} items exceed the {max_items}-column limit of a pivot; keep the long form")
-    names = sorted(r[0] for r in items.collect())
-    return c.groupBy("day").pivot("item_id", names).agg(F.first("sales"))
+    order = row_index(days.select("item_id").distinct(), ["item_id"], "position").select(
+        "item_id", F.floor(F.col("position") / block_size).cast("int").alias("block"), (F.col("position") % block_size).cast("int").alias("slot"))
+    blocks = order.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("slot", "item_id")))["item_id"].alias("items"))
+    cells = days.select("item_id", "day", "sales").join(order, "item_id").groupBy("day", "block").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "sales"))).alias("by_slot"))
+    return cells.join(blocks, "block").select(
+        "day", "block", "items", F.transform("items", lambda _, slot: F.try_element_at("by_slot", slot)).alias("sales"))
+
+
+def item_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-by-item matrix of daily sales, in blocks of 256 items."""
+    return pivot_blocks(item_sales_ingest(spark, folder))
 
 
 # ---------------------------------------------------------------- correlated items

@@ -12,12 +12,12 @@ aggregate and join.
 from __future__ import annotations
 
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import models as M
 from panelcast.plans import sensors as S
-from panelcast.sources.files import write_csv
+from panelcast.sources.files import write_csv, write_keyed_json
 from panelcast.sources.store import cut_lineage, dataset_path, input_signature, materialize, new_version
 from panelcast.sources.tables import read_table
 
@@ -78,23 +78,18 @@ def recursive_forecast(spark: SparkSession, obs: DataFrame, models: dict, segmen
     return cut_lineage(out)
 
 
-def fit_pooled(rows: DataFrame, loss: str = "absolute", seed: int = 1, max_iter: int = 10, depth: int = 4,
-               valid: bool = False):
-    lab = rows.filter(F.col("target").isNotNull())
-    cols = ["features", "target"]
-    if valid:
-        lab = lab.withColumn("is_valid", F.col("rank") == F.lit(S.LIVE_ORIGIN + 1))
-        cols.append("is_valid")
-    lab = M.compact(lab, cols)
-    est = M.gbt_regressor(loss, max_iter, depth, seed=seed, label="target", valid="is_valid" if valid else None)
-    return est.fit(lab)
+def fit_pooled(rows: DataFrame, loss: str = "absolute", seed: int = 1, max_iter: int = 10, depth: int = 4):
+    lab = M.compact(rows.filter(F.col("target").isNotNull()), ["features", "target"])
+    model = M.gbt_regressor(loss, max_iter, depth, seed=seed, label="target").fit(lab)
+    lab.unpersist()
+    return model
 
 
-def pooled_forecast(spark: SparkSession, folder: str, origin: int = S.LIVE_ORIGIN, loss: str = "absolute",
-                    seed: int = 1, max_iter: int = 10, valid: bool = False) -> DataFrame:
+def pooled_forecast(spark: SparkSession, folder: str, origin: int = S.LIVE_ORIGIN) -> DataFrame:
     obs = observed(spark, folder, origin).persist()
-    model = fit_pooled(training_rows(obs), loss, seed, max_iter, valid=valid)
-    return recursive_forecast(spark, obs, {None: model}, None, origin)
+    forecast = recursive_forecast(spark, obs, {None: fit_pooled(training_rows(obs))}, None, origin)
+    obs.unpersist()
+    return forecast
 
 
 def pooled_live_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,18 +146,27 @@ def forecast_by_segment(spark: SparkSession, folder: str, max_iter: int = 10) ->
     return fc.join(segment_of, "session_id", "left").select("session_id", "rank", "segment", "pm")
 
 
-def forecast_variants(spark: SparkSession, folder: str, max_iter: int = 10) -> DataFrame:
-    """The pooled forecast for seeds 1 and 2 crossed with absolute (mae) and squared (rmse) loss.
+def forecast_variants(spark: SparkSession, folder: str, max_iter: int = 20, depth: int = 4) -> DataFrame:
+    """The pooled forecast for seeds 1 and 2, stopped by mean absolute error (mae) or root mean squared error (rmse).
 
-    MLlib stops on the loss being fitted, so the stopping metric is carried by the loss itself;
-    rank-14 rows are held out for early stopping.
+    All trees are grown with absolute loss. The metric only decides how many of them are kept: those up to the
+    round with the least error on the newest change of each session (rank 14), which no tree learns from.
     """
+    obs = observed(spark, folder, S.LIVE_ORIGIN).persist()
+    rows = training_rows(obs).filter(F.col("target").isNotNull())
+    newest = F.col("rank") == S.LIVE_ORIGIN + 1
+    train, valid = (M.compact(rows.filter(c), ["features", "target"]) for c in (~newest, newest))
     out = None
     for seed in (1, 2):
+        estimator = M.gbt_regressor("absolute", max_iter, depth, seed=seed, label="target")
+        longest = estimator.fit(train)
         for metric, loss in (("mae", "absolute"), ("rmse", "squared")):
-            fc = pooled_forecast(spark, folder, loss=loss, seed=seed, max_iter=max_iter, valid=True)
+            model = estimator.copy({estimator.maxIter: M.best_round(longest, valid, loss)}).fit(train)
+            fc = recursive_forecast(spark, obs, {None: model}, None, S.LIVE_ORIGIN)
             part = fc.select(F.lit(f"s{seed}_{metric}").alias("model"), "session_id", "rank", "pm")
             out = part if out is None else out.unionByName(part)
+    for frame in (obs, train, valid):
+        frame.unpersist()
     return out
 
 
@@ -181,29 +185,40 @@ def sensor_random_forest(spark: SparkSession, folder: str, depth: int = 10, min_
     return pred.select("session_id", "yhat", F.lit(mae).cast("double").alias("valid_mae"))
 
 
+FORECASTERS = ("ma", "momentum", "holt", "ar", "pooled")
+
+
+def best_pairs(cells: DataFrame, models: tuple[str, ...] = FORECASTERS) -> DataFrame:
+    """(session_id, first, second): the two forecasters with the least mean absolute error; ties by name."""
+    errors = [F.struct(F.coalesce(F.avg(F.abs(F.col(m) - F.col("y"))), F.lit(float("inf"))).alias("mae"), F.lit(m).alias("model")) for m in models]
+    ranked = cells.groupBy("session_id").agg(F.sort_array(F.array(*errors)).alias("ranked"))
+    return ranked.select("session_id", F.col("ranked")[0]["model"].alias("first"), F.col("ranked")[1]["model"].alias("second"))
+
+
 def sensor_ensemble(spark: SparkSession, folder: str) -> DataFrame:
-    """Final 12-step forecast: per-session weights between the pooled model and 0.6 Holt + 0.4 AR.
+    """Final 12-step forecast: each session blends the two of five forecasters that did best on its backtest.
 
-    Weights are searched on the backtest (ranks 13-24 hidden, both forecasters refitted on ranks
-    25 and up) and applied to the live forecasts; sessions without weights keep the pooled forecast.
+    The backtest hides ranks 13-24. Each session's weights are searched there and applied to the live
+    forecasts; sessions without weights keep the pooled forecast. Weights are written keyed by session, and the
+    backtest MAE of every forecaster and of the blend is reported.
     """
     sig = _sig(spark, folder)
-    blend = {"holt": 0.6, "ar": 0.4}
-    bt_local = S.local_forecasts(spark, folder, S.BACKTEST_ORIGIN, ma_n=6).select(
-        "session_id", "rank", S.blend_expr(blend).alias("hl"))
-    bt_pooled = pooled_backtest_forecast(spark, folder).withColumnRenamed("pm", "pooled")
-    cells = bt_pooled.join(bt_local, ["session_id", "rank"]).join(S.backtest_truth(spark, folder), ["session_id", "rank"])
-    weights = S.search_blend_weights(cells, "pooled", "hl")
-    from panelcast.sources.files import write_keyed_json
-    write_keyed_json(weights, new_version(dataset_path(spark, "sensor_ensemble_weights", sig)), "session_id",
-                     ["w1", "w2", "mae"])
-    scored = cells.join(weights, "session_id")
-    M.report(spark, "sensor_ensemble_backtest_mae", scored.groupBy().agg(
-        F.avg(F.abs(F.col("pooled") - F.col("y"))).alias("pooled"), F.avg(F.abs(F.col("hl") - F.col("y"))).alias("hl"),
-        F.avg(F.abs(F.col("w1") * F.col("pooled") + F.col("w2") * F.col("hl") - F.col("y"))).alias("blend")), sig)
-    live_local = S.local_forecasts(spark, folder).select("session_id", "rank", S.blend_expr(blend).alias("hl"))
-    live = (pooled_live_forecast(spark, folder).withColumnRenamed("pm", "pooled")
-            .join(live_local, ["session_id", "rank"], "left").join(weights, "session_id", "left"))
-    pm = F.when(F.col("w1").isNotNull() & F.col("hl").isNotNull(),
-                F.col("w1") * F.col("pooled") + F.col("w2") * F.col("hl")).otherwise(F.col("pooled"))
-    return live.select("session_id", "rank", pm.alias("pm"))
+
+    def side_by_side(pooled: DataFrame, origin: int) -> DataFrame:
+        local = S.local_forecasts(spark, folder, origin).drop("route", "status")
+        return pooled.withColumnRenamed("pm", "pooled").join(local, ["session_id", "rank"], "left")
+
+    def chosen(name: str) -> Column:
+        return F.coalesce(*(F.when(F.col(name) == m, F.col(m)) for m in FORECASTERS))
+
+    hidden = cut_lineage(side_by_side(pooled_backtest_forecast(spark, folder), S.BACKTEST_ORIGIN)
+                         .join(S.backtest_truth(spark, folder), ["session_id", "rank"]))
+    pairs = best_pairs(hidden)
+    cells = hidden.join(pairs, "session_id").withColumns({"a": chosen("first"), "b": chosen("second")})
+    weights = cut_lineage(S.search_blend_weights(cells, "a", "b").join(pairs, "session_id"))
+    write_keyed_json(weights, new_version(dataset_path(spark, "sensor_ensemble_weights", sig)), "session_id", ["w1", "w2", "mae"])
+    blend = F.col("w1") * chosen("first") + F.col("w2") * chosen("second")
+    M.report(spark, "sensor_ensemble_backtest_mae", hidden.join(weights, "session_id").agg(
+        *(F.avg(F.abs(F.col(m) - F.col("y"))).alias(m) for m in FORECASTERS), F.avg(F.abs(blend - F.col("y"))).alias("blend")), sig)
+    live = side_by_side(pooled_live_forecast(spark, folder), S.LIVE_ORIGIN).join(weights, "session_id", "left")
+    return live.select("session_id", "rank", F.coalesce(blend, F.col("pooled")).alias("pm"))

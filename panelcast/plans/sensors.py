@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import forecast_local as L
 from panelcast.operators import windows as W
+from panelcast.operators.models import report
 from panelcast.panel import Panel
 from panelcast.sources.store import dataset_path, input_signature, materialize
 from panelcast.sources.tables import read_table
@@ -203,14 +204,12 @@ def backtest_mae(forecast: DataFrame, truth: DataFrame) -> DataFrame:
 
 
 def sensor_backtest(spark: SparkSession, folder: str, n: int = 6) -> DataFrame:
-    """Hide ranks 13-24, forecast them with an ``n``-reading moving average, and score MAE per session."""
+    """Hide ranks 13-24, forecast them with an ``n``-reading moving average, and score MAE per session; overall MAE is reported."""
     a = session_arrays(spark, folder, BACKTEST_ORIGIN).withColumn("fc", L.moving_average_expr("vals", n, HORIZON))
-    return backtest_mae(_live_rows(a, "fc", BACKTEST_ORIGIN), backtest_truth(spark, folder))
-
-
-def overall_mae(cells: DataFrame, y: str = "y", f: str = "pm") -> float | None:
-    """Mean absolute error over all scored cells, as one number for reports."""
-    return cells.agg(F.avg(F.abs(F.col(y) - F.col(f)))).first()[0]
+    scores = backtest_mae(_live_rows(a, "fc", BACKTEST_ORIGIN), backtest_truth(spark, folder))
+    overall = F.try_divide(F.sum(F.col("n") * F.col("mae")), F.sum("n"))
+    report(spark, "sensor_backtest_mae", scores.agg(overall.alias("mae")), input_signature(spark, _path(folder, "sensor_readings")), n)
+    return scores
 
 
 def regression_metrics_of(cells: DataFrame, y: str, f: str, by: str) -> DataFrame:
@@ -316,17 +315,22 @@ def search_blend_weights(cells: DataFrame, a: str, b: str, y: str = "y", step: f
                          totals=(0.8, 0.9, 1.0, 1.1)) -> DataFrame:
     """Per session the (w1, w2) with least MAE of ``w1*a + w2*b``; ties to the lowest total, then lowest w1.
 
-    Each cell is expanded over the fixed candidate list (an ``explode``, not a join), scored by a
-    grouped mean, and the winner taken with one ``min`` over (rounded MAE, total, w1).
+    A session's few cells are gathered into one array, on which every candidate of the fixed list is scored in place.
+    The winner is the least (rounded MAE, total, w1).
     """
     per = round(1 / step)
     grid = F.array(*[F.struct(F.lit(t).alias("tt"), F.lit(i).alias("i")) for t, i in weight_grid(totals, step)])
-    ex = cells.select("session_id", y, a, b, F.explode(grid).alias("c"))
-    w1 = F.col("c.i") / F.lit(float(per))
-    w2 = (F.col("c.tt") - F.col("c.i")) / F.lit(float(per))
-    scored = (ex.groupBy("session_id", "c.tt", "c.i")
-              .agg(F.avg(F.abs(w1 * F.col(a) + w2 * F.col(b) - F.col(y))).alias("mae")))
-    best = scored.groupBy("session_id").agg(F.min(F.struct(F.round("mae", 9).alias("r"), "tt", "i", "mae")).alias("m"))
+    known = F.col(a).isNotNull() & F.col(b).isNotNull() & F.col(y).isNotNull()
+    cell = F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.col(y).alias("y"))
+    sessions = cells.groupBy("session_id").agg(F.collect_list(F.when(known, cell)).alias("cells"))
+
+    def score(c: Column) -> Column:
+        w1, w2 = c["i"] / F.lit(float(per)), (c["tt"] - c["i"]) / F.lit(float(per))
+        total = F.aggregate("cells", F.lit(0.0), lambda s, x: s + F.abs(w1 * x["a"] + w2 * x["b"] - x["y"]))
+        mae = F.try_divide(total, F.size("cells"))
+        return F.struct(F.round(mae, 9).alias("r"), c["tt"].alias("tt"), c["i"].alias("i"), mae.alias("mae"))
+
+    best = sessions.select("session_id", F.array_min(F.transform(grid, score)).alias("m"))
     return best.select("session_id", (F.col("m.i") / F.lit(float(per))).alias("w1"),
                        ((F.col("m.tt") - F.col("m.i")) / F.lit(float(per))).alias("w2"), F.col("m.mae").alias("mae"))
 

@@ -252,3 +252,12 @@ def test_trim_unicode_strips_ideographic_space(spark):
     # made-up titles for the test
     df = spark.createDataFrame([(" 保温杯  500ml　",), ("plain",)], "s string")
     assert [r[0] for r in df.select(trim_unicode("s")).collect()] == ["保温杯  500ml", "plain"]
+
+
+def test_exact_quantiles_of_a_value_that_most_rows_share(spark):
+    values = [0.0] * 900 + [float(v) for v in range(1, 101)]
+    df = spark.createDataFrame([("a", v) for v in values], "g string, v double")
+    probs = [0.5, 0.9, 0.905, 1.0]
+    for groups in (["g"], []):
+        row = exact_quantiles(df, groups, "v", probs, ["a", "b", "c", "d"]).first()
+        assert np.allclose([row[n] for n in "abcd"], np.quantile(values, probs))

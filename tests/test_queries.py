@@ -190,3 +190,42 @@ def test_single_readings_repeat(spark, tiny):
     model = sensor_models.fit_pooled(sensor_models.training_rows(obs), max_iter=2)
     out = sensor_models.recursive_forecast(spark, obs, {None: model}, None, 13, steps=3).where("session_id = 2").collect()
     assert [r["pm"] for r in out] == [16.4] * 3
+
+
+def test_item_pivot_holds_every_cell_in_blocks(spark):
+    import datetime
+
+    rows = [(f"i{k:02d}", datetime.date(2021, 8, 1 + d), None if k == d else float(k * d)) for k in range(11) for d in range(4) if (k + d) % 3]
+    found = items.pivot_blocks(spark.createDataFrame(rows, "item_id string, day date, sales double"), block_size=4).collect()
+    assert max(len(r["items"]) for r in found) == 4 and all(len(r["items"]) == len(r["sales"]) for r in found)
+    cells = {(i, r["day"]): s for r in found for i, s in zip(r["items"], r["sales"]) if s is not None}
+    assert cells == {(i, d): s for i, d, s in rows if s is not None}
+
+
+def test_direct_features_do_not_see_months_after_the_cut(spark):
+    schema = "product_id long, month_no int, type string, demand double, start_stock double, end_stock double"
+    rows = [(p, m, f"t{p % 2}", float((p + 1) * (m % 5)), 1.0, 2.0) for p in range(4) for m in range(20, 36)]
+    later = [(p, m, t, d if m <= 33 else 1000.0 * p, a, b) for p, m, t, d, a, b in rows]
+    seen = [{(r["product_id"], r["month_no"]): r for r in demand_models.direct_features(spark.createDataFrame(x, schema), 1, 33)
+             .filter("month_no <= 34").drop("demand", "scaled").collect()} for x in (rows, later)]
+    assert seen[0] == seen[1]
+
+
+def test_weekly_model_does_not_see_its_own_week(spark):
+    import datetime
+
+    monday = datetime.date(2021, 12, 27)
+    def weeks(last):
+        return spark.createDataFrame([
+            (f"i{k}", monday - datetime.timedelta(weeks=w), float(k + 2 + w % 3) if w else last, *[1.0] * len(items.COVARIATES))
+            for k in range(5) for w in range(26)], "item_id string, week_start date, sales double, " + ", ".join(f"{c} double" for c in items.COVARIATES))
+    found = [{r["item_id"]: r["mean_daily_sales"] for r in item_models.weekly_model_forecast(weeks(x), "2021-12-27", max_iter=2).collect()} for x in (0.0, 900.0)]
+    assert found[0] == found[1] and len(found[0]) == 5 and min(found[0].values()) > 0
+
+
+def test_each_session_blends_its_two_best_forecasters(spark):
+    cells = spark.createDataFrame([(1, r, 1.0 * r, r + 3.0, r + 9.0, r + 0.5, r - 0.5, r + 5.0) for r in range(12)],
+                                  "session_id long, rank int, y double, ma double, momentum double, holt double, ar double, pooled double")
+    assert tuple(sensor_models.best_pairs(cells).first()) == (1, "ar", "holt")
+    best = sensors.search_blend_weights(cells, "ar", "holt").first()
+    assert (best["w1"], best["w2"]) == (0.5, 0.5) and best["mae"] < 1e-9
