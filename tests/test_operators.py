@@ -261,3 +261,11 @@ def test_exact_quantiles_of_a_value_that_most_rows_share(spark):
     for groups in (["g"], []):
         row = exact_quantiles(df, groups, "v", probs, ["a", "b", "c", "d"]).first()
         assert np.allclose([row[n] for n in "abcd"], np.quantile(values, probs))
+
+
+def test_distribution_shift_of_known_shares(spark):
+    from panelcast.operators.aggregates import distribution_shift
+
+    rows = [(1, v, None) for v in (1.0, 2.0, 2.0, 5.0)] + [(None, v, 1.0) for v in (2.0, 5.0, 5.0, 9.0, None)]
+    found = {r["feature"]: tuple(r)[1:] for r in distribution_shift(spark.createDataFrame(rows, "label int, a double, b double"), "label", ["a", "b"]).collect()}
+    assert found == {"a": (0.0, 0.2, 0.5), "b": (1.0, 0.0, None)}

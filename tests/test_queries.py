@@ -229,3 +229,12 @@ def test_each_session_blends_its_two_best_forecasters(spark):
     assert tuple(sensor_models.best_pairs(cells).first()) == (1, "ar", "holt")
     best = sensors.search_blend_weights(cells, "ar", "holt").first()
     assert (best["w1"], best["w2"]) == (0.5, 0.5) and best["mae"] < 1e-9
+
+
+def test_direct_steps_continue_an_even_rise(spark):
+    from panelcast.plans import sensor_direct
+
+    obs = spark.createDataFrame([(s, t, 10.0 * s + 0.5 * t) for s in range(3) for t in range(1, 30)] + [(9, 1, 7.0)], "session_id long, t int, pm double")
+    found = {(r["session_id"], r["rank"]): r["pm"] for r in sensor_direct.direct_forecast(obs, 13, max_iter=2).collect()}
+    assert len(found) == 48
+    assert all(math.isclose(pm, 7.0 if s == 9 else 10.0 * s + 0.5 * (29 + 13 - rank)) for (s, rank), pm in found.items())
