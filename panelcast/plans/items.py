@@ -18,8 +18,9 @@ from panelcast.operators import windows as W
 from panelcast.operators.aggregates import exact_quantiles
 from panelcast.operators.indexing import row_index
 from panelcast.panel import Panel
+from panelcast.sources.files import read_csv_dir
 from panelcast.sources.store import dataset_path, input_signature, materialize
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import SCHEMAS, read_table
 
 DAILY = Panel.of("item_id", "day")
 WEEKLY = Panel.of("item_id", "week_start")
@@ -44,18 +45,19 @@ def _d(text: str) -> Column:
 
 # ---------------------------------------------------------------- ingest
 
-def clean_item_days(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_item_days(raw: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
     """(one row per item and day, rows whose timestamp text does not parse).
 
     Titles are trimmed of white space of any script, NaN becomes NULL, and rows equal after
     trimming collapse; should two different rows share an item and day, the larger measures win.
+    Of the columns ``also``, the least value per item and day is kept.
     """
     t = raw.select(trim_unicode("item_id").alias("item_id"), "ts", parse_day_of_timestamp("ts").alias("day"),
-                   *[nan_to_null(F.col(m)).alias(m) for m in MEASURES])
+                   *[nan_to_null(F.col(m)).alias(m) for m in MEASURES], *also)
     quarantine = t.filter(F.col("day").isNull() | F.col("item_id").isNull())
     good = t.filter(F.col("day").isNotNull() & F.col("item_id").isNotNull())
-    one = good.groupBy("item_id", "day").agg(F.max(F.struct(*MEASURES)).alias("w"))
-    return one.select("item_id", "day", *[F.col(f"w.{m}").alias(m) for m in MEASURES]), quarantine
+    one = good.groupBy("item_id", "day").agg(F.max(F.struct(*MEASURES)).alias("w"), *[F.min(c).alias(c) for c in also])
+    return one.select("item_id", "day", *[F.col(f"w.{m}").alias(m) for m in MEASURES], *also), quarantine
 
 
 def item_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +68,17 @@ def item_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(spark, dataset_path(spark, "item_clean", sig), lambda: clean)
 
 
+def ingest_series_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean item-day table from a folder with one CSV file of daily sales per item; ``source`` names the file.
+
+    Cleaned as in ``item_sales_ingest``. Both the clean table and the rows without a usable day are stored.
+    """
+    clean, quarantine = clean_item_days(read_csv_dir(spark, folder, SCHEMAS["item_sales"]), "source")
+    sig = input_signature(spark, folder)
+    materialize(spark, dataset_path(spark, "series_files_quarantine", sig), lambda: quarantine)
+    return materialize(spark, dataset_path(spark, "series_files_clean", sig), lambda: clean)
+
+
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
     """Year, quarter, month, ISO week, day, Monday-zero weekday, day of year and day index of each item day."""
     c = item_sales_ingest(spark, folder)

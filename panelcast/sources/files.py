@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,11 +32,28 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return df.toDF(*[c.lstrip(BOM) for c in df.columns])
 
 
-def read_csv_dir(spark: SparkSession, pattern: str, schema: T.StructType | str, header: bool = True,
-                 encoding: str = "UTF-8", source: str = "source_file") -> DataFrame:
-    """One glob scan over many same-shaped files (such as one file per series), with each row's file name."""
-    df = read_csv(spark, pattern, schema, header=header, encoding=encoding)
-    return df.withColumn(source, F.col("_metadata.file_name"))
+def read_csv_dir(spark: SparkSession, folder: str, schema: T.StructType, source: str = "source") -> DataFrame:
+    """All CSV files below ``folder``, such as one per series, as one table.
+
+    Columns are matched by their names in each file's header, so files may order them differently; one that a
+    file lacks is NULL there. ``source`` is the file's path below ``folder``. Files are UTF-8 with or without a
+    byte-order mark. One task parses a file whole, so each must fit in a task's memory.
+    """
+    names = schema.fieldNames()
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(1 << 30)
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                rows = list(csv.DictReader(io.StringIO(content.as_py().decode("utf-8-sig"), newline="")))
+                columns = [[r.get(n) or None for r in rows] for n in names]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (*columns, [path.as_py()] * len(rows))], names=[*names, source])
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(folder)
+    text = T.StructType([T.StructField(n, T.StringType()) for n in (*names, source)])
+    below = F.substring_index(source, f"/{folder.rstrip('/').rsplit('/', 1)[-1]}/", -1)
+    return files.select("path", "content").mapInArrow(parse, text).select(
+        *(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields), below.alias(source))
 
 
 def write_csv(df: DataFrame, path: str, bom: bool = False, encoding: str = "UTF-8", mode: str = "errorifexists") -> str:
@@ -62,14 +84,6 @@ def read_keyed_json(spark: SparkSession, path: str, key: str, values: list[str],
     return raw.select(F.col("key").alias(key), *[F.col("values")[i].alias(v) for i, v in enumerate(values)])
 
 
-def read_json_object(spark: SparkSession, path: str, key: str, values: list[str], key_type: str = "bigint") -> DataFrame:
-    """Read a single JSON object of key -> list (the single-file form) into rows."""
-    text = spark.read.option("wholetext", True).text(path)
-    m = F.from_json("value", "map<string, array<double>>")
-    ex = text.select(F.explode(m).alias("k", "v"))
-    return ex.select(F.col("k").cast(key_type).alias(key), *[F.col("v")[i].alias(c) for i, c in enumerate(values)])
-
-
 def read_encoded_files(spark: SparkSession, files: list[tuple[str, str]], schema: T.StructType,
                        header_names: dict[str, str]) -> DataFrame:
     """Read CSV files written in different encodings (such as GB2312, or UTF-8 with a byte-order mark)

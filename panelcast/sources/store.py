@@ -38,7 +38,7 @@ def work_dir(spark: SparkSession) -> str:
 
 
 #: Part of every stage's path. Raise it when a stage's result changes, so that stored results of older code are not reused.
-STAGE_VERSION = 3
+STAGE_VERSION = 4
 
 
 def dataset_path(spark: SparkSession, name: str, *inputs: object) -> str:

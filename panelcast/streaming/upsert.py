@@ -1,11 +1,10 @@
 """Latest-delivery-wins merge of daily demand deliveries as they arrive.
 
-Deliveries are read as a file stream. A streaming aggregation keeps, per (product, store, day)
-cell, the greatest ``(loaded_at, label, is_sale_day)`` in the checkpointed state store, so an
-older delivery never replaces a newer one and exact repeats collapse whatever the arrival order or
-batch split. In update mode each micro-batch emits only the cells it changed; ``foreachBatch``
-appends them as one committed folder per batch. Reading the kept table takes the greatest state
-per cell over all batches. A restart resumes from the checkpoint: a replayed batch writes the same
+Deliveries are read as a file stream. Each micro-batch is reduced to the greatest ``(loaded_at, label,
+is_sale_day)`` per (product, store, day) cell and appended as one committed folder. Reading the kept
+table takes the greatest of a cell over all batches, so an older delivery never replaces a newer one and
+exact repeats collapse whatever the arrival order or batch split. The stream itself keeps no state that
+grows with the number of cells. A restart resumes from the checkpoint: a replayed batch writes the same
 rows again into a fresh attempt folder, and only one complete attempt per batch is read.
 """
 
@@ -21,14 +20,16 @@ from panelcast.sources.store import _fs, complete_version
 from panelcast.sources.tables import SCHEMAS
 
 CELL = ["product_id", "store_id", "day"]
-KEPT_COLUMNS = ["product_id", "store_id", "day", "is_sale_day", "label", "loaded_at"]
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    best = rows.groupBy(*CELL).agg(F.max(F.struct("loaded_at", "label", "is_sale_day")).alias("w"))
+    return best.select(*CELL, "w.is_sale_day", "w.label", "w.loaded_at")
 
 
 def _write_batch(kept: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(*CELL, F.col("w.is_sale_day").alias("is_sale_day"), F.col("w.label").alias("label"),
-                           F.col("w.loaded_at").alias("loaded_at"))
-        out.write.mode("errorifexists").parquet(f"{kept}/batch={batch_id:010d}/{uuid.uuid4().hex}")
+        _latest(batch).write.mode("errorifexists").parquet(f"{kept}/batch={batch_id:010d}/{uuid.uuid4().hex}")
     return write
 
 
@@ -38,8 +39,7 @@ def run_upsert(spark: SparkSession, source_dir: str, pattern: str, kept: str, ch
     stream = (spark.readStream.schema(SCHEMAS["demand_daily"]).option("pathGlobFilter", pattern)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
     valid = parse_deliveries(stream).filter(F.col("_valid"))
-    latest = valid.groupBy(*CELL).agg(F.max(F.struct("loaded_at", "label", "is_sale_day")).alias("w"))
-    query = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    query = (valid.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
              .foreachBatch(_write_batch(kept)).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -57,6 +57,4 @@ def read_kept(spark: SparkSession, kept: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], "product_id bigint, store_id bigint, day date, is_sale_day int, "
                                          "label double, loaded_at timestamp")
-    parts = spark.read.parquet(*paths)
-    best = parts.groupBy(*CELL).agg(F.max(F.struct("loaded_at", "label", "is_sale_day")).alias("w"))
-    return best.select(*CELL, "w.is_sale_day", "w.label", "w.loaded_at").select(*KEPT_COLUMNS)
+    return _latest(spark.read.parquet(*paths))

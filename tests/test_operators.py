@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.operators import forecast_local as L
 from panelcast.operators import metrics as K
@@ -269,3 +270,21 @@ def test_distribution_shift_of_known_shares(spark):
     rows = [(1, v, None) for v in (1.0, 2.0, 2.0, 5.0)] + [(None, v, 1.0) for v in (2.0, 5.0, 5.0, 9.0, None)]
     found = {r["feature"]: tuple(r)[1:] for r in distribution_shift(spark.createDataFrame(rows, "label int, a double, b double"), "label", ["a", "b"]).collect()}
     assert found == {"a": (0.0, 0.2, 0.5), "b": (1.0, 0.0, None)}
+
+
+def test_csv_files_match_columns_by_name(spark, tmp_path):
+    from panelcast.sources.files import read_csv_dir
+
+    # Made-up files: another column order, a missing column, a header alone, and a title with quotes and a line break.
+    for name, text in {"a.csv": '\ufeffitem,n\r\n"x, ""y""\n z ",1.5\r\n', "b/c.csv": "n,item\n2,w\n,v\n", "d.csv": "item\nu\n", "e.csv": "item,n\n"}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    found = read_csv_dir(spark, str(tmp_path), T.StructType().add("item", "string").add("n", "double")).collect()
+    assert {tuple(r) for r in found} == {('x, "y"\n z ', 1.5, "a.csv"), ("w", 2.0, "b/c.csv"), ("v", None, "b/c.csv"), ("u", None, "d.csv")}
+
+
+def test_patience_ends_a_fit():
+    from panelcast.plans.demand_models import rounds_until
+
+    assert rounds_until([5, 4, 4, 4, 3], patience=2) == (4, 2, "patience")
+    assert rounds_until([5, 4, 4, 3, 3], patience=3) == (5, 4, "limit")

@@ -183,6 +183,18 @@ def test_upsert_reads_a_folder_of_part_files(spark, tiny, tmp_path):
     assert demand.demand_cells_upsert(spark, str(tmp_path)).count() == demand.demand_ingest(spark, tiny).count()
 
 
+def test_upsert_adds_a_later_delivery(spark, tmp_path):
+    """Made-up deliveries: a correction that arrives in a second run replaces the value, an older one does not."""
+    schema = "product_id long, store_id long, date string, is_sale_day int, label double, loaded_at timestamp"
+    def deliver(*rows):
+        spark.createDataFrame([(1, s, "2019-03-07", 0, y, None) for s, y, _ in rows], schema).drop("loaded_at").join(
+            spark.createDataFrame([(s, t) for s, _, t in rows], "store_id long, at string"), "store_id").selectExpr(
+            "product_id", "store_id", "date", "is_sale_day", "label", "timestamp(at) loaded_at").write.mode("append").parquet(f"{tmp_path}/demand_daily.parquet")
+        return {r["store_id"]: r["label"] for r in demand.demand_cells_upsert(spark, str(tmp_path)).collect()}
+    assert deliver((1, 5.0, "2019-04-02"), (2, 6.0, "2019-04-02")) == {1: 5.0, 2: 6.0}
+    assert deliver((1, 7.0, "2019-04-03"), (2, 8.0, "2019-04-01"), (3, 9.0, "2019-04-03")) == {1: 7.0, 2: 6.0, 3: 9.0}
+
+
 def test_single_readings_repeat(spark, tiny):
     from panelcast.plans import sensor_models
 
