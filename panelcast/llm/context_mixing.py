@@ -1,21 +1,20 @@
-"""Probability of texts under a word model whose spelling part mixes bit predictors.
-
-Words are counted over the whole training corpus, for each language and in all. A known word has its discounted
-share of a language's tokens. What the discounts free is spread over the words of all languages, and
-theirs over all spellings, so new words have a probability too. A text's probability is the sum
-over the languages it could be in. Spellings are predicted bit by bit: several predictors look up, under a hash of the preceding letters and the bits of the
-current letter so far, how often each bit followed. Their log odds are added with weights that are chosen by how
-much evidence the longest contexts have, and learned online, one batch of bits after the other. A last
-table, learned in the same way, refines the mixed probability towards what was observed at that level.
-
-Every distinct word is spelled once, not every occurrence. Hashing bounds the predictors' tables; word
-counts are exact and grow with the corpus.
+"""Probability of texts under a mix of bit predictors that see the preceding letters and words.
+
+A text is read letter by letter, and each letter is predicted as a path of yes-or-no decisions, the bits of
+a fixed prefix code. Several predictors look up, under a hash of their context and of the path so far, how often
+each bit followed in the training texts. The contexts are the last letters, across word boundaries, and
+the start of the word, alone and with one or two words before it. The log odds are added with weights that are chosen by
+how much evidence the word contexts have, and learned online, one batch of bits after the other. A last table,
+learned in the same way, refines the mixed probability towards what was observed at that level.
+
+Every occurrence in the training texts counts. A training text is scored without its own sightings, so that it can
+be compared with others. Hashing bounds the predictors' tables, whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,34 +22,53 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.llm.texts import WORD, slices
+from panelcast.llm.texts import slices
 from panelcast.sources.store import cut_lineage
 from panelcast.sources.tables import read_table
 
 #: The token behind the last word of a text. No word holds white space, so it can't be one.
 END = b"\n"
-#: Letters before the current one that each predictor sees; the last one sees the whole start of the word.
-ORDERS = (1, 2, 3, 4, None)
-TABLE_BITS = 20
-#: Weight sets: evidence of the longest context (8 levels) by evidence of the fourth (4 levels).
+#: Letters before the current one that the first predictors see.
+ORDERS = (2, 3, 5)
+#: These and the start of the word with none, one and two words before it.
+PREDICTORS = len(ORDERS) + 3
+TABLE_BITS = 21
+#: Weight sets: evidence of the word with the one before it (8 levels) by evidence of the word alone (4 levels).
 GATES, LEVELS = 32, 33
 RATE, BATCH = 0.02, 1 << 14
-DISCOUNT = 0.75
-#: Words with at least this share of all tokens are scored from a broadcast list, all others by a join. No more
+#: Partitions of text that are counted into one set of tables, so that the tables moved stay smaller than the text.
+MERGED = 4
+#: Words with at least this share of all tokens are looked up in a broadcast list, all others by a join. No more
 #: than half a million words can have such a share.
 FREQUENT = 1 / 500_000
 WORDS_PER_TASK = 1 << 20
-#: Languages with counts of their own; all others share one more list.
-GROUPS = 8
-#: Table slots that are added up in one piece.
+#: Table entries that are added up in one piece.
 SLICE = 1 << 16
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD1342543DE82EF95
+_POWERS, _INVERSES = (np.cumprod(np.array([1] + [b] * BATCH, np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+def _prefix_code() -> tuple[np.ndarray, np.ndarray]:
+    """Code and its length for each byte. Usual letters have short codes, which only saves time."""
+    usual = b" eationsrhldcumfpgwybvkxjqz.,"
+    heap = [(1 / (usual.index(b) + 4) if b in usual else 0.001, b, [b]) for b in range(256)]
+    heapq.heapify(heap)
+    code, size = np.zeros(256, np.int64), np.zeros(256, np.int64)
+    while len(heap) > 1:
+        (n, i, few), (m, _, more) = heapq.heappop(heap), heapq.heappop(heap)
+        code[more] += 1 << size[more]
+        size[few + more] += 1
+        heapq.heappush(heap, (n + m, i, few + more))
+    return code, size
+
+
+_CODE, _SIZE = _prefix_code()
 
 
 @dataclass
@@ -66,277 +84,269 @@ class Mixer:
 
     @staticmethod
     def of(values: np.ndarray) -> Mixer:
-        weights, ones, seen = np.split(values, [GATES * (len(ORDERS) + 1), GATES * (len(ORDERS) + 1 + LEVELS)])
+        weights, ones, seen = np.split(values, [GATES * (PREDICTORS + 1), GATES * (PREDICTORS + 1 + LEVELS)])
         return Mixer(weights.reshape(GATES, -1), ones.reshape(GATES, -1), seen.reshape(GATES, -1))
 
     @staticmethod
     def fresh() -> Mixer:
-        return Mixer(np.full((GATES, len(ORDERS) + 1), 0.3), np.tile(1 / (1 + np.exp(-_level_odds())), (GATES, 1)) * 20, np.full((GATES, LEVELS), 20.0))
+        weights = np.full((GATES, PREDICTORS + 1), 0.3)
+        weights[:, -1] = 0
+        return Mixer(weights, np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, LEVELS))), (GATES, 1)) * 20, np.full((GATES, LEVELS), 20.0))
 
 
-def _level_odds() -> np.ndarray:
-    return np.linspace(-8, 8, LEVELS)
+def plain(text: str) -> bytes:
+    """The words with A to Z in lower case, one space between them, and the end token."""
+    return b" ".join(text.encode().lower().split()) + END
 
 
-def spellings(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The letters to predict for ``words``, each word closed by a space and the end token by nothing.
+def contexts(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(start, context hashes with one row per predictor) for each batch of letters of plain texts in a row.
 
-    Words that start alike share their first letters. Returns the context hashes of each different letter
-    (one row per predictor), the letters, and for every letter of every word which of these it is.
+    No context reaches into the text before. What a word or text that goes on needs is carried from batch to batch.
     """
-    data = np.frombuffer(b"".join(w if w == END else w + b" " for w in words), np.uint8)
-    sizes = np.array([len(w) + (w != END) for w in words])
-    starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at = np.arange(len(data))
-    letters = data.astype(np.uint64) + np.uint64(1)
-    with np.errstate(over="ignore"):
-        recent = []
-        for order in ORDERS[:-1]:
-            known = letters[np.maximum(at - order, 0)] * (at - order >= starts)
-            recent.append(((recent[-1] if recent else np.uint64(order)) + known) * _PRIME ^ np.uint64(order))
-        powers = np.cumprod(np.full(len(data), _BASE, np.uint64))
-        run = np.concatenate([[np.uint64(0)], np.cumsum(letters * powers)])
-        # The sum from a word's start, divided by the power at that start: equal for equal beginnings.
-        back = np.cumprod(np.full(len(data), pow(_BASE, -1, 1 << 64), np.uint64))
-        begun = (run[:-1] - run[starts]) * back[starts]
-        ended = (run[1:] - run[starts]) * back[starts]
-    _, first, which = np.unique(ended, return_index=True, return_inverse=True)
-    return np.stack([*(r[first] for r in recent), (begun * _PRIME)[first]]), data[first].astype(np.int64), which
-
-
-def _bits(contexts: np.ndarray, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the eight bits: the predictors' table slots and the bit."""
-    node = np.ones(len(letters), np.int64)
-    for k in range(7, -1, -1):
-        bit = letters >> k & 1
-        with np.errstate(over="ignore"):
-            slots = (contexts ^ node.astype(np.uint64) * np.uint64(0xA24BAED4963EE407)) * _PRIME >> np.uint64(64 - TABLE_BITS)
-        yield slots.astype(np.int64), bit
-        node = 2 * node + bit
-
-
-def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.log((ones + np.float32(0.1)) / (zeros + np.float32(0.1)))
-
-
-def _gate(longest: np.ndarray, fourth: np.ndarray) -> np.ndarray:
-    """The weight set for so many sightings of the two longest contexts."""
-    level = lambda n, most: np.minimum(np.log2(1 + n), most).astype(np.int64)
-    return level(longest, 7) * 4 + level(fourth, 7) // 2
-
-
-def _mix(mixer: Mixer, odds: list[np.ndarray], gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The mixed probability of a one, its level, and the refined probability."""
-    mixed = mixer.weights[gate, -1]
-    for i, o in enumerate(odds):
-        mixed = mixed + mixer.weights[gate, i] * o
+    padded = np.concatenate([np.full(max(ORDERS), END[0], np.uint8), data])
+    begun, power, before = np.uint64(0), np.ones(1, np.uint64), np.zeros(2, np.uint64)
+    for at in range(0, len(data), BATCH):
+        some = data[at:at + BATCH]
+        n, rows = len(some), []
+        recent, inside = np.zeros(n, np.uint64), np.ones(n, bool)
+        for order in range(1, max(ORDERS) + 1):
+            letter = padded[at + max(ORDERS) - order:][:n]
+            inside = inside & (letter != END[0])
+            recent = recent << np.uint64(8) | letter * inside
+            if order in ORDERS:
+                rows.append((recent + np.uint64(order << 56)) * _PRIME)
+        run = np.concatenate([[np.uint64(0)], np.cumsum((some + np.uint64(1)) * _POWERS[:n])])
+        # Word by word; the first one may have begun in the batch before, and the last one may be empty.
+        starts = np.concatenate([[0], np.flatnonzero((some == 32) | (some == END[0])) + 1])
+        sizes = np.diff(starts, append=n)
+        head, scale = np.zeros(len(starts), np.uint64), _INVERSES[starts]
+        head[0], scale[0] = begun, power[0]
+        whole = head + (run[starts + sizes] - run[starts]) * scale
+        goes_on = np.concatenate([[True], some[starts[1:] - 1] != END[0]])
+        last = np.concatenate([before[:1], whole[:-1]]) * goes_on
+        second = np.concatenate([before[1:], last[:-1]]) * goes_on
+        word = np.repeat(np.arange(len(starts)), sizes)
+        start = head[word] + (run[:-1] - run[starts][word]) * scale[word]
+        one = last * _PRIME ^ np.uint64(1)
+        two = (one + second) * _PRIME ^ np.uint64(2)
+        rows += [start * _PRIME, (start + one[word]) * _PRIME, (start + two[word]) * _PRIME]
+        begun, before = whole[-1], np.array([last[-1], second[-1]])
+        power = _POWERS[sizes[-1:]] * (power if len(starts) == 1 else np.uint64(1))
+        yield at, np.stack(rows)
+
+
+def _bits(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each bit of the letters' codes, batch by batch: the letters' places, the predictors' table slots and the bits."""
+    for at, hashes in contexts(data):
+        letters = data[at:at + BATCH]
+        order = np.argsort(-_SIZE[letters], kind="stable")  # letters that still have bits stay in front
+        hashes, size, code = hashes[:, order], _SIZE[letters[order]], _CODE[letters[order]]
+        node = np.ones(len(order), np.uint64)
+        for k in range(size[0]):
+            n = np.searchsorted(-size, -k, "left")
+            bit = code[:n] >> (size[:n] - 1 - k) & 1
+            slots = (hashes[:, :n] ^ node[:n] * np.uint64(0xA24BAED4963EE407)) * _PRIME >> np.uint64(64 - TABLE_BITS)
+            yield order[:n] + at, slots.astype(np.int64), bit
+            node = 2 * node[:n] + bit.astype(np.uint64)
+
+
+def _gate(longer: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The weight set for so many sightings of the word so far, with and without the word before it."""
+    level = lambda n: np.minimum(np.log2(1 + n), 7).astype(np.int64)
+    return level(longer) * 4 + level(word) // 2
+
+
+def _predict(tables: np.ndarray, mixer: Mixer, slots: np.ndarray, bit: np.ndarray, own: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Log odds of each predictor, gate, level, and mixed log odds. ``own`` sightings of the bit are taken back first."""
+    own_one = (own * bit).astype(np.float32)
+    own_zero = own.astype(np.float32) - own_one
+    odds, seen = [], []
+    for table, slot in zip(tables, slots):
+        pair = table.view(np.uint64).take(slot).view(np.float32)
+        zeros, ones = np.maximum(pair[::2] - own_zero, 0), np.maximum(pair[1::2] - own_one, 0)
+        odds.append(np.log((ones + np.float32(0.1)) / (zeros + np.float32(0.1))))
+        seen.append(zeros + ones)
+    gate = _gate(seen[-2], seen[-3])
+    weights = mixer.weights.astype(np.float32).T
+    mixed = weights[-1].take(gate)
+    for w, o in zip(weights, odds):
+        mixed += w.take(gate) * o
     mixed = np.clip(mixed, -8, 8)
-    level = np.rint((mixed + 8) * (LEVELS - 1) / 16).astype(np.int64)
-    p = 1 / (1 + np.exp(-mixed))
-    return p, level, (p + mixer.ones[gate, level] / mixer.seen[gate, level]) / 2
-
-
-def count_bits(words: list[bytes]) -> np.ndarray:
-    """Tables (bit, predictor, slot) of how often each bit followed, with every distinct word counted once."""
-    tables = np.zeros((2, len(ORDERS), 1 << TABLE_BITS), np.float32)
-    for at in range(0, len(words), 2 * BATCH):
-        contexts, letters, which = spellings(words[at:at + 2 * BATCH])
-        times = np.bincount(which, minlength=len(letters)).astype(np.float32)
-        for slots, bit in _bits(contexts, letters):
-            for order in range(len(ORDERS)):
-                for value in (0, 1):
-                    chosen = bit == value
-                    np.add.at(tables[value, order], slots[order][chosen], times[chosen])
+    return odds, gate, np.rint((mixed + 8) * ((LEVELS - 1) / 16)).astype(np.int64), mixed
+
+
+def count_bits(texts: list[bytes], tables: np.ndarray | None = None) -> np.ndarray:
+    """Tables (predictor, slot, bit) of how often each bit followed, with every occurrence counted."""
+    if tables is None:
+        tables = np.zeros((PREDICTORS, 1 << TABLE_BITS, 2), np.float32)
+    for _, slots, bit in _bits(np.frombuffer(b"".join(texts), np.uint8)):
+        for table, slot in zip(tables, slots):
+            np.add.at(table.reshape(-1), 2 * slot + bit, np.float32(1))
     return tables
 
 
-def learn_mixer(words: list[bytes], tables: np.ndarray) -> Mixer:
+def learn_mixer(texts: list[bytes], tables: np.ndarray, mixer: Mixer) -> None:
     """One online pass: after each batch of bits, weights step against the error and the refinement counts grow.
 
-    One sighting is taken back before each prediction: a word that is learned from must not vouch for itself.
+    The sighting that is learned from is taken back before each prediction: it must not vouch for itself.
     """
-    mixer = Mixer.fresh()
-    for at in range(0, len(words), BATCH // 2):
-        contexts, letters, which = spellings(words[at:at + BATCH // 2])
-        times = np.bincount(which, minlength=len(letters))
-        for slots, bit in _bits(contexts, letters):
-            seen = [[np.maximum(tables[value, i][slot] - (bit == value), 0) for value in (0, 1)] for i, slot in enumerate(slots)]
-            odds, gate = [_odds(*x) for x in seen], _gate(*(sum(x) for x in seen[:-3:-1]))
-            p, level, _ = _mix(mixer, odds, gate)
-            error = (bit - p) * times
-            many = np.maximum(np.bincount(gate, times, GATES), 1)
-            for i, o in enumerate([*odds, 1.0]):
-                mixer.weights[:, i] += RATE * np.bincount(gate, error * o, GATES) / many
-            cell = gate * LEVELS + level
-            mixer.ones += np.bincount(cell, bit * times, mixer.ones.size).reshape(mixer.ones.shape)
-            mixer.seen += np.bincount(cell, times, mixer.seen.size).reshape(mixer.seen.shape)
-    return mixer
-
-
-def spell(words: list[bytes], tables: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """log10 probability of each word's spelling."""
-    scores, odds, seen = [], _odds(*tables), tables[:, -2:].sum(axis=0)
-    for at in range(0, len(words), BATCH):
-        some = words[at:at + BATCH]
-        contexts, letters, which = spellings(some)
-        total = np.zeros(len(letters))
-        for slots, bit in _bits(contexts, letters):
-            gate = _gate(seen[1][slots[-1]], seen[0][slots[-2]])
-            refined = _mix(mixer, [o[slot] for o, slot in zip(odds, slots)], gate)[2]
-            total += np.log10(np.where(bit == 1, refined, 1 - refined))
-        starts = np.cumsum([0, *(len(w) + (w != END) for w in some[:-1])])
-        scores.append(np.add.reduceat(total[which], starts))
-    return np.concatenate(scores) if scores else np.zeros(0)
+    for _, slots, bit in _bits(np.frombuffer(b"".join(texts), np.uint8)):
+        odds, gate, level, mixed = _predict(tables, mixer, slots, bit, np.ones(len(bit)))
+        error = bit - 1 / (1 + np.exp(-mixed))
+        many = np.bincount(gate, minlength=GATES) + 100
+        for i, o in enumerate([*odds, 1.0]):
+            mixer.weights[:, i] += RATE * np.bincount(gate, error * o, GATES) / many
+        cell = gate * LEVELS + level
+        mixer.ones += np.bincount(cell, bit, mixer.ones.size).reshape(mixer.ones.shape)
+        mixer.seen += np.bincount(cell, minlength=mixer.seen.size).reshape(mixer.seen.shape)
+
+
+def log_probabilities(texts: list[bytes], own: list[bool], tables: np.ndarray, mixer: Mixer) -> np.ndarray:
+    """log10 probability of each plain text; those marked as ``own`` were counted and are scored without themselves."""
+    if not texts:
+        return np.zeros(0)
+    sizes = np.array([len(t) for t in texts])
+    counted, total = np.repeat(np.array(own, bool), sizes), np.zeros(sizes.sum())
+    refined = (mixer.ones / mixer.seen).astype(np.float32).ravel()
+    for place, slots, bit in _bits(np.frombuffer(b"".join(texts), np.uint8)):
+        _, gate, level, mixed = _predict(tables, mixer, slots, bit, counted[place])
+        p = (1 / (1 + np.exp(-mixed)) + refined.take(gate * LEVELS + level)) / 2
+        total[place] += np.log10(np.where(bit == 1, p, 1 - p))
+    return np.add.reduceat(total, np.cumsum(sizes) - sizes)
 
 
 def _tokens(text: str) -> list[bytes]:
     """The words with A to Z in lower case, then the end token."""
-    return [*re.findall(WORD.encode(), text.encode().lower()), END]
+    return [*text.encode().lower().split(), END]
 
 
-def count_words(docs: DataFrame, groups: int) -> DataFrame:
-    """(word, n0, n1, ...): training tokens of each group for every word of (text, train, group).
+def count_words(docs: DataFrame) -> DataFrame:
+    """(word, count): training tokens for every word of (text, train).
 
     Words that only other documents have are listed with zeros. Tasks add up their own words first.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, Counter] = {g: Counter() for g in range(-1, groups)}
+        counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
 
         def rows() -> pa.RecordBatch:
             words = [w for c in counts.values() for w in c]
-            group = np.repeat(list(counts), [len(c) for c in counts.values()])
-            n = np.fromiter((x for c in counts.values() for x in c.values()), np.int64, len(words)) * (group >= 0)
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(group, pa.int32()), pa.array(n, pa.int64())], names=["word", "group", "n"])
+            n = [*counts[True].values(), *[0] * len(counts[False])]
+            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n, pa.int64())], names=["word", "n"])
 
         for batch in slices(batches, "text"):
-            for text, train, group in zip(*(batch.column(c).to_pylist() for c in ("text", "train", "group"))):
-                counts[group if train else -1].update(_tokens(text))
+            for text, train in zip(batch.column("text").to_pylist(), batch.column("train").to_pylist()):
+                counts[train].update(_tokens(text))
             if sum(map(len, counts.values())) > WORDS_PER_TASK // 2:
                 yield rows()
                 for c in counts.values():
                     c.clear()
         yield rows()
 
-    return docs.mapInArrow(run, "word binary, group int, n long").groupBy("word").agg(
-        *(F.sum(F.when(F.col("group") == g, F.col("n")).otherwise(0)).alias(f"n{g}") for g in range(groups)))
+    return docs.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count"))
+
 
+def _plain_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    for batch in slices(batches, "text"):
+        yield [plain(t) for t in batch.column("text").to_pylist()]
 
-def _all_words(batches: Iterator[pa.RecordBatch]) -> list[bytes]:
-    return sorted(w for b in batches for w in b.column("word").to_pylist())
 
+def _unpack(packed: dict[int, bytes]) -> np.ndarray:
+    """The whole tables from their compressed slices."""
+    tables = np.zeros((PREDICTORS * 2 * (1 << TABLE_BITS) // SLICE, SLICE), np.float32)
+    for part, counts in packed.items():
+        tables[part] = np.frombuffer(pa.decompress(counts, 4 * SLICE, "zstd"), np.float32)
+    return tables.reshape(PREDICTORS, -1, 2)
 
-def learn_spelling(known: DataFrame) -> tuple[Broadcast, Broadcast]:
-    """Tables and mixer from all known words. Both have a fixed size, so they may be collected and broadcast.
 
-    Every task counts its words' bits, and the tables are added up slice by slice. Then every task learns
-    weights on its own words, and these are averaged.
+def learn_bits(texts: DataFrame) -> tuple[Broadcast, Broadcast]:
+    """Compressed tables and mixer from the whole of ``text``. Both have a fixed size, so they may be collected and broadcast.
+
+    Every task counts the bits of its texts, and the tables are added up slice by slice. Then every task learns
+    weights on its own texts, and these are averaged.
     """
     def count(batches):
-        tables = count_bits(_all_words(batches)).reshape(-1, SLICE)
-        used = np.flatnonzero(tables.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([tables[i].tobytes() for i in used], pa.binary())], names=["part", "counts"])
+        tables = None
+        for some in _plain_texts(batches):
+            tables = count_bits(some, tables)
+        pieces = [] if tables is None else tables.reshape(-1, SLICE)
+        for i, piece in enumerate(pieces):
+            if piece.any():
+                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([piece.tobytes()], pa.binary())], names=["part", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.float32) for x in table.column("counts").to_pylist())
-        return pa.table({"part": table.column("part")[:1].cast(pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
+        total = sum(np.frombuffer(x.as_py(), np.float32) for x in table.column("counts"))
+        return pa.table({"part": table.column("part")[:1].cast(pa.int32()), "counts": pa.array([pa.compress(total.tobytes(), "zstd", asbytes=True)], pa.binary())})
 
-    context = known.sparkSession.sparkContext
-    tables = np.zeros((2 * len(ORDERS) * (1 << TABLE_BITS) // SLICE, SLICE), np.float32)
-    for row in known.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary").toLocalIterator():
-        tables[row["part"]] = np.frombuffer(row["counts"], np.float32)
-    shared = context.broadcast(tables.reshape(2, len(ORDERS), -1))
+    context = texts.sparkSession.sparkContext
+    texts = texts.coalesce(max(context.defaultParallelism, texts.rdd.getNumPartitions() // MERGED))
+    sums = texts.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary")
+    shared = context.broadcast({r["part"]: bytes(r["counts"]) for r in sums.toLocalIterator()})
 
     def learn(batches):
-        words = _all_words(batches)
-        if words:
-            yield pa.RecordBatch.from_pydict({"words": [float(len(words))], "values": [learn_mixer(words, shared.value).values().tolist()]})
-
-    learned = known.mapInArrow(learn, "words double, values array<double>").select("words", F.posexplode("values").alias("at", "value"))
-    means = learned.groupBy("at").agg((F.sum(F.col("words") * F.col("value")) / F.sum("words")).alias("value")).orderBy("at").collect()
+        mixer, letters, tables = Mixer.fresh(), 0, _unpack(shared.value)
+        for some in _plain_texts(batches):
+            learn_mixer(some, tables, mixer)
+            letters += sum(map(len, some))
+        if letters:
+            yield pa.RecordBatch.from_pydict({"letters": [float(letters)], "values": [mixer.values().tolist()]})
+
+    learned = texts.mapInArrow(learn, "letters double, values array<double>").select("letters", F.posexplode("values").alias("at", "value"))
+    means = learned.groupBy("at").agg((F.sum(F.col("letters") * F.col("value")) / F.sum("letters")).alias("value")).orderBy("at").collect()
     return shared, context.broadcast(Mixer.of(np.array([r["value"] for r in means])) if means else Mixer.fresh())
 
 
-def score_texts(docs: DataFrame, text: str = "text", train: str = "train", group: str = "lang") -> DataFrame:
+def score_texts(docs: DataFrame, text: str = "text", train: str = "train") -> DataFrame:
     """Add n_tokens, n_known, train_tokens, base_score and score to rows; learn from those where ``train`` is true.
 
     Tokens are the words, A to Z in lower case, and one end of text. ``base_score`` adds up log10 of each token's share
-    with 0.1 added to every count. ``score`` is the model's log10 probability. ``group`` only tells apart
-    the training texts of up to eight frequent languages; the language of a scored text is never looked at.
+    with 0.1 added to every count. ``score`` is the log10 probability by the mixed bit predictors.
     NULL texts are empty. Without training rows, scores rest on an even start.
     """
     spark = docs.sparkSession
-    counted = docs.where(F.col(train)).groupBy(group).count().orderBy(F.desc("count"), group).limit(GROUPS).collect()
-    names = [r[group] for r in counted if r[group] is not None]
-    which = F.coalesce(*(F.when(F.col(group) == n, i) for i, n in enumerate(names)), F.lit(len(names)))
-    groups = [f"n{g}" for g in range(len(names) + 1)]
-    texts = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"), which.alias("group"))
-    count = sum((F.col(g) for g in groups[1:]), F.col(groups[0]))
-    words = cut_lineage(count_words(texts, len(groups)).withColumn("count", count))
-    totals = words.agg(F.count("*"), *(f(F.when(F.col(c) > 0, F.col(c))).alias(f"{k}{c}") for c in ["count", *groups] for k, f in (("s", F.sum), ("v", F.count)))).first()
-    tokens, distinct = ({c: totals[f"{k}{c}"] or 0 for c in ["count", *groups]} for k in "sv")
-    shared, mixer = learn_spelling(words.where("count > 0").coalesce(totals[0] // WORDS_PER_TASK + 1))
-
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in [*batches, None]:
-            if batch is not None:
-                held.append(batch)
-                size += batch.num_rows
-            if held and (batch is None or size > WORDS_PER_TASK // 8):
-                table = pa.Table.from_batches(held).sort_by("word").combine_chunks()
-                scores = spell(table.column("word").to_pylist(), shared.value, mixer.value)
-                yield from table.append_column("spelling", pa.array(scores, pa.float64())).to_batches()
-                held, size = [], 0
-
-    def share(c: str, rest: Column) -> Column:
-        """The discounted share of tokens, and ``rest`` of what the discounts free."""
-        n, v = float(max(tokens[c], 1)), float(distinct[c])
-        freed = DISCOUNT * v / n if tokens[c] else 1.0
-        return F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / n + freed * rest
-
-    schema = T.StructType([*words.schema.fields, T.StructField("spelling", T.DoubleType())])
-    listed = words.mapInArrow(spelled, schema).withColumn("whole", share("count", F.pow(F.lit(10.0), "spelling")))
-    base = F.log10((F.col("count") + 0.1) / (tokens["count"] + 0.1 * (distinct["count"] + 1)))
-    floor = lambda p: F.log10(F.greatest(p, F.lit(1e-300)))
-    sums = ["known", "base", *(f"p{g}" for g in range(len(groups)))]
-    scored = cut_lineage(listed.select(F.xxhash64("word").alias("key"), "word", "count", (F.col("count") > 0).cast("double").alias("known"), base.alias("base"), *(
-        floor(share(g, F.col("whole"))).alias(f"p{i}") for i, g in enumerate(groups))))
-    frequent = scored.where(F.col("count") >= max(1.0, FREQUENT * tokens["count"])).select("word", *sums).collect()
+    texts = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
+    words = cut_lineage(count_words(texts))
+    distinct, tokens = words.agg(F.count_if(F.col("count") > 0), F.coalesce(F.sum("count"), F.lit(0))).first()
+    shared, mixer = learn_bits(texts.where("train").select("text"))
+
+    base = F.log10((F.col("count") + 0.1) / (tokens + 0.1 * (distinct + 1)))
+    sums = ["known", "base"]
+    listed = words.select("word", "count", (F.col("count") > 0).cast("double").alias("known"), base.alias("base"))
+    frequent = listed.where(F.col("count") >= max(1.0, FREQUENT * tokens)).select("word", *sums).collect()
     places = spark.sparkContext.broadcast(({bytes(r["word"]): i for i, r in enumerate(frequent)}, np.array([r[1:] for r in frequent]).reshape(-1, len(sums))))
 
-    def add_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
-        place, values = places.value
+        (place, values), tables = places.value, _unpack(shared.value)
         for batch in slices(batches, "text"):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                found = _tokens(text)
+            rows, found_texts = [], batch.column("text").to_pylist()
+            for found in map(_tokens, found_texts):
                 at = np.fromiter((place.get(w, -1) for w in found), np.int64, len(found))
                 rare = np.array([xxhash.xxh64_intdigest(found[i], 42) for i in np.flatnonzero(at < 0).tolist()], np.uint64).view(np.int64)
                 rows.append((len(found), values[at[at >= 0]].sum(axis=0).tolist(), rare.tolist()))
+            scores = log_probabilities([plain(t) for t in found_texts], batch.column("train").to_pylist(), tables, mixer.value)
             columns = list(zip(*rows)) or [[]] * 3
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int64()))))],
-                                             names=["row", "n_tokens", "sums", "rare"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int64())))), pa.array(scores)],
+                                             names=["row", "n_tokens", "sums", "rare", "score"])
 
     new = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in (*new, text))).alias("row"), F.coalesce(text, F.lit("")).alias("text"))
-    schema = T.StructType([rows.schema["row"], *(T.StructField(n, t) for n, t in (("n_tokens", T.LongType()), ("sums", T.ArrayType(T.DoubleType())), ("rare", T.ArrayType(T.LongType()))))])
-    first = cut_lineage(rows.mapInArrow(add_frequent, schema).withColumn("at", F.monotonically_increasing_id()))
-    more = first.select("at", F.explode("rare").alias("key")).join(scored.select("key", *sums), "key").groupBy("at").agg(*(F.sum(c).alias(c) for c in sums))
-    joined = first.join(more, "at", "left")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in (*new, text))).alias("row"),
+                       F.coalesce(text, F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
+    schema = T.StructType([rows.schema["row"], *(T.StructField(n, t) for n, t in (
+        ("n_tokens", T.LongType()), ("sums", T.ArrayType(T.DoubleType())), ("rare", T.ArrayType(T.LongType())), ("score", T.DoubleType())))])
+    first = cut_lineage(rows.mapInArrow(add_scores, schema).withColumn("at", F.monotonically_increasing_id()))
+    keyed = listed.select(F.xxhash64("word").alias("key"), *sums)
+    more = first.select("at", F.explode("rare").alias("key")).join(keyed, "key").groupBy("at").agg(*(F.sum(c).alias(c) for c in sums))
     total = {c: F.get("sums", F.lit(i)) + F.coalesce(c, F.lit(0.0)) for i, c in enumerate(sums)}
-    logs = F.array(*(total[f"p{i}"] + math.log10((tokens[g] + 1) / (tokens["count"] + len(groups))) for i, g in enumerate(groups)))
-    best = F.array_max("logs")
-    return joined.select("row", "n_tokens", total["known"].cast("long").alias("n_known"), total["base"].alias("base_score"), logs.alias("logs")).select(
-        "row.*", "n_tokens", "n_known", F.lit(tokens["count"]).cast("long").alias("train_tokens"), "base_score",
-        (best + F.log10(F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.pow(F.lit(10.0), x - best)))).alias("score"))
+    return first.join(more, "at", "left").select("row.*", "n_tokens", total["known"].cast("long").alias("n_known"),
+                                                 F.lit(tokens).cast("long").alias("train_tokens"), total["base"].alias("base_score"), "score")
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every document; a tenth, by the hash of doc_id, is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"), (~held_out).alias("train"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("train"))
     scored = score_texts(docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0))))
     bits = -F.col("score") / math.log10(2) / F.nullif(F.col("n_bytes"), F.lit(0))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", bits.alias("bits_per_byte"))

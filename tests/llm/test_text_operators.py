@@ -165,12 +165,23 @@ def test_language_model_learns_and_sums_to_one(spark, docs):
     scored = {(r["doc_id"], r["id"]): r for r in context_mixing.score_texts(rows).collect()}
     assert len(scored) == docs.count() and all(r["score"] <= 0 for r in scored.values())
     assert scored[7, None]["n_tokens"] == 16 and scored[7, None]["n_known"] == 14
-    words = [b"aa", b"ab", b"b", context_mixing.END]
-    tables, mixer = context_mixing.count_bits(words), context_mixing.Mixer.fresh()
-    firsts = [bytes([b]) for b in range(256) if b != 10]
-    contexts, letters, which = context_mixing.spellings([b"ab", b"aa", b"b"])
-    assert len(letters) == 7 and contexts.shape == (5, 7) and len(which) == 8
-    assert 10 ** context_mixing.spell(firsts, tables, mixer).sum() < 1
+    tables, mixer = context_mixing.count_bits([b"aa ab b\n"] * 3), context_mixing.Mixer.fresh()
+    firsts = [context_mixing.log_probabilities([bytes([b])], [False], tables, mixer)[0] for b in range(256)]
+    assert sum(10 ** x for x in firsts) == pytest.approx(1, abs=1e-4)
+
+
+def test_language_model_sees_word_order_and_every_occurrence(spark):
+    rows = [(i, "red fox runs home", True) for i in range(30)] + [(50, "red fox runs home", False), (51, "home runs fox red", False)]
+    score = {r["id"]: r["score"] for r in context_mixing.score_texts(spark.createDataFrame(rows, "id long, text string, train boolean")).collect()}
+    assert score[50] > score[51] + 1
+    often, once = (context_mixing.log_probabilities([b"fox\n"], [False], context_mixing.count_bits([b"fox\n"] * n + [b"cat\n"] * 5), context_mixing.Mixer.fresh()) for n in (50, 1))
+    assert often > once
+
+
+def test_contexts_do_not_depend_on_batches_or_on_texts_before():
+    long = b" ".join(b"w%d" % (k * k % 977) for k in range(9000)) + b" " + b"x" * 40_000 + b" end of it\n"
+    rows = lambda data: np.concatenate([c for _, c in context_mixing.contexts(np.frombuffer(data, np.uint8))], axis=1)
+    assert (rows(b"some words before\n" + long)[:, 18:] == rows(long)).all()
 
 
 def test_empty_tables(spark, model):
