@@ -178,6 +178,14 @@ def test_language_model_sees_word_order_and_every_occurrence(spark):
     assert often > once
 
 
+def test_every_letter_of_a_huge_word_counts(spark):
+    # Made-up blobs: random letters, of which none can be foretold.
+    blobs = ["".join(map(chr, np.random.default_rng(n).integers(97, 123, n))) for n in (2_000, 20_000)]
+    rows = [(0, "some plain words", True)] + [(len(b), b, False) for b in blobs]
+    score = {r["id"]: r["score"] for r in context_mixing.score_texts(spark.createDataFrame(rows, "id long, text string, train boolean")).collect()}
+    assert score[2_000] < -2_000 and score[20_000] < 9 * score[2_000]
+
+
 def test_contexts_do_not_depend_on_batches_or_on_texts_before():
     long = b" ".join(b"w%d" % (k * k % 977) for k in range(9000)) + b" " + b"x" * 40_000 + b" end of it\n"
     rows = lambda data: np.concatenate([c for _, c in context_mixing.contexts(np.frombuffer(data, np.uint8))], axis=1)
