@@ -21,13 +21,14 @@ SYMBOLS, WINDOW = "[#*$%&|<>]", 8
 
 
 #: Typical spread of each transformed statistic in clean prose. It is added to every estimate, since most groups
-#: have no symbols or repeats at all and would otherwise reject the first document with one.
-SPREAD = {"length": 0.12, "symbols": 0.3, "duplicates": 0.3, "repeats": 0.3, "capitals": 0.3, "marks": 0.3}
+#: have no symbols or repeats at all and would otherwise reject the first document with one. Symbols have the
+#: least: prose has a few of them at most, table debris one for every two or three words.
+SPREAD = {"length": 0.12, "symbols": 0.1, "duplicates": 0.3, "repeats": 0.3, "capitals": 0.3, "marks": 0.3}
 CORE, STEPS = 0.75, 5
 #: Makes the covariance of the nearest three quarters of normal data in six dimensions that of all.
 CONSISTENCY = 1.36
-#: Chi-squared with six degrees of freedom exceeds this once in a million.
-BOUND = 38.3
+#: Chi-squared with six degrees of freedom exceeds this once in ten thousand.
+BOUND = 27.86
 #: Documents of the whole table that each group is mixed with, so that small groups have an estimate too.
 PRIOR = 50.0
 

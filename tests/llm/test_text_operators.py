@@ -87,6 +87,14 @@ def test_outliers_go_and_the_core_stays(spark):
     assert {r["doc_id"] for r in rows if not r["kept"]} == {i for i, *_ in odd}
 
 
+def test_table_debris_goes_and_a_few_symbols_stay(spark):
+    prose = [(i, " ".join(f"word{(i * 7 + k * k) % 97}" for k in range(60)), "en", "a") for i in range(200)]
+    debris = [(1000 + i, " | ".join(" ".join(f"word{(i + k * k) % 97}" for k in range(j, j + 2)) for j in range(20)), "en", "a") for i in range(5)]
+    priced = [(2000 + i, prose[i][1] + " for $ 5 & more", "en", "a") for i in range(5)]
+    rows = outliers.judge_documents(outliers.add_statistics(spark.createDataFrame(prose + debris + priced, "doc_id long, text string, lang string, source string"))).collect()
+    assert {r["doc_id"] for r in rows if not r["kept"]} == {i for i, *_ in debris}
+
+
 def test_near_groups_equal_brute_force(spark, docs):
     near = [(100 + i, LONG * 20 + f"tail{i}", None, None, None, None, None) for i in range(30)]
     rows = simhash.near_groups(docs.dropDuplicates(["doc_id"]).union(spark.createDataFrame(near, SCHEMA))).collect()
