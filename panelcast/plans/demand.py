@@ -604,13 +604,15 @@ WHERE a.fa IS NULL OR a.am < 6
 def demand_cells_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the daily deliveries into a kept table where the latest delivery per cell wins.
 
-    The stream's checkpoint and the kept table live in the shared folder, keyed by the input's path, so
-    a rerun reads only files that have arrived since. The table may be one file or a folder of part files.
+    The stream's checkpoint and the kept table live in the shared folder. For a folder of part files they are keyed
+    by its path, so a rerun reads only files that have arrived since. The table may also be one file; its size and
+    time are then part of the key, so a rewritten file is read again.
     """
     from panelcast.streaming.upsert import read_kept, run_upsert
     path = _path(folder, "demand_daily")
-    root = dataset_path(spark, "demand_cells", path)
-    source, pattern = (path, "*.parquet") if is_folder(spark, path) else (folder, "demand_daily.parquet")
+    parts = is_folder(spark, path)
+    root = dataset_path(spark, "demand_cells", path if parts else input_signature(spark, path))
+    source, pattern = (path, "*.parquet") if parts else (folder, "demand_daily.parquet")
     run_upsert(spark, source, pattern, f"{root}/kept", f"{root}/checkpoint", files_per_trigger=100)
     return read_kept(spark, f"{root}/kept")
 

@@ -195,6 +195,17 @@ def test_upsert_adds_a_later_delivery(spark, tmp_path):
     assert deliver((1, 7.0, "2019-04-03"), (2, 8.0, "2019-04-01"), (3, 9.0, "2019-04-03")) == {1: 7.0, 2: 6.0, 3: 9.0}
 
 
+def test_upsert_reads_a_rewritten_file_again(spark, tmp_path):
+    """Made-up deliveries: one file is written anew in place."""
+    import pyarrow.parquet as pq
+
+    for labels in ([5.0], [5.0, 7.0]):
+        rows = [(1, s, "2019-03-07", 0, y) for s, y in enumerate(labels)]
+        table = spark.createDataFrame(rows, "product_id long, store_id long, date string, is_sale_day int, label double").selectExpr("*", "timestamp('2019-04-02') loaded_at")
+        pq.write_table(table.toArrow(), f"{tmp_path}/demand_daily.parquet")
+        assert sorted(r["label"] for r in demand.demand_cells_upsert(spark, str(tmp_path)).collect()) == labels
+
+
 def test_single_readings_repeat(spark, tiny):
     from panelcast.plans import sensor_models
 
