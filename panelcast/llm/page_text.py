@@ -3,7 +3,7 @@
 Words score positive and tags negative. The scores are learned from the pages of the corpus that label
 their own main text with a single ``<article>`` or ``<main>`` element: a tag that is common outside
 of it and rare inside costs much. Menus, adverts, forms and the like are known by element name, role,
-class or id; their words do not count and are never returned. One linear scan then finds the run of
+class or id; their words and tags do not count, and their words are never returned. One linear scan then finds the run of
 blocks with the highest sum.
 """
 
@@ -121,7 +121,7 @@ def main_text(page: str, scores: dict[str, float]) -> str:
     for i, (name, text, _, hidden) in enumerate(parts):
         if total <= 0:
             total, start = 0.0, i
-        total += scores[_key(name)] if name else 0.0 if hidden else scores[WORD_KEY] * len(text.split())
+        total += 0.0 if hidden else scores[_key(name)] if name else scores[WORD_KEY] * len(text.split())
         if total > best:
             best, best_run = total, (start, i + 1)
     kept = [" " if name and name not in INLINE else text for name, text, _, hidden in parts[slice(*best_run)] if name or not hidden]

@@ -127,6 +127,12 @@ def test_page_text_without_furniture():
     assert page_text.main_text("", page_text.part_scores({})) == page_text.main_text("<<p", page_text.part_scores({})).strip("<") == ""
 
 
+def test_furniture_inside_the_main_text_does_not_cut_it():
+    links = "<nav><ul>" + "<li><a href='#x'>part</a></li>" * 12 + "</ul></nav>"
+    page = f"<article><h1>Five words form this headline</h1>{links}<p>{'body ' * 50}</p>{links}<p>The end.</p></article>"
+    assert page_text.main_text(page, page_text.part_scores({})) == "Five words form this headline " + "body " * 50 + "The end."
+
+
 def test_toxic_words_are_found_in_disguise(spark):
     texts = [(i, f"plain words number {i} " + ("you grumblefoot " if i % 4 == 0 else "and more"), int(i % 4 == 0)) for i in range(200)]
     rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
