@@ -30,6 +30,9 @@ from panelcast.sources.tables import read_table
 LOOK_ALIKES = str.maketrans(
     "авеіјкмнорѕстухԁԛԝһӏαβεικνορτυχ" + "0134578@$",
     "abeijkmhopsctyxdqwhlabeikvoptux" + "oieastbas")
+#: Signs that also mask letters inside a word; only at its edges are they punctuation.
+MASKS = "*#!"
+EDGES = re.compile(r"[*#!]+(?!\S)|(?<!\S)[*#!]+")
 INVISIBLE = re.compile("[­​-‏⁠﻿]")
 
 #: Labelled documents that the lexicon is learned from at most; those with the smallest hashes are taken.
@@ -39,6 +42,18 @@ LONGEST = 16
 CLEAN_COST = 3
 
 
+class _Plain(dict):
+    """Translation of characters: look-alikes to letters, then punctuation and symbols to spaces. Filled as characters occur."""
+
+    def __missing__(self, code: int) -> int:
+        sign = unicodedata.category(chr(code))[0] in "PS" and chr(code) not in MASKS
+        self[code] = 32 if sign else code
+        return self[code]
+
+
+_PLAIN = _Plain(LOOK_ALIKES)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Weights of word starts, phrases that cancel them, and the logistic curve from sum to probability."""
@@ -50,9 +65,12 @@ class Lexicon:
 
 
 def fold(text: str) -> str:
-    """Lower case with plain letters for look-alikes; each word has one space before it and the last one behind."""
+    """Lower case with plain letters for look-alikes and spaces for punctuation.
+
+    Each word has one space before it and the last one behind.
+    """
     text = text if text.isascii() else unicodedata.normalize("NFKC", INVISIBLE.sub("", text))
-    return f" {' '.join(text.lower().translate(LOOK_ALIKES).split())} "
+    return f" {' '.join(EDGES.sub(' ', text.lower().translate(_PLAIN)).split())} "
 
 
 def _starts(text: str) -> set[str]:

@@ -141,6 +141,13 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert [r["score"] >= 0.5 for r in scores] == [True, False, False]
 
 
+def test_toxic_words_are_found_behind_punctuation():
+    matcher = toxicity.Matcher(toxicity.Lexicon({" grumble": 5.0, " f*x": 5.0}, frozenset(), 1.0, 0.0))
+    texts = ['"grumblefoot"', "(grumblefoot)", "you-grumblefoot", "#grumblefoot", "**grumblefoot**", "l’grumblefoot", "oh,grumblefoot", "«#grumblefoot»", "“f*x”"]
+    assert [len(matcher.hits(toxicity.fold(t))) for t in texts] == [1] * len(texts)
+    assert toxicity.fold("हिन्दी, b@d!") == " हिन्दी bad "
+
+
 def test_exception_phrases_cancel_entries():
     lexicon = toxicity.Lexicon({" bad": 5.0}, frozenset([" badminton "]), 1.0, 0.0)
     matcher = toxicity.Matcher(lexicon)
