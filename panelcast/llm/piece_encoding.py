@@ -223,7 +223,7 @@ def encoded_documents(spark: SparkSession, folder: str, model_path: str | None =
     model_path = model_path or default_model()
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     encoded = encode_pieces(docs, "text", model_path).select(
-        "doc_id", "piece_ids", (F.element_at("piece_ends", -1) - F.element_at("piece_starts", 1)).cast("long").alias("span_bytes"))
+        "doc_id", "piece_ids", (F.try_element_at("piece_ends", F.lit(-1)) - F.get("piece_starts", 0)).cast("long").alias("span_bytes"))
     return decode_pieces(encoded, "piece_ids", model_path).select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
