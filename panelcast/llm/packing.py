@@ -12,11 +12,10 @@ That gives a short table of fillings, from which each document reads its place b
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,59 +30,80 @@ from panelcast.sources.store import cut_lineage
 from panelcast.sources.tables import read_table
 
 CAPACITY, END_ID = 4096, 1
-#: Distinct chunks that a Python worker remembers before it starts afresh; bounds memory, never the result.
-CACHED_CHUNKS = 1_000_000
-#: A word with ASCII punctuation behind it. Tokens end between the two, but may cross an apostrophe.
-PUNCTUATED = re.compile(r"([^\W_]+)([!-&(-/:-@\[-`{-~]+)")
+#: Distinct words and other strings that a Python worker remembers before it starts afresh; bounds memory, never the result.
+CACHED_PARTS = 600_000
+#: A Latin word whose lower case has as many letters (not so the dotted capital I), and ASCII punctuation behind it. Tokens end
+#: between the two, but may cross an apostrophe.
+WORD = r"^(?P<word>[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)(?P<tail>[!-&(-/:-@\[-`{-~]*)$"
+
+
+def _pick(ids: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``which`` of ``ids`` in a row, where run i lies between the ends i and i + 1, and the new ends."""
+    counts = ends[which + 1] - ends[which]
+    run = np.concatenate([[0], np.cumsum(counts)])
+    return ids[np.arange(run[-1]) + np.repeat(ends[which] - run[:-1], counts)], run
 
 
 class ChunkEncoder:
     """Token ids of texts for a tokenizer to which white space only separates."""
 
     def __init__(self, config: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(config)
-        if self._ids(["a b", " \na \t b\n"]) != [self._ids(["a"])[0] + self._ids(["b"])[0]] * 2:
-            raise ValueError("the tokenizer keeps white space, so texts can't be cut there")
+        self.merge = self.tokenizer.model.tokenize
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {i: spell(chr(i))[0][0] for i in range(ord("À"), ord("ɏ") + 1)}
+        if self._ids(["Straßenœuvre", "word"]) != [self._merged("straßenœuvre"), self._merged("word")]:
+            raise ValueError("the tokenizer doesn't take a word as one lower-case string of bytes")
         self._forget()
 
     def _ids(self, chunks: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
+    def _merged(self, word: str) -> list[int]:
+        """Ids of a lower-case Latin word: the model's merges alone, without the normaliser and the splitter."""
+        return [t.id for t in self.merge(word if word.isascii() else word.translate(self.spelling))]
+
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.known: dict[str, int] = {"": 0}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(2, np.int64)
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode the chunks not seen before; a word and the punctuation behind it are remembered apart, then joined."""
-        if len(self.known) > CACHED_CHUNKS:
+    def _learn(self, parts: list[str], words: int) -> None:
+        """Encode the parts not seen before; the first ``words`` of them are lower-case Latin words."""
+        if len(self.known) > CACHED_PARTS:
             self._forget()
-        new = [c for c in chunks if c not in self.known]
-        cut = {c: m.groups() for c in new if (m := PUNCTUATED.fullmatch(c))}
-        parts = dict.fromkeys(p for two in cut.values() for p in two if p not in self.known)
-        parts |= dict.fromkeys(c for c in new if c not in cut)
-        self._add(list(parts), self._ids(list(parts)))
-        ids, ends, at = self.ids, self.ends, self.known
-        self._add(list(cut), [[*ids[ends[at[a]]:ends[at[a] + 1]], *ids[ends[at[b]]:ends[at[b] + 1]]] for a, b in cut.values()])
-
-    def _add(self, chunks: list[str], found: list[list[int]]) -> None:
-        self.known.update(zip(chunks, range(len(self.known), len(self.known) + len(chunks))))
+        new = [p for p in parts[:words] if p not in self.known]
+        found = list(map(self._merged, new))
+        others = [p for p in parts[words:] if p not in self.known]
+        found += self._ids(others)
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, counts.sum())])
+        self.known.update(zip(chain(new, others), range(len(self.known), len(self.known) + len(found))))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, counts.sum())])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, and where each text's ids end; the first end is 0."""
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        chunks = coded.dictionary.to_pylist()
-        self._learn(chunks)
-        which = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))[coded.indices.to_numpy()]
-        counts = self.ends[which + 1] - self.ends[which]
-        run = np.concatenate([[0], np.cumsum(counts)])
-        picks = np.arange(run[-1]) + np.repeat(self.ends[which] - run[:-1], counts)
-        return self.ids[picks], run[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        """All ids in a row, and where each text's ids end; the first end is 0.
+
+        Words are looked up in lower case and without the punctuation behind them, which leaves fewer to encode.
+        """
+        split = pc.ascii_split_whitespace(texts)
+        chunks = split.flatten().dictionary_encode()
+        found = pc.extract_regex(chunks.dictionary, WORD)
+        words = pc.utf8_lower(found.field("word")).filter(found.is_valid()).dictionary_encode()
+        rest = pa.concat_arrays([chunks.dictionary.filter(found.is_null()), found.field("tail").filter(found.is_valid())]).dictionary_encode()
+        parts = [*words.dictionary.to_numpy(False), *rest.dictionary.to_numpy(False)]
+        self._learn(parts, len(words.dictionary))
+        at = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+        is_word = found.is_valid().to_numpy(False)
+        odd = len(is_word) - is_word.sum()
+        at_rest = at[len(words.dictionary):][rest.indices.to_numpy()]
+        pair = np.zeros((len(is_word), 2), np.int64)
+        pair[is_word] = np.stack([at[:len(words.dictionary)][words.indices.to_numpy()], at_rest[odd:]], 1)
+        pair[~is_word, 0], pair[~is_word, 1] = at_rest[:odd], self.known[""]
+        ids, ends = _pick(self.ids, self.ends, pair.ravel())
+        ids, ends = _pick(ids, ends[::2], chunks.indices.to_numpy())
+        return ids, ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
 
 _ENCODERS: dict[str, ChunkEncoder] = {}
