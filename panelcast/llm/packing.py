@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.llm.texts import slices
+from panelcast.llm.texts import pick_runs, slices
 from panelcast.operators.indexing import row_index
 from panelcast.sources.store import cut_lineage
 from panelcast.sources.tables import read_table
@@ -37,13 +37,6 @@ CACHED_PARTS = 600_000
 WORD = r"^(?P<word>[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)(?P<tail>[!-&(-/:-@\[-`{-~]*)$"
 
 
-def _pick(ids: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The runs ``which`` of ``ids`` in a row, where run i lies between the ends i and i + 1, and the new ends."""
-    counts = ends[which + 1] - ends[which]
-    run = np.concatenate([[0], np.cumsum(counts)])
-    return ids[np.arange(run[-1]) + np.repeat(ends[which] - run[:-1], counts)], run
-
-
 class ChunkEncoder:
     """Token ids of texts for a tokenizer to which white space only separates."""
 
@@ -101,8 +94,8 @@ class ChunkEncoder:
         pair = np.zeros((len(is_word), 2), np.int64)
         pair[is_word] = np.stack([at[:len(words.dictionary)][words.indices.to_numpy()], at_rest[odd:]], 1)
         pair[~is_word, 0], pair[~is_word, 1] = at_rest[:odd], self.known[""]
-        ids, ends = _pick(self.ids, self.ends, pair.ravel())
-        ids, ends = _pick(ids, ends[::2], chunks.indices.to_numpy())
+        ids, ends = pick_runs(self.ids, self.ends, pair.ravel())
+        ids, ends = pick_runs(ids, ends[::2], chunks.indices.to_numpy())
         return ids, ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
 

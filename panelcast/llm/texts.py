@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             yield batch.slice(start)
 
 
+def pick_runs(values: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``which`` of ``values`` in a row, where run i lies between the ends i and i + 1, and the new ends."""
+    counts = ends[which + 1] - ends[which]
+    run = np.concatenate([[0], np.cumsum(counts)])
+    return values[np.arange(run[-1]) + np.repeat(ends[which] - run[:-1], counts)], run
+
+
 def add_text_columns(df: DataFrame, column: str, fields: list[T.StructField],
                      task: Callable[[], Callable[[list], list[pa.Array]]]) -> DataFrame:
     """Append columns computed from the whole texts of ``column`` in Arrow batches.
