@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.llm.texts import pick_runs, slices
+from panelcast.llm.texts import pick_runs, slices, word_merges
 from panelcast.operators.indexing import row_index
 from panelcast.sources.store import cut_lineage
 from panelcast.sources.tables import read_table
@@ -41,23 +41,17 @@ class ChunkEncoder:
     """Token ids of texts for a tokenizer to which white space only separates."""
 
     def __init__(self, config: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(config)
-        self.merge = self.tokenizer.model.tokenize
-        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.spelling = {i: spell(chr(i))[0][0] for i in range(ord("À"), ord("ɏ") + 1)}
-        if self._ids(["Straßenœuvre", "word"]) != [self._merged("straßenœuvre"), self._merged("word")]:
-            raise ValueError("the tokenizer doesn't take a word as one lower-case string of bytes")
+        self.merged = word_merges(self.tokenizer)
+        if self._ids(["Straßenœuvre a", "\n a \t b"]) != [self.merged("straßenœuvre") + self.merged("a"), self.merged("a") + self.merged("b")]:
+            raise ValueError("the tokenizer doesn't drop white space and take a word as one lower-case string of bytes")
         self._forget()
 
     def _ids(self, chunks: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
-    def _merged(self, word: str) -> list[int]:
-        """Ids of a lower-case Latin word: the model's merges alone, without the normaliser and the splitter."""
-        return [t.id for t in self.merge(word if word.isascii() else word.translate(self.spelling))]
-
     def _forget(self) -> None:
         self.known: dict[str, int] = {"": 0}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(2, np.int64)
@@ -67,7 +61,7 @@ class ChunkEncoder:
         if len(self.known) > CACHED_PARTS:
             self._forget()
         new = [p for p in parts[:words] if p not in self.known]
-        found = list(map(self._merged, new))
+        found = list(map(self.merged, new))
         others = [p for p in parts[words:] if p not in self.known]
         found += self._ids(others)
         counts = np.fromiter(map(len, found), np.int64, len(found))

@@ -50,6 +50,18 @@ def pick_runs(values: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[
     return values[np.arange(run[-1]) + np.repeat(ends[which] - run[:-1], counts)], run
 
 
+def word_merges(tokenizer) -> Callable[[str], list[int]]:
+    """Ids of a Latin word, or of one behind a space, by the merges of a byte-level ``tokenizer`` alone.
+
+    That spares its normaliser and splitter, which take most of the time; they must leave such a word as it is.
+    """
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    spelling, merge = {ord(c): spell(c)[0][0] for c in [" ", *map(chr, range(ord("À"), ord("ɏ") + 1))]}, tokenizer.model.tokenize
+    return lambda word: [t.id for t in merge(word if word.isascii() and word[0] != " " else word.translate(spelling))]
+
+
 def add_text_columns(df: DataFrame, column: str, fields: list[T.StructField],
                      task: Callable[[], Callable[[list], list[pa.Array]]]) -> DataFrame:
     """Append columns computed from the whole texts of ``column`` in Arrow batches.

@@ -12,7 +12,9 @@ adds up the counts, and each block gets back those of its own pairs, never the t
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.llm.piece_encoding import PieceEncoder, default_model
-from panelcast.llm.texts import pick_runs, slices
+from panelcast.llm.texts import pick_runs, slices, word_merges
 from panelcast.sources.store import work_dir, write_table
 from panelcast.sources.tables import read_table
 
 #: Bytes of text whose pairs are numbered and counted together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: A space behind anything but white space; the byte FF stands in no text and marks the cut.
 CUT, MARKED = r"([^\x09-\x0D\x{85}\p{Z}]) ", b"\\1\xff "
+#: A space and a Latin word, and ASCII punctuation behind it. Tokens end between the two, but may cross an apostrophe.
+WORD = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
 ALIGNED = T.StructType([*(T.StructField(c, T.LongType()) for c in FIGURES), T.StructField("groups", T.StringType())])
 #: ``links`` numbers a document's distinct pairs within its block, ``times`` says how often each is linked.
@@ -84,11 +88,22 @@ class Aligner:
         self.tokenizer.encode_special_tokens = True
         size = self.tokenizer.get_vocab_size()
         self.sizes_a = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])  # one character for each byte
+        self.merged = word_merges(self.tokenizer)
+        if self._bytewise([" Straßenœuvre.)"]) != [self.tokenizer.encode(" Straßenœuvre.)").ids]:
+            raise ValueError("the tokenizer doesn't take a word as one string of bytes")
         self.pieces = PieceEncoder(model)
         if self.pieces.map.units or self.pieces.squeeze or not self.pieces.dummy:
             raise ValueError("the model must add a space before a text and leave the rest as it is")
         self.decimals = pa.array(map(str, range(max(size, len(self.pieces.lengths)))))
 
+    def _bytewise(self, chunks: list[str]) -> list[list[int]]:
+        """Ids by the byte-level tokenizer."""
+        cut = [WORD.fullmatch(c) for c in chunks]
+        others = list(dict.fromkeys(m[2] if m else c for c, m in zip(chunks, cut)))
+        found = (e.ids for few in batched(others, 10_000) for e in self.tokenizer.encode_batch_fast(few, add_special_tokens=False))
+        known = dict(zip(others, found))
+        return [self.merged(m[1]) + known[m[2]] if m else known[c] for c, m in zip(chunks, cut)]
+
     def _groups(self, a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of tokens per group, by tokenizer, and each group's chunk."""
         both = a.table("a").join(b.table("b"), ["chunk", "end"], join_type="inner", use_threads=False)
@@ -100,7 +115,7 @@ class Aligner:
         split = pc.split_pattern(pc.replace_substring_regex(pc.binary_join_element_wise("", texts, " "), CUT, MARKED), b"\xff")
         coded = pc.list_flatten(split).dictionary_encode()
         chunks = coded.dictionary.to_numpy(False).tolist()
-        a = Tokens([e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)], self.sizes_a)
+        a = Tokens(self._bytewise(chunks), self.sizes_a)
         b = Tokens(self.pieces.segmenter.encode(chunks, num_threads=1), self.pieces.lengths)
         # A literal space mark in a text is read as a space, which is shorter; nothing else gets lost.
         size = pc.binary_length(coded.dictionary).to_numpy()
