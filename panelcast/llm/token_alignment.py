@@ -30,7 +30,7 @@ from panelcast.sources.store import work_dir, write_table
 from panelcast.sources.tables import read_table
 
 #: Bytes of text whose pairs are numbered and counted together.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: A space behind anything but white space; the byte FF stands in no text and marks the cut.
 CUT, MARKED = r"([^\x09-\x0D\x{85}\p{Z}]) ", b"\\1\xff "
 #: A space and a Latin word, and ASCII punctuation behind it. Tokens end between the two, but may cross an apostrophe.
