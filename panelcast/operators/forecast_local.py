@@ -88,6 +88,29 @@ def holt_expr(vals: str, alpha: float, beta: float, horizon: int) -> Column:
     return F.expr(f"CASE WHEN {usable} THEN {fc} ELSE {last} END")
 
 
+def fitted_holt_expr(vals: str, alpha: float, beta: float, horizon: int) -> Column:
+    """Holt's linear trend from the start level and trend with the least sum of squared one-step errors.
+
+    Level, trend and errors stay linear in the unknown start, so one pass carries their weights on it next to
+    their constants and adds up the normal equations of the two unknowns. An exact line is thus continued exactly.
+    A single value is repeated.
+    """
+    al, ab = float(alpha), float(alpha) * float(beta)
+    # Constant part and weights on the start level (p) and trend (q), of the level and of the trend.
+    ahead = {"": "(acc.l + acc.b)", "p": "(acc.lp + acc.bp)", "q": "(acc.lq + acc.bq)"}
+    error = {"": "(x - acc.l - acc.b)", "p": "(-acc.lp - acc.bp)", "q": "(-acc.lq - acc.bq)"}
+    fields = {f"l{k}": f"{ahead[k]} + {al} * {error[k]}" for k in ahead} | {f"b{k}": f"acc.b{k} + {ab} * {error[k]}" for k in ahead}
+    fields |= {name: f"acc.{name} + {error[i]} * {error[j]}" for name, i, j in
+               (("pp", "p", "p"), ("pq", "p", "q"), ("qq", "q", "q"), ("p1", "p", ""), ("q1", "q", ""))}
+    start = ", ".join(f"'{f}', {1.0 if f in ('lp', 'bq') else 0.0}D" for f in fields)
+    step = ", ".join(f"'{f}', {e}" for f, e in fields.items())
+    level, trend = "(acc.pq * acc.q1 - acc.qq * acc.p1) / det", "(acc.pq * acc.p1 - acc.pp * acc.q1) / det"
+    fit = f"""aggregate({vals}, named_struct({start}), (acc, x) -> named_struct({step}), acc -> aggregate(
+                array(acc.pp * acc.qq - acc.pq * acc.pq), array(0D), (none, det) -> transform(sequence(1, {horizon}), h ->
+                  acc.l + h * acc.b + (acc.lp + h * acc.bp) * {level} + (acc.lq + h * acc.bq) * {trend})))"""
+    return F.expr(f"CASE WHEN size({vals}) > 1 THEN {fit} ELSE array_repeat(element_at({vals}, 1), {horizon}) END")
+
+
 def _ar_one(vals: np.ndarray, p: int, horizon: int) -> tuple[list[float], str]:
     n = len(vals)
     std = float(np.std(vals, ddof=1)) if n > 1 else float("nan")

@@ -11,10 +11,11 @@ import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import SparkContext
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,6 +122,16 @@ def best_round(model: Model, valid: DataFrame, loss: str) -> int:
     return losses.index(min(losses)) + 1
 
 
+def first_rounds(model: GBTRegressionModel, n: int) -> GBTRegressionModel:
+    """The model after its first ``n`` boosting rounds: the one that a fit of so many rounds with the same seed gives."""
+    gateway, old = SparkContext._gateway, model._java_obj
+    trees = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    weights = gateway.new_array(gateway.jvm.double, n)
+    for i in range(n):
+        trees[i], weights[i] = old.trees()[i], old.treeWeights()[i]
+    return model._copyValues(GBTRegressionModel(gateway.jvm.org.apache.spark.ml.regression.GBTRegressionModel(model.uid, trees, weights)))
+
+
 def run_parallel(fns: Iterable[Callable[[], object]], parallelism: int = 4) -> list:
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(lambda f: f(), fns))

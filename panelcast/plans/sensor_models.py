@@ -2,15 +2,14 @@
 
 Training rows are every history reading with its 21 difference features. Forecasting keeps only
 each session's last 14 readings (enough for lag 12 of the differences), predicts the next
-difference for all sessions at once, appends the new reading, and checkpoints the tail into the
-shared folder so the plan does not grow with the steps. Each step's output reads only the
-previous checkpointed tail, so the union of steps is checkpointed once at the end, and the
-per-session reading count rides on the same window as the features instead of a separate
-aggregate and join.
+difference for all sessions at once and appends the new reading, step by step within one row per session.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,42 +39,48 @@ def training_rows(obs: DataFrame) -> DataFrame:
     return M.assemble(S.difference_features(obs), S.DIFF_FEATURES)
 
 
+def latest_features(readings: str) -> dict[str, Column]:
+    """The difference features of a series' newest reading, but for the gaps, from the array of its last readings, oldest first."""
+    back = lambda k: F.get(readings, F.size(readings) - 1 - k)
+    diffs = [back(k) - back(k + 1) for k in S.DIFF_LAGS]
+    cols = {f"d_lag_{k}": d for k, d in zip(S.DIFF_LAGS, diffs)}
+    for a, b in S.DIFF_BANDS:
+        known = F.array_compact(F.array(*diffs[a:b + 1]))
+        total, n = F.aggregate(known, F.lit(0.0), lambda s, x: s + x), F.size(known)
+        spread = F.aggregate(known, F.lit(0.0), lambda s, x: s + (x - total / n) * (x - total / n))
+        cols |= {f"sum_{a}_{b}": total, f"mean_{a}_{b}": F.try_divide(total, n), f"std_{a}_{b}": F.when(n > 1, F.sqrt(spread / (n - 1)))}
+    return cols
+
+
 def recursive_forecast(spark: SparkSession, obs: DataFrame, models: dict, segment_of: DataFrame | None,
                        origin: int, steps: int = S.HORIZON) -> DataFrame:
     """12 recursive steps for all sessions: (session_id, rank, pm), rank = origin - step.
 
     ``models`` maps a segment value (``None`` for the default) to a fitted model; ``segment_of``
-    gives each session's segment. Sessions with a single reading repeat it.
+    gives each session's segment. Sessions with a single reading repeat it. Each session is one row whose last readings
+    are an array, so all steps after the grouping are column expressions without a shuffle.
     """
-    w = Window.partitionBy("session_id").orderBy(F.desc("t"))
-    whole = Window.partitionBy("session_id")
-    tail = obs.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= TAIL).drop("_k")
-    tail = tail.select("session_id", "t", "pm", (F.count(F.lit(1)).over(whole) == 1).alias("single"))
-    if segment_of is not None:
-        tail = tail.join(segment_of, "session_id", "left")
-    else:
-        tail = tail.withColumn("segment", F.lit(None).cast("string"))
-    tail = cut_lineage(tail)
-    out = None
-    for step in range(1, steps + 1):
-        feats = S.difference_features(tail.withColumn("rank", F.lit(0)))
-        last = feats.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") == 1).drop("_k")
-        last = M.assemble(last, S.DIFF_FEATURES)
-        preds = None
-        for seg, model in models.items():
-            if len(models) == 1:
-                part = last
-            else:
-                part = last.filter(F.col("segment").isNull() if seg is None else F.col("segment") == seg)
-            p = M.predict(model, part, "dhat").select("session_id", "segment", "t", "pm", "single", "dhat")
-            preds = p if preds is None else preds.unionByName(p)
-        nxt = preds.select("session_id", "segment", (F.col("t") + 1).alias("t"),
-                           F.when(F.col("single"), F.col("pm")).otherwise(F.col("pm") + F.col("dhat")).alias("pm"), "single")
-        rank_rows = nxt.select("session_id", F.lit(origin - step).cast("int").alias("rank"), "pm")
-        out = rank_rows if out is None else out.unionByName(rank_rows)
-        tail = tail.unionByName(nxt.select(*tail.columns))
-        tail = cut_lineage(tail.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= TAIL).drop("_k"))
-    return cut_lineage(out)
+    tail = F.transform(F.slice(F.sort_array(F.collect_list(F.struct("t", "pm")), asc=False), 1, TAIL), lambda r: r["pm"])
+    last = obs.groupBy("session_id").agg(F.reverse(tail).alias("x")).withColumns({
+        "single": F.size("x") == 1, "made": F.expr("cast(array() as array<double>)")})
+    last = cut_lineage(last if segment_of is None else last.join(segment_of, "session_id", "left"))
+    state, parts = ["session_id", "single", "made", "x"], []
+    # Column expressions are made once for all steps; building and planning them takes longer than running them.
+    latest = latest_features("x")
+    gaps = {"gap": F.col("mean_0_2") - F.col("mean_3_5")}
+    gaps["rel_gap"] = F.try_divide(gaps["gap"], F.col("mean_0_2"))
+    filled = [F.coalesce(c, F.lit(0.0)).alias(c) for c in S.DIFF_FEATURES]
+    vector = VectorAssembler(inputCols=S.DIFF_FEATURES, outputCol="features")
+    pm = F.element_at("x", -1) + F.when(F.col("single"), 0.0).otherwise(F.col("dhat"))
+    made = F.concat("made", F.array("pm")).alias("made")
+    moved = F.slice(F.concat("x", F.array("pm")), F.greatest(F.size("x") + 2 - TAIL, F.lit(1)), TAIL).alias("x")
+    for seg, model in models.items():
+        rows = last if len(models) == 1 else last.filter(F.col("segment").eqNullSafe(seg))
+        for _ in range(steps):
+            features = rows.withColumns(latest).withColumns(gaps).select(*state, *filled)
+            rows = M.predict(model, vector.transform(features), "dhat").select(*state, pm.alias("pm")).select("session_id", "single", made, moved)
+        parts.append(rows.select("session_id", F.posexplode("made").alias("step", "pm")))
+    return cut_lineage(reduce(DataFrame.unionByName, parts).select("session_id", (F.lit(origin - 1) - F.col("step")).cast("int").alias("rank"), "pm"))
 
 
 def fit_pooled(rows: DataFrame, loss: str = "absolute", seed: int = 1, max_iter: int = 10, depth: int = 4):
@@ -147,27 +152,32 @@ def forecast_by_segment(spark: SparkSession, folder: str, max_iter: int = 10) ->
 
 
 def forecast_variants(spark: SparkSession, folder: str, max_iter: int = 20, depth: int = 4) -> DataFrame:
-    """The pooled forecast for seeds 1 and 2, stopped by mean absolute error (mae) or root mean squared error (rmse).
+    """The pooled forecast for seeds 1 and 2, stopped by mean absolute error (mae) or root mean squared error (rmse); stored.
 
     All trees are grown with absolute loss. The metric only decides how many of them are kept: those up to the
     round with the least error on the newest change of each session (rank 14), which no tree learns from.
     """
+    settings = [(f"s{seed}_{metric}", seed, loss, depth) for seed in (1, 2) for metric, loss in (("mae", "absolute"), ("rmse", "squared"))]
+    return materialize(spark, dataset_path(spark, "sensor_variants", _sig(spark, folder), max_iter, depth),
+                       lambda: stopped_forecasts(spark, folder, settings, max_iter))
+
+
+def stopped_forecasts(spark: SparkSession, folder: str, settings: list[tuple[str, int, str, int]], max_iter: int) -> DataFrame:
+    """One pooled forecast per (model, seed, stopping loss, depth); settings that differ only in the loss share their longest fit."""
     obs = observed(spark, folder, S.LIVE_ORIGIN).persist()
     rows = training_rows(obs).filter(F.col("target").isNotNull())
     newest = F.col("rank") == S.LIVE_ORIGIN + 1
     train, valid = (M.compact(rows.filter(c), ["features", "target"]) for c in (~newest, newest))
-    out = None
-    for seed in (1, 2):
-        estimator = M.gbt_regressor("absolute", max_iter, depth, seed=seed, label="target")
-        longest = estimator.fit(train)
-        for metric, loss in (("mae", "absolute"), ("rmse", "squared")):
-            model = estimator.copy({estimator.maxIter: M.best_round(longest, valid, loss)}).fit(train)
-            fc = recursive_forecast(spark, obs, {None: model}, None, S.LIVE_ORIGIN)
-            part = fc.select(F.lit(f"s{seed}_{metric}").alias("model"), "session_id", "rank", "pm")
-            out = part if out is None else out.unionByName(part)
+    longest, parts = {}, []
+    for name, seed, loss, depth in settings:
+        if (seed, depth) not in longest:
+            longest[seed, depth] = M.gbt_regressor("absolute", max_iter, depth, seed=seed, label="target").fit(train)
+        model = M.first_rounds(longest[seed, depth], M.best_round(longest[seed, depth], valid, loss))
+        forecast = recursive_forecast(spark, obs, {None: model}, None, S.LIVE_ORIGIN)
+        parts.append(forecast.select(F.lit(name).alias("model"), "session_id", "rank", "pm"))
     for frame in (obs, train, valid):
         frame.unpersist()
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def sensor_random_forest(spark: SparkSession, folder: str, depth: int = 10, min_rows: int = 2,
@@ -222,3 +232,31 @@ def sensor_ensemble(spark: SparkSession, folder: str) -> DataFrame:
         *(F.avg(F.abs(F.col(m) - F.col("y"))).alias(m) for m in FORECASTERS), F.avg(F.abs(blend - F.col("y"))).alias("blend")), sig)
     live = side_by_side(pooled_live_forecast(spark, folder), S.LIVE_ORIGIN).join(weights, "session_id", "left")
     return live.select("session_id", "rank", F.coalesce(blend, F.col("pooled")).alias("pm"))
+
+
+BOOSTED = ("s1_mae", "s1_rmse", "s2_mae", "s2_rmse", "deep")
+
+
+def blend_all(forecasts: DataFrame) -> DataFrame:
+    """Two fixed blends of the seven forecasters' columns: ``pm`` leans on the four shallow models, ``pm_mixed`` on the deep one too."""
+    shallow = (F.col("s1_mae") + F.col("s1_rmse") + F.col("s2_mae") + F.col("s2_rmse")) / 4
+    local = 0.6 * F.col("holt") + 0.4 * F.col("ar")
+    mixed = 0.3 * F.col("s2_mae") + 0.2 * F.col("s2_rmse") + 0.2 * F.col("deep") + 0.15 * F.col("holt") + 0.15 * F.col("ar")
+    return forecasts.withColumns({"pm": 0.785 * shallow + 0.215 * local, "pm_mixed": mixed})
+
+
+def sensor_final_blend(spark: SparkSession, folder: str, max_iter: int = 20, deep: int = 10) -> DataFrame:
+    """The final 12-step forecast: five pooled boosted models, Holt from its best start, and autoregression, blended.
+
+    The fifth model has the features of the four variants and trees of depth ``deep``. Every forecaster's table
+    is stored and matched by session and rank; the blend ``pm`` is also written as CSV.
+    """
+    sig, keys = _sig(spark, folder), ["session_id", "rank"]
+    deep_one = materialize(spark, dataset_path(spark, "sensor_deep", sig, max_iter, deep),
+                           lambda: stopped_forecasts(spark, folder, [("deep", 1, "absolute", deep)], max_iter))
+    local = materialize(spark, dataset_path(spark, "sensor_holt_ar", sig), lambda: S.holt_and_autoregression(spark, folder))
+    boosted = forecast_variants(spark, folder).unionByName(deep_one).groupBy(*keys).pivot("model", list(BOOSTED)).agg(F.first("pm"))
+    blended = blend_all(boosted.join(local, keys)).select(*keys, *BOOSTED, "holt", "ar", "pm", "pm_mixed")
+    out = materialize(spark, dataset_path(spark, "sensor_final_blend", sig, max_iter, deep), lambda: blended)
+    write_csv(out.select(*keys, "pm"), new_version(dataset_path(spark, "sensor_final_blend_csv", sig)))
+    return out

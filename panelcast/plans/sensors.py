@@ -176,6 +176,13 @@ def autoregressive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return _live_rows(a, "fc", extra=["status"])
 
 
+def holt_and_autoregression(spark: SparkSession, folder: str, alpha: float = 0.8, beta: float = 0.2) -> DataFrame:
+    """Ranks 12 to 1 by Holt's trend from its best start (``holt``) and by autoregression (``ar``), side by side."""
+    a = session_arrays(spark, folder, LIVE_ORIGIN).withColumn("holt", L.fitted_holt_expr("vals", alpha, beta, HORIZON))
+    a = L.autoregressive_forecast(a, "vals", "ar_order", HORIZON, out="ar", status="status")
+    return _live_rows(a.withColumn("both", F.arrays_zip("holt", "ar")), "both").select("session_id", "rank", "pm.holt", "pm.ar")
+
+
 def _live_rows(a: DataFrame, fc: str, origin: int = LIVE_ORIGIN, extra: list[str] | None = None) -> DataFrame:
     extra = extra or []
     z = a.select("session_id", *extra, F.posexplode(fc).alias("_pos", "pm"))

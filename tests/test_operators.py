@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from panelcast.operators import forecast_local as L
 from panelcast.operators import metrics as K
+from panelcast.operators import models as M
 from panelcast.operators import splits as V
 from panelcast.operators import windows as W
 from panelcast.operators.aggregates import exact_quantiles
@@ -288,3 +289,36 @@ def test_patience_ends_a_fit():
 
     assert rounds_until([5, 4, 4, 4, 3], patience=2) == (4, 2, "patience")
     assert rounds_until([5, 4, 4, 3, 3], patience=3) == (5, 4, "limit")
+
+
+def test_fitted_holt_start_has_the_least_squared_error(spark):
+    """Against least squares on errors simulated from unit starts; an exact line goes on as it is."""
+    rng = np.random.default_rng(3)
+    series = {1: [5.0 + 0.25 * i for i in range(9)], 2: (20 + rng.normal(size=40)).tolist(), 3: [4.0, 7.0], 4: [2.5]}
+
+    def run(vals, level, trend):
+        errors = []
+        for x in vals:
+            errors.append(x - level - trend)
+            level, trend = level + trend + 0.8 * errors[-1], trend + 0.16 * errors[-1]
+        return np.array(errors), level, trend
+
+    df = spark.createDataFrame(list(series.items()), "id int, vals array<double>")
+    found = {r["id"]: r["f"] for r in df.select("id", L.fitted_holt_expr("vals", 0.8, 0.2, 3).alias("f")).collect()}
+    for i, vals in series.items():
+        if len(vals) == 1:
+            assert found[i] == vals * 3
+            continue
+        base = run(vals, 0, 0)[0]
+        start = np.linalg.lstsq(np.stack([base - run(vals, 1, 0)[0], base - run(vals, 0, 1)[0]], 1), base, rcond=None)[0]
+        _, level, trend = run(vals, *start)
+        assert np.allclose(found[i], [level + h * trend for h in (1, 2, 3)], atol=1e-9)
+    assert np.allclose(found[1], [7.25, 7.5, 7.75], atol=1e-12)
+
+
+def test_first_boosting_rounds_equal_a_shorter_fit(spark):
+    a, b = F.col("id") % 17, F.sin("id")
+    rows = M.assemble(spark.range(300).select(a.alias("a"), b.alias("b"), (a + b).alias("y")), ["a", "b"])
+    fit = lambda n: M.gbt_regressor(max_iter=n, depth=2, label="y").fit(rows)
+    cut, short = (M.predict(m, rows).select("yhat").toPandas()["yhat"] for m in (M.first_rounds(fit(6), 3), fit(3)))
+    assert np.allclose(cut, short, atol=1e-12)

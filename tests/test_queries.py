@@ -261,3 +261,11 @@ def test_direct_steps_continue_an_even_rise(spark):
     found = {(r["session_id"], r["rank"]): r["pm"] for r in sensor_direct.direct_forecast(obs, 13, max_iter=2).collect()}
     assert len(found) == 48
     assert all(math.isclose(pm, 7.0 if s == 9 else 10.0 * s + 0.5 * (29 + 13 - rank)) for (s, rank), pm in found.items())
+
+
+def test_final_blends_weigh_the_forecasters(spark):
+    """Both blends of equal forecasts equal them, and each forecaster moves them by its weight."""
+    names = [*sensor_models.BOOSTED, "holt", "ar"]
+    rows = spark.createDataFrame([tuple(10.0 + (i == j) for j in range(7)) for i in range(-1, 7)], names)
+    found = [(round(r["pm"] - 10, 6), round(r["pm_mixed"] - 10, 6)) for r in sensor_models.blend_all(rows).collect()]
+    assert found == [(0, 0), (0.19625, 0), (0.19625, 0), (0.19625, 0.3), (0.19625, 0.2), (0, 0.2), (0.129, 0.15), (0.086, 0.15)]
