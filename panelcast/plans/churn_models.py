@@ -152,8 +152,13 @@ def neural_churn(spark: SparkSession, folder: str, layers: tuple[int, ...] = (16
 # ---------------------------------------------------------------- forward selection from fold Gram matrices
 
 def fold_gram(df: DataFrame, feats: list[str], label: str, fold: str) -> dict[int, np.ndarray]:
-    """Per fold, sums of outer products of [1, features, label]: one distributed pass, d x d numbers back."""
-    cols = [F.lit(1.0), *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in feats], F.col(label).cast("double")]
+    """Per fold, sums of outer products of [1, features, label], centred on their means: d x d numbers come back.
+
+    Fits with an intercept don't depend on the centre, but without it large values would drown their changes.
+    """
+    cols = [*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in feats], F.col(label).cast("double")]
+    means = df.agg(*[F.avg(c) for c in cols]).first()
+    cols = [F.lit(1.0), *[c - F.lit(m or 0.0) for c, m in zip(cols, means)]]
     d = len(cols)
     sums = [F.sum(cols[i] * cols[j]).alias(f"g_{i}_{j}") for i in range(d) for j in range(i, d)]
     out = {}

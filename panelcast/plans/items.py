@@ -326,9 +326,10 @@ def correlated_pairs(days: DataFrame, key: str, t: str, y: str, threshold: float
             X = np.zeros((len(part), length))
             M = np.zeros((len(part), length))
             for r, cells in enumerate(part["obs"]):
-                for cell in cells:
-                    X[r, cell["i"]] = cell["v"]
-                    M[r, cell["i"]] = 1.0
+                days, values = [c["i"] for c in cells], np.array([c["v"] for c in cells])
+                moved = values - values[0]  # exactly 0 for a constant series
+                X[r, days] = moved - moved.mean()
+                M[r, days] = 1.0
             return X, M
 
         XA, MA = dense(left)
@@ -343,9 +344,7 @@ def correlated_pairs(days: DataFrame, key: str, t: str, y: str, threshold: float
             va = saa - sa * sa / n
             vb = sbb - sb * sb / n
             cov = sab - sa * sb / n
-            scale_a = np.maximum(saa, 1.0) * 1e-12
-            scale_b = np.maximum(sbb, 1.0) * 1e-12
-            ok = (n >= 2) & (va > scale_a) & (vb > scale_b)
+            ok = (n >= 2) & (va > saa * 1e-12) & (vb > sbb * 1e-12)
             r = np.where(ok, cov / np.sqrt(np.where(ok, va * vb, 1.0)), 0.0)
         hit = ok & (np.abs(r) > threshold)
         ia, ib = np.nonzero(hit)

@@ -322,3 +322,16 @@ def test_first_boosting_rounds_equal_a_shorter_fit(spark):
     fit = lambda n: M.gbt_regressor(max_iter=n, depth=2, label="y").fit(rows)
     cut, short = (M.predict(m, rows).select("yhat").toPandas()["yhat"] for m in (M.first_rounds(fit(6), 3), fit(3)))
     assert np.allclose(cut, short, atol=1e-12)
+
+
+@pytest.mark.parametrize("level", [0.0, 1e7])
+def test_correlated_pairs_equal_brute_force_at_any_level(spark, level):
+    """Two linked items, one independent, one constant and one seen on few days, far above 0 or not."""
+    rng = np.random.default_rng(5)
+    a, days = rng.normal(size=60), pd.date_range("2021-07-08", periods=60)
+    series = {"a": a, "b": -2 * a + 0.1 * rng.normal(size=60), "c": rng.normal(size=60), "d": np.zeros(60), "e": np.where(np.arange(60) < 20, a, np.nan)}
+    wide = pd.DataFrame({k: v + level for k, v in series.items()}, index=days)
+    rows = [(k, d.date(), float(v)) for k in wide for d, v in wide[k].dropna().items()]
+    found = I.correlated_pairs(spark.createDataFrame(rows, "item string, day date, y double"), "item", "day", "y", block_size=2).collect()
+    r = pd.DataFrame(series).corr(min_periods=2)
+    assert {(x["item"], x["peer"]) for x in found} == {(i, j) for i in r for j in r if abs(r.loc[i, j]) > 0.6}
