@@ -36,28 +36,36 @@ BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice notification "
     "popup promo promoted promotion related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: These mark readers' comments, which may be ``<article>`` elements of their own.
+COMMENT_NAMES = frozenset("comment comments disqus".split())
 #: Other tag names are scored together, so the table of scores stays small whatever the pages hold.
 SCORED_TAGS = frozenset("article main section div p br ul ol li dl dt dd table tr td th h1 h2 h3 h4 h5 h6 blockquote pre img figure figcaption hr body html header".split()) | INLINE
 WORD_KEY, OTHER = "#word", "#other"
 
 
-def _is_boilerplate(name: str, attributes: str, inside: list[str]) -> bool:
-    """A header counts as page furniture only outside the main text; there it holds the headline."""
-    if name in BOILERPLATE_TAGS or name == "header" and not LABELS.intersection(inside):
-        return True
+def _hides(name: str, attributes: str, inside: list[str]) -> int:
+    """0 for an element that may hold main text, 2 for page furniture, and 1 for what is furniture unless the main text lies in it.
+
+    Whole pages stand in forms or in elements named after their sidebar. Headers count only outside the main text; there they
+    hold the headline.
+    """
+    headline = not LABELS.isdisjoint(inside)
+    if name in BOILERPLATE_TAGS or name == "header" and not headline:
+        return 1 if name == "form" else 2
     if name in LABELS or name in ("html", "body") or not attributes:
-        return False
+        return 0
     values = " ".join("".join(m) for m in ATTRIBUTE.findall(attributes)).lower()
-    return not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", values))
+    found = BOILERPLATE_NAMES.intersection(re.split(r"[^a-z]+", values)) - ({"header"} if headline else set())
+    return 2 if found & COMMENT_NAMES else int(bool(found))
 
 
 def page_parts(page: str) -> list[tuple[str, str, bool, bool]]:
     """The page as (tag name or "", text, inside a labelled element, inside boilerplate) in page order.
 
-    An end tag closes everything opened since its start tag; unmatched end tags are ignored, so
-    unclosed elements end with their parent.
+    What encloses the first labelled element outside of menus, comments and the like is no boilerplate from there on. An end
+    tag closes everything opened since its start tag; unmatched end tags are ignored, so unclosed elements end with their parent.
     """
-    parts, opened, hidden, labelled = [], [], 0, 0
+    parts, opened, hidden, labelled, found = [], [], 0, 0, False
     for m in TOKEN.finditer(page):
         name = (m[3] or m[6] or "").lower()
         if not name:
@@ -69,17 +77,21 @@ def page_parts(page: str) -> list[tuple[str, str, bool, bool]]:
             if name in (x[0] for x in opened):
                 while True:
                     last, hides, labels = opened.pop()
-                    hidden -= hides
+                    hidden -= hides > 0
                     labelled -= labels
                     if last == name:
                         break
             continue
         labels = name in LABELS
-        hides = _is_boilerplate(name, m[4] or m[7] or "", [x[0] for x in opened])
-        parts.append((name, "", labelled > 0 or labels, hidden > 0 or hides))
+        if labels and not found:
+            opened = [(x, hides if hides > 1 else 0, inner) for x, hides, inner in opened]
+            hidden = sum(hides > 0 for _, hides, _ in opened)
+            found = not hidden
+        hides = _hides(name, m[4] or m[7] or "", [x[0] for x in opened])
+        parts.append((name, "", labelled > 0 or labels, hidden > 0 or hides > 0))
         if name not in VOID:
             opened.append((name, hides, labels))
-            hidden += hides
+            hidden += hides > 0
             labelled += labels
     return parts
 

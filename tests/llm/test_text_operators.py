@@ -133,6 +133,16 @@ def test_furniture_inside_the_main_text_does_not_cut_it():
     assert page_text.main_text(page, page_text.part_scores({})) == "Five words form this headline " + "body " * 50 + "The end."
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article>{}</article></div>", "<div class='elementor-widget-container'><article>{}</article></div>",
+    "<form id=aspnetForm><nav>menu</nav><article>{}</article></form>", "<main><div class='article-header'>{}</div></main>",
+    "<article>{}</article><div id='comments'><article>I disagree</article></div>",
+    "<div id='comments'><article>I disagree</article></div><div class='widget'><article>{}</article><p class='share'>Share</p></div>"])
+def test_names_around_the_main_text_do_not_hide_it(page):
+    text = "<h1>A headline</h1><p>" + "body " * 9 + "end.</p>"
+    assert page_text.main_text(f"<html><body>{page.format(text)}</body></html>", page_text.part_scores({})) == "A headline " + "body " * 9 + "end."
+
+
 def test_toxic_words_are_found_in_disguise(spark):
     texts = [(i, f"plain words number {i} " + ("you grumblefoot " if i % 4 == 0 else "and more"), int(i % 4 == 0)) for i in range(200)]
     rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
