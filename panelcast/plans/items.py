@@ -196,9 +196,13 @@ def daily_sales_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_week_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-week daily sales as the mean of the last full ISO week; 0 for items that never sold."""
-    c = item_sales_ingest(spark, folder)
-    inweek = F.col("day").between(_d(LAST_FULL_WEEK[0]), _d(LAST_FULL_WEEK[1]))
-    agg = c.groupBy("item_id").agg(F.avg(F.when(inweek, F.col("sales"))).alias("_m"),
+    return last_week_of(item_sales_ingest(spark, folder), LAST_FULL_WEEK[0])
+
+
+def last_week_of(days: DataFrame, monday: str) -> DataFrame:
+    """Mean sales per item in the week from ``monday``; 0 without any, or if the item never sold."""
+    inweek = F.col("day").between(_d(monday), F.date_add(_d(monday), 6))
+    agg = days.groupBy("item_id").agg(F.avg(F.when(inweek, F.col("sales"))).alias("_m"),
                                    F.max("sales").alias("_max"))
     f = F.when((F.col("_max") > 0) & F.col("_m").isNotNull(), F.col("_m")).otherwise(F.lit(0.0))
     return agg.select("item_id", f.alias("forecast"))
@@ -427,9 +431,13 @@ def fit_ses(y: np.ndarray) -> tuple[float, float]:
 
 def ses_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-week mean by simple exponential smoothing of weekly means, alpha and start level fitted per item."""
+    return ses_of(weekly_item_means(spark, folder))
+
+
+def ses_of(weekly: DataFrame) -> DataFrame:
+    """The smoothed level after the last of each item's weekly means."""
     from panelcast.operators.forecast_local import series_arrays
-    wk = weekly_item_means(spark, folder)
-    arrays = series_arrays(wk, ["item_id"], "week_start", "sales").select("item_id", "vals")
+    arrays = series_arrays(weekly, ["item_id"], "week_start", "sales").select("item_id", "vals")
 
     def run(batches):
         for pdf in batches:
