@@ -104,18 +104,25 @@ def _unpacked(batch: pa.RecordBatch) -> list[bytes]:
 
 
 def _deal_anchors(parts: int, least: int):
-    """One row for every slice of documents and part: the keys that fall in the part, their contexts' hashes and documents."""
+    """One row for every slice of documents and part: the keys that fall in the part, their contexts' hashes, and the documents
+    with their numbers of keys. Document ids are written as steps, which compress well."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data"):
             found = [anchors(d, least) for d in batch.column("data").to_pylist()]
-            columns = (np.concatenate([f[0] for f in found]), np.concatenate([_content(least, *f[1:]) for f in found]),
-                       np.repeat(batch.column("id").to_numpy(zero_copy_only=False), [len(f[0]) for f in found]))
-            part = (columns[0] >> np.uint64(32)) % np.uint64(parts)
+            keys, contents = np.concatenate([f[0] for f in found]), np.concatenate([_content(least, *f[1:]) for f in found])
+            ids = np.repeat(batch.column("id").to_numpy(zero_copy_only=False), [len(f[0]) for f in found])
+            part = (keys >> np.uint64(32)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             at = np.searchsorted(part[order], np.arange(parts + 1))
-            some = [p for p in range(parts) if at[p + 1] > at[p]]
-            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *(
-                pa.array([c[order[at[p]:at[p + 1]]].tobytes() for p in some], pa.binary()) for c in columns)], names=["part", "keys", "contents", "ids"])
+            rows = []
+            for p in np.flatnonzero(np.diff(at)).tolist():
+                some = order[at[p]:at[p + 1]]
+                starts = _starts(ids[some])
+                rows.append((p, keys[some].tobytes(), contents[some].tobytes(), np.diff(ids[some][starts], prepend=0).tobytes(),
+                             np.diff(np.append(starts, len(some))).astype(np.uint32).tobytes()))
+            columns = list(zip(*rows)) or [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
+                                             names=["part", "keys", "contents", "ids", "counts"])
 
     return run
 
@@ -141,7 +148,10 @@ def _shared(table: pa.Table) -> pa.Table:
     A key that shares neither side with another key of its anchor, and has equal contexts everywhere, is
     ``whole``; only documents after the first are returned for it.
     """
-    keys, contents, ids = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("keys", np.uint64), ("contents", np.uint32), ("ids", np.int64)))
+    keys, contents, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), t)
+                              for c, t in (("keys", np.uint64), ("contents", np.uint32), ("counts", np.uint32)))
+    steps = [np.cumsum(np.frombuffer(x, np.int64)) for x in table.column("ids").to_pylist()]
+    ids = np.repeat(np.concatenate(steps) if steps else np.zeros(0, np.int64), counts)
     sides = np.uint64(0xFFFFFFFFFFFFF000), np.uint64(0xFFFFFFFFFF000FFF)
     both = _differ(keys & sides[0], ids)[0] | _differ(keys & sides[1], ids)[0]
     keys, contents, ids = keys[both], contents[both], ids[both]
@@ -247,7 +257,7 @@ def earlier_text(docs: DataFrame, packed: DataFrame, least: int) -> DataFrame:
     whose contexts go, ``spans`` further byte spans with the digest of the text that they were found in.
     """
     total = docs.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    dealt = docs.where("id is not null").mapInArrow(_deal_anchors(total // PART_BYTES + 1, least), "part int, keys binary, contents binary, ids binary")
+    dealt = docs.where("id is not null").mapInArrow(_deal_anchors(total // PART_BYTES + 1, least), "part int, keys binary, contents binary, ids binary, counts binary")
     listed = lambda chosen: F.collect_list(F.when(chosen, F.col("anchor")))
     shared = cut_lineage(dealt.groupBy("part").applyInArrow(_shared, "id long, anchor long, whole boolean").groupBy("id").agg(
         listed(F.col("whole")).alias("whole"), listed(~F.col("whole")).alias("mixed")))
