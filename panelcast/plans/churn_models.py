@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import GBTRegressor, IsotonicRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,6 +114,30 @@ def churn_scores(spark: SparkSession, folder: str, k: int = 5, seed: int = 0) ->
     return tests.select(C.KEY, clip(mean, 0.0, 1.0).alias("churn_prob"))
 
 
+def calibrate(scores: DataFrame, score: str, label: str, name: str) -> DataFrame:
+    """Add ``name``, the never-falling function of ``score`` with the least squared error against the 0 or 1 ``label``.
+
+    Rows without a label get the value between those of the labelled scores next to theirs, in proportion to the distance.
+    Equal scores are counted before the fit, which then merges neighbours in all partitions at once.
+    """
+    known = scores.filter(F.col(label).isNotNull()).groupBy(score).agg(
+        F.avg(F.col(label).cast("double")).alias("share"), F.count(F.lit(1)).cast("double").alias("size"))
+    fit = IsotonicRegression(featuresCol=score, labelCol="share", weightCol="size", predictionCol=name).fit(known)
+    return fit.transform(scores).withColumn(name, clip(F.col(name), 0.0, 1.0))
+
+
+def calibrated_churn(spark: SparkSession, folder: str, k: int = 5, seed: int = 0) -> DataFrame:
+    """Churn probabilities that match how often customers with such scores leave, so that expected losses can be added up.
+
+    The score is the mean of the three boosted set-ups: out-of-fold for labelled customers, the folds' mean for all others.
+    """
+    fitted = M.run_parallel([lambda n=n: model_scores(spark, folder, n, k, seed) for n in SETUPS], len(SETUPS))
+    parts = reduce(DataFrame.unionByName, [part.select(C.KEY, "pred") for pair in fitted for part in pair])
+    mean = parts.groupBy(C.KEY).agg((F.aggregate(F.sort_array(F.collect_list("pred")), F.lit(0.0), lambda a, b: a + b) / len(SETUPS)).alias("score"))
+    scores = C.customers(spark, folder).select(C.KEY, C.LABEL).join(mean, C.KEY)
+    return calibrate(scores, "score", C.LABEL, "churn_prob").select(C.KEY, C.LABEL, "score", "churn_prob")
+
+
 def churn_stacking(spark: SparkSession, folder: str, k: int = 5, seed: int = 0, fraction: float = 0.3) -> DataFrame:
     """Linear stack of the three models' out-of-fold scores, matched by customer id, clamped to [0, 1]."""
     oofs, tests = None, None

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import forecast_local as L
 from panelcast.operators import windows as W
 from panelcast.operators.models import report
+from panelcast.operators.stretches import trend_stretches
 from panelcast.panel import Panel
 from panelcast.sources.store import dataset_path, input_signature, materialize
 from panelcast.sources.tables import read_table
@@ -62,6 +63,13 @@ def zscore_sessions(spark: SparkSession, folder: str) -> DataFrame:
                     F.try_divide(F.col("pm") - F.col("mean"), F.col("std")).alias("z"))
 
 
+def sensor_change_points(spark: SparkSession, folder: str, penalty: float = 3.0) -> DataFrame:
+    """Each session's history cut where its trend changes, so that forecasters can learn from the latest stretch only."""
+    found = trend_stretches(history_rows(spark, folder), "session_id", "t", "pm", penalty)
+    return found.select("session_id", "segment", (-F.col("start")).alias("first_rank"), (-F.col("stop")).alias("last_rank"),
+                        "readings", (F.round("slope", 6) + 0.0).alias("slope"))
+
+
 def minmax_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per-session scaling to [0, 1] by the session's least and greatest reading."""
     h = history_rows(spark, folder)
