@@ -3,18 +3,20 @@
 A text is read letter by letter, and each letter is predicted as a path of yes-or-no decisions, the bits of
 a fixed prefix code. Several predictors look up, under a hash of their context and of the path so far, how often
 each bit followed in the training texts. The contexts are the last letters, across word boundaries, and
-the start of the word, alone and with one or two words before it. The log odds are added with weights that are chosen by
-how much evidence the word contexts have, and learned online, one batch of bits after the other. A last table,
+the start of the word, alone and with the word before it. The log odds are added with weights that are chosen by
+how sure the word contexts are, and learned online, one batch of bits after the other. A last table,
 learned in the same way, refines the mixed probability towards what was observed at that level.
 
-Every occurrence in the training texts counts. A training text is scored without its own sightings, so that it can
-be compared with others. Hashing bounds the predictors' tables, whatever the size of the corpus.
+Every occurrence in the training texts counts. The training texts form two halves, and each is scored by what the other
+half taught: no training text vouches for itself, nor do its exact copies, so that it can be compared with others.
+Hashing bounds the predictors' tables, whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,20 +35,25 @@ from panelcast.sources.tables import read_table
 #: The token behind the last word of a text. No word holds white space, so it can't be one.
 END = b"\n"
 #: Letters before the current one that the first predictors see.
-ORDERS = (2, 3, 5)
-#: These and the start of the word with none, one and two words before it.
-PREDICTORS = len(ORDERS) + 3
+ORDERS = (3, 5)
+#: These and the start of the word, alone and with the word before it.
+PREDICTORS = len(ORDERS) + 2
 TABLE_BITS = 21
-#: Weight sets: evidence of the word with the one before it (8 levels) by evidence of the word alone (4 levels).
-GATES, LEVELS = 32, 33
-RATE, BATCH = 0.02, 1 << 14
+#: Log odds are stored in steps of 1 / STEPS. Mixed ones lie between -TOP and TOP, in LEVELS levels.
+STEPS, TOP, LEVELS = 14, 9, 289
+#: Probability at each level.
+EVEN = 1 / (1 + np.exp(-np.linspace(-TOP, TOP, LEVELS)))
+#: Weight sets: how sure the start of the word is with the word before it (4 levels), and alone (4 levels).
+GATES = 16
+_SURE = np.minimum(np.abs(np.arange(256, dtype=np.uint8).view(np.int8).astype(np.int64)) // (2 * STEPS) + (np.arange(256) != 0), 3)
+RATE, BATCH = 0.1, 1 << 15
 #: Partitions of text that are counted into one set of tables, so that the tables moved stay smaller than the text.
 MERGED = 4
 #: Words with at least this share of all tokens are looked up in a broadcast list, all others by a join. No more
 #: than half a million words can have such a share.
 FREQUENT = 1 / 500_000
 WORDS_PER_TASK = 1 << 20
-#: Table entries that are added up in one piece.
+#: Table slots that are added up in one piece.
 SLICE = 1 << 16
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -73,7 +80,7 @@ _CODE, _SIZE = _prefix_code()
 
 @dataclass
 class Mixer:
-    """Weights for each gate (one per predictor and a constant), and the refinement table of counts."""
+    """Weights for each gate (one per predictor and a constant), and the refinement counts by gate and level of the mixed odds."""
 
     weights: np.ndarray
     ones: np.ndarray
@@ -91,7 +98,7 @@ class Mixer:
     def fresh() -> Mixer:
         weights = np.full((GATES, PREDICTORS + 1), 0.3)
         weights[:, -1] = 0
-        return Mixer(weights, np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, LEVELS))), (GATES, 1)) * 20, np.full((GATES, LEVELS), 20.0))
+        return Mixer(weights, np.tile(EVEN, (GATES, 1)) * 20, np.full((GATES, LEVELS), 20.0))
 
 
 def plain(text: str) -> bytes:
@@ -105,7 +112,7 @@ def contexts(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     No context reaches into the text before. What a word or text that goes on needs is carried from batch to batch.
     """
     padded = np.concatenate([np.full(max(ORDERS), END[0], np.uint8), data])
-    begun, power, before = np.uint64(0), np.ones(1, np.uint64), np.zeros(2, np.uint64)
+    begun, power, before = np.uint64(0), np.ones(1, np.uint64), np.zeros(1, np.uint64)
     for at in range(0, len(data), BATCH):
         some = data[at:at + BATCH]
         n, rows = len(some), []
@@ -124,14 +131,12 @@ def contexts(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         head[0], scale[0] = begun, power[0]
         whole = head + (run[starts + sizes] - run[starts]) * scale
         goes_on = np.concatenate([[True], some[starts[1:] - 1] != END[0]])
-        last = np.concatenate([before[:1], whole[:-1]]) * goes_on
-        second = np.concatenate([before[1:], last[:-1]]) * goes_on
+        last = np.concatenate([before, whole[:-1]]) * goes_on
         word = np.repeat(np.arange(len(starts)), sizes)
         start = head[word] + (run[:-1] - run[starts][word]) * scale[word]
         one = last * _PRIME ^ np.uint64(1)
-        two = (one + second) * _PRIME ^ np.uint64(2)
-        rows += [start * _PRIME, (start + one[word]) * _PRIME, (start + two[word]) * _PRIME]
-        begun, before = whole[-1], np.array([last[-1], second[-1]])
+        rows += [start * _PRIME, (start + one[word]) * _PRIME]
+        begun, before = whole[-1], last[-1:]
         power = _POWERS[sizes[-1:]] * (power if len(starts) == 1 else np.uint64(1))
         yield at, np.stack(rows)
 
@@ -151,69 +156,75 @@ def _bits(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
             node = 2 * node[:n] + bit.astype(np.uint64)
 
 
-def _gate(longer: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The weight set for so many sightings of the word so far, with and without the word before it."""
-    level = lambda n: np.minimum(np.log2(1 + n), 7).astype(np.int64)
-    return level(longer) * 4 + level(word) // 2
-
-
-def _predict(tables: np.ndarray, mixer: Mixer, slots: np.ndarray, bit: np.ndarray, own: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """Log odds of each predictor, gate, level, and mixed log odds. ``own`` sightings of the bit are taken back first."""
-    own_one = (own * bit).astype(np.float32)
-    own_zero = own.astype(np.float32) - own_one
-    odds, seen = [], []
-    for table, slot in zip(tables, slots):
-        pair = table.view(np.uint64).take(slot).view(np.float32)
-        zeros, ones = np.maximum(pair[::2] - own_zero, 0), np.maximum(pair[1::2] - own_one, 0)
-        odds.append(np.log((ones + np.float32(0.1)) / (zeros + np.float32(0.1))))
-        seen.append(zeros + ones)
-    gate = _gate(seen[-2], seen[-3])
-    weights = mixer.weights.astype(np.float32).T
+def log_odds(counts: np.ndarray) -> np.ndarray:
+    """Log odds of (zeros, ones) in steps of 1 / STEPS, in one byte each: small tables stay in the processor's cache."""
+    n = counts.astype(np.float32) + np.float32(0.1)
+    return np.clip(np.rint(np.log(n[..., 1] / n[..., 0]) * STEPS), -127, 127).astype(np.int8)
+
+
+def _mix(odds: np.ndarray, weights: np.ndarray, slots: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Each predictor's log odds, the gate, and the cell (gate, level of the mixed log odds)."""
+    found = [table.take(slot) for table, slot in zip(odds, slots)]
+    gate = _SURE.take(found[-1].view(np.uint8)) * 4 + _SURE.take(found[-2].view(np.uint8))
     mixed = weights[-1].take(gate)
-    for w, o in zip(weights, odds):
+    for w, o in zip(weights, found):
         mixed += w.take(gate) * o
-    mixed = np.clip(mixed, -8, 8)
-    return odds, gate, np.rint((mixed + 8) * ((LEVELS - 1) / 16)).astype(np.int64), mixed
+    np.clip(mixed, 0, LEVELS - 1, out=mixed)
+    return found, gate, gate * LEVELS + mixed.astype(np.int64)
+
+
+def _scaled(weights: np.ndarray) -> np.ndarray:
+    """Weights that turn log odds as stored into levels, one row per predictor and the constant."""
+    scaled = weights.T * (LEVELS - 1) / (2 * TOP)
+    scaled[:-1] /= STEPS
+    scaled[-1] += LEVELS / 2  # the middle level, with 0.5 for rounding
+    return scaled.astype(np.float32)
+
+
+def new_counts() -> np.ndarray:
+    """Empty counts by predictor, slot and bit."""
+    return np.zeros((PREDICTORS, 1 << TABLE_BITS, 2), np.int32)
 
 
-def count_bits(texts: list[bytes], tables: np.ndarray | None = None) -> np.ndarray:
-    """Tables (predictor, slot, bit) of how often each bit followed, with every occurrence counted."""
-    if tables is None:
-        tables = np.zeros((PREDICTORS, 1 << TABLE_BITS, 2), np.float32)
+def count_bits(texts: list[bytes], counts: np.ndarray) -> np.ndarray:
+    """Add how often each bit followed in plain texts to ``counts``. Every occurrence counts."""
     for _, slots, bit in _bits(np.frombuffer(b"".join(texts), np.uint8)):
-        for table, slot in zip(tables, slots):
-            np.add.at(table.reshape(-1), 2 * slot + bit, np.float32(1))
-    return tables
+        slots *= 2
+        slots += bit
+        for table, slot in zip(counts, slots):
+            np.add.at(table.reshape(-1), slot, np.int32(1))
+    return counts
 
 
-def learn_mixer(texts: list[bytes], tables: np.ndarray, mixer: Mixer) -> None:
+def learn_mixer(texts: list[bytes], odds: np.ndarray, mixer: Mixer) -> None:
     """One online pass: after each batch of bits, weights step against the error and the refinement counts grow.
 
-    The sighting that is learned from is taken back before each prediction: it must not vouch for itself.
+    ``odds`` must rest on other texts, so that no text vouches for itself.
     """
     for _, slots, bit in _bits(np.frombuffer(b"".join(texts), np.uint8)):
-        odds, gate, level, mixed = _predict(tables, mixer, slots, bit, np.ones(len(bit)))
-        error = bit - 1 / (1 + np.exp(-mixed))
+        found, gate, cell = _mix(odds, _scaled(mixer.weights), slots)
+        error = bit - np.tile(EVEN, GATES).take(cell)
         many = np.bincount(gate, minlength=GATES) + 100
-        for i, o in enumerate([*odds, 1.0]):
-            mixer.weights[:, i] += RATE * np.bincount(gate, error * o, GATES) / many
-        cell = gate * LEVELS + level
+        for i, o in enumerate(found):
+            mixer.weights[:, i] += RATE / STEPS * np.bincount(gate, error * o, GATES) / many
+        mixer.weights[:, -1] += RATE * np.bincount(gate, error, GATES) / many
         mixer.ones += np.bincount(cell, bit, mixer.ones.size).reshape(mixer.ones.shape)
         mixer.seen += np.bincount(cell, minlength=mixer.seen.size).reshape(mixer.seen.shape)
 
 
-def log_probabilities(texts: list[bytes], own: list[bool], tables: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """log10 probability of each plain text; those marked as ``own`` were counted and are scored without themselves."""
+def log_probabilities(texts: list[bytes], odds: np.ndarray, mixer: Mixer) -> np.ndarray:
+    """log10 probability of each plain text."""
     if not texts:
         return np.zeros(0)
-    sizes = np.array([len(t) for t in texts])
-    counted, total = np.repeat(np.array(own, bool), sizes), np.zeros(sizes.sum())
-    refined = (mixer.ones / mixer.seen).astype(np.float32).ravel()
+    ends = np.cumsum([len(t) for t in texts])
+    # What was observed at a level counts more the more bits were seen there.
+    refined = np.clip((mixer.ones + 50 * EVEN) / (mixer.seen + 50), 1e-5, 1 - 1e-5).ravel()
+    cost, weights = np.log10(np.stack([1 - refined, refined], axis=1)).ravel(), _scaled(mixer.weights)
+    total = np.zeros(ends[-1])
     for place, slots, bit in _bits(np.frombuffer(b"".join(texts), np.uint8)):
-        _, gate, level, mixed = _predict(tables, mixer, slots, bit, counted[place])
-        p = (1 / (1 + np.exp(-mixed)) + refined.take(gate * LEVELS + level)) / 2
-        total[place] += np.log10(np.where(bit == 1, p, 1 - p))
-    return np.add.reduceat(total, np.cumsum(sizes) - sizes)
+        cell = _mix(odds, weights, slots)[2]
+        total[place] += cost.take(2 * cell + bit)
+    return np.add.reduceat(total, np.concatenate([[0], ends[:-1]]))
 
 
 def _tokens(text: str) -> list[bytes]:
@@ -246,48 +257,60 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count"))
 
 
-def _plain_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-    for batch in slices(batches, "text"):
-        yield [plain(t) for t in batch.column("text").to_pylist()]
+def _by_half(texts: list[str]) -> tuple[list[int], list[list[bytes]]]:
+    """The half that each text belongs to, by a hash of its words, and the plain texts of both halves."""
+    halves, parts = [], ([], [])
+    for text in map(plain, texts):
+        halves.append(zlib.crc32(text) & 1)
+        parts[halves[-1]].append(text)
+    return halves, list(parts)
 
 
 def _unpack(packed: dict[int, bytes]) -> np.ndarray:
-    """The whole tables from their compressed slices."""
-    tables = np.zeros((PREDICTORS * 2 * (1 << TABLE_BITS) // SLICE, SLICE), np.float32)
-    for part, counts in packed.items():
-        tables[part] = np.frombuffer(pa.decompress(counts, 4 * SLICE, "zstd"), np.float32)
-    return tables.reshape(PREDICTORS, -1, 2)
+    """Log odds learned from the first half, the second half and all training texts, from their compressed slices."""
+    odds = np.zeros((3, PREDICTORS * (1 << TABLE_BITS) // SLICE, SLICE), np.int8)
+    for part, values in packed.items():
+        odds[:, part] = np.frombuffer(pa.decompress(values, 3 * SLICE, "zstd"), np.int8).reshape(3, SLICE)
+    return odds.reshape(3, PREDICTORS, -1)
 
 
 def learn_bits(texts: DataFrame) -> tuple[Broadcast, Broadcast]:
-    """Compressed tables and mixer from the whole of ``text``. Both have a fixed size, so they may be collected and broadcast.
+    """Compressed log odds and mixer from the whole of ``text``. Both have a fixed size, so they may be collected and broadcast.
 
-    Every task counts the bits of its texts, and the tables are added up slice by slice. Then every task learns
-    weights on its own texts, and these are averaged.
+    Every task counts the bits of its texts, by half, and the counts are added up slice by slice, one task's at a time.
+    Then every task learns weights on its own texts, each from the odds of the half it is not in, and these are averaged.
     """
-    def count(batches):
-        tables = None
-        for some in _plain_texts(batches):
-            tables = count_bits(some, tables)
-        pieces = [] if tables is None else tables.reshape(-1, SLICE)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = None
+        for batch in slices(batches, "text"):
+            counts = counts or [new_counts(), new_counts()]
+            for half, some in enumerate(_by_half(batch.column("text").to_pylist())[1]):
+                count_bits(some, counts[half])
+        pieces = zip(*(c.reshape(-1, SLICE * 2) for c in counts or []))
         for i, piece in enumerate(pieces):
-            if piece.any():
-                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([piece.tobytes()], pa.binary())], names=["part", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), np.float32) for x in table.column("counts"))
-        return pa.table({"part": table.column("part")[:1].cast(pa.int32()), "counts": pa.array([pa.compress(total.tobytes(), "zstd", asbytes=True)], pa.binary())})
+            packed = pa.compress(np.stack(piece).tobytes(), "zstd", asbytes=True)
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([packed], pa.binary())], names=["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, SLICE, 2), np.int64)
+        for batch in batches:
+            part = batch.column("part")[:1]
+            for packed in batch.column("counts"):
+                total += np.frombuffer(pa.decompress(packed.as_buffer(), 16 * SLICE, "zstd"), np.int32).reshape(total.shape)
+        odds = log_odds(np.concatenate([total, total.sum(axis=0, keepdims=True)]))
+        yield pa.RecordBatch.from_arrays([part, pa.array([pa.compress(odds.tobytes(), "zstd", asbytes=True)], pa.binary())], names=["part", "odds"])
 
     context = texts.sparkSession.sparkContext
     texts = texts.coalesce(max(context.defaultParallelism, texts.rdd.getNumPartitions() // MERGED))
-    sums = texts.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary")
-    shared = context.broadcast({r["part"]: bytes(r["counts"]) for r in sums.toLocalIterator()})
-
-    def learn(batches):
-        mixer, letters, tables = Mixer.fresh(), 0, _unpack(shared.value)
-        for some in _plain_texts(batches):
-            learn_mixer(some, tables, mixer)
-            letters += sum(map(len, some))
+    sums = texts.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, odds binary")
+    shared = context.broadcast({r["part"]: bytes(r["odds"]) for r in sums.toLocalIterator()})
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer, letters, odds = Mixer.fresh(), 0, _unpack(shared.value)
+        for batch in slices(batches, "text"):
+            for half, some in enumerate(_by_half(batch.column("text").to_pylist())[1]):
+                learn_mixer(some, odds[1 - half], mixer)
+                letters += sum(map(len, some))
         if letters:
             yield pa.RecordBatch.from_pydict({"letters": [float(letters)], "values": [mixer.values().tolist()]})
 
@@ -296,6 +319,17 @@ def learn_bits(texts: DataFrame) -> tuple[Broadcast, Broadcast]:
     return shared, context.broadcast(Mixer.of(np.array([r["value"] for r in means])) if means else Mixer.fresh())
 
 
+def _text_scores(texts: list[str], train: list[bool], odds: np.ndarray, mixer: Mixer) -> np.ndarray:
+    """log10 probability of each text. Training texts are scored by what the other half taught."""
+    halves, _ = _by_half(texts)
+    source = np.array([1 - h if t else 2 for h, t in zip(halves, train)], np.int64)
+    scores = np.zeros(len(texts))
+    for which in range(3):
+        at = np.flatnonzero(source == which)
+        scores[at] = log_probabilities([plain(texts[i]) for i in at], odds[which], mixer)
+    return scores
+
+
 def score_texts(docs: DataFrame, text: str = "text", train: str = "train") -> DataFrame:
     """Add n_tokens, n_known, train_tokens, base_score and score to rows; learn from those where ``train`` is true.
 
@@ -318,14 +352,14 @@ def score_texts(docs: DataFrame, text: str = "text", train: str = "train") -> Da
     def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
-        (place, values), tables = places.value, _unpack(shared.value)
+        (place, values), odds = places.value, _unpack(shared.value)
         for batch in slices(batches, "text"):
             rows, found_texts = [], batch.column("text").to_pylist()
             for found in map(_tokens, found_texts):
                 at = np.fromiter((place.get(w, -1) for w in found), np.int64, len(found))
                 rare = np.array([xxhash.xxh64_intdigest(found[i], 42) for i in np.flatnonzero(at < 0).tolist()], np.uint64).view(np.int64)
                 rows.append((len(found), values[at[at >= 0]].sum(axis=0).tolist(), rare.tolist()))
-            scores = log_probabilities([plain(t) for t in found_texts], batch.column("train").to_pylist(), tables, mixer.value)
+            scores = _text_scores(found_texts, batch.column("train").to_pylist(), odds, mixer.value)
             columns = list(zip(*rows)) or [[]] * 3
             yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int64())))), pa.array(scores)],
                                              names=["row", "n_tokens", "sums", "rare", "score"])

@@ -196,19 +196,33 @@ def test_language_model_learns_and_sums_to_one(spark, docs):
     scored = {(r["doc_id"], r["id"]): r for r in context_mixing.score_texts(rows).collect()}
     assert len(scored) == docs.count() and all(r["score"] <= 0 for r in scored.values())
     assert scored[7, None]["n_tokens"] == 16 and scored[7, None]["n_known"] == 14
-    tables, mixer = context_mixing.count_bits([b"aa ab b\n"] * 3), context_mixing.Mixer.fresh()
-    firsts = [context_mixing.log_probabilities([bytes([b])], [False], tables, mixer)[0] for b in range(256)]
+    odds, mixer = _odds([b"aa ab b\n"] * 3), context_mixing.Mixer.fresh()
+    firsts = [context_mixing.log_probabilities([bytes([b])], odds, mixer)[0] for b in range(256)]
     assert sum(10 ** x for x in firsts) == pytest.approx(1, abs=1e-4)
 
 
+def _odds(texts):
+    return context_mixing.log_odds(context_mixing.count_bits(texts, context_mixing.new_counts()))
+
+
 def test_language_model_sees_word_order_and_every_occurrence(spark):
     rows = [(i, "red fox runs home", True) for i in range(30)] + [(50, "red fox runs home", False), (51, "home runs fox red", False)]
     score = {r["id"]: r["score"] for r in context_mixing.score_texts(spark.createDataFrame(rows, "id long, text string, train boolean")).collect()}
     assert score[50] > score[51] + 1
-    often, once = (context_mixing.log_probabilities([b"fox\n"], [False], context_mixing.count_bits([b"fox\n"] * n + [b"cat\n"] * 5), context_mixing.Mixer.fresh()) for n in (50, 1))
+    often, once = (context_mixing.log_probabilities([b"fox\n"], _odds([b"fox\n"] * n + [b"cat\n"] * 5), context_mixing.Mixer.fresh()) for n in (50, 1))
     assert often > once
 
 
+def test_no_training_text_vouches_for_itself(spark):
+    # Made-up texts: eight random words each, five times over.
+    rng = np.random.default_rng(8)
+    word = lambda: "".join(map(chr, rng.integers(97, 123, 7)))
+    rows = [(i, " ".join([word() for _ in range(8)] * 5), i % 4 > 0) for i in range(400)]
+    scored = context_mixing.score_texts(spark.createDataFrame(rows, "id long, text string, train boolean")).toPandas()
+    train, other = (scored[scored["id"] % 4 > 0]["score"].mean(), scored[scored["id"] % 4 == 0]["score"].mean())
+    assert abs(train / other - 1) < 0.05
+
+
 def test_every_letter_of_a_huge_word_counts(spark):
     # Made-up blobs: random letters, of which none can be foretold.
     blobs = ["".join(map(chr, np.random.default_rng(n).integers(97, 123, n))) for n in (2_000, 20_000)]
