@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.text import trim_unicode
 from panelcast.functions.timefmt import month_label, month_number, month_of_number, parse_day, parse_month_label
 from panelcast.operators import windows as W
+from panelcast.operators.groups import join_groups
 from panelcast.operators.indexing import row_index
 from panelcast.panel import Panel
 from panelcast.sources.store import dataset_path, input_signature, is_folder, materialize
@@ -189,12 +190,11 @@ def active_mean_scale(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's share of its month's total demand.
 
-    Month totals are one row per month; joining them back lets the optimizer broadcast that small
-    side at run time instead of windowing every month into one task.
+    Month totals are joined back, as a window would put every month into one task.
     """
     p = load_panel(spark, folder)
     totals = p.groupBy("month_no").agg(F.sum("demand").alias("_total"))
-    return (p.join(totals, "month_no")
+    return (join_groups(p, totals, ["month_no"], ["product_id"])
             .select("product_id", "month_no", F.try_divide(F.col("demand"), F.col("_total")).alias("share")))
 
 
@@ -202,7 +202,7 @@ def peer_lag_mean_of(panel: DataFrame, col: str = "demand", lag: int = 1) -> Dat
     p = panel.withColumn("_lag", F.lag(col, lag).over(MONTHLY.ordered))
     peers = (p.filter(F.col("type").isNotNull()).groupBy("type", "month_no")
              .agg(F.avg("_lag").alias("peer_lag_mean")))
-    return p.join(peers, ["type", "month_no"], "left").select("product_id", "month_no", "type", "peer_lag_mean")
+    return join_groups(p, peers, ["type", "month_no"], ["product_id"]).select("product_id", "month_no", "type", "peer_lag_mean")
 
 
 def peer_lag_mean(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +217,7 @@ def type_month_stats(spark: SparkSession, folder: str) -> DataFrame:
              .agg(F.sum("demand").alias("type_sum"), F.avg("demand").alias("type_mean"),
                   F.stddev_samp("demand").alias("type_std"), F.count("demand").alias("type_count"),
                   F.count(F.lit(1)).alias("type_size")))
-    return p.join(stats, ["type", "month_no"]).select(
+    return join_groups(p, stats, ["type", "month_no"], ["product_id"], "inner").select(
         "product_id", "month_no", "type_sum", "type_mean", "type_std", "type_count", "type_size")
 
 

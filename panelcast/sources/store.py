@@ -12,6 +12,8 @@ import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable
+from functools import cache
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,13 +39,24 @@ def work_dir(spark: SparkSession) -> str:
     return root
 
 
-#: Part of every stage's path. Raise it when a stage's result changes, so that stored results of older code are not reused.
-STAGE_VERSION = 4
+#: Subpackages whose code decides what a stage holds.
+STAGE_CODE = ("functions", "operators", "plans", "sources", "streaming")
+
+
+@cache
+def code_fingerprint() -> str:
+    """A hash of the library's code, part of every stage's path: results of changed code are never mixed up with older ones."""
+    digest = hashlib.sha1()
+    for package in STAGE_CODE:
+        for file in sorted(files(f"panelcast.{package}").iterdir(), key=lambda f: f.name):
+            if file.name.endswith(".py"):
+                digest.update(f"{package}/{file.name}\0".encode() + file.read_bytes() + b"\0")
+    return digest.hexdigest()
 
 
 def dataset_path(spark: SparkSession, name: str, *inputs: object) -> str:
     """A stable folder for stage ``name`` computed from ``inputs`` (paths and parameters)."""
-    digest = hashlib.sha1(repr((STAGE_VERSION, inputs)).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1(repr((code_fingerprint(), inputs)).encode("utf-8")).hexdigest()[:16]
     return f"{work_dir(spark)}/panelcast/{name}/{digest}"
 
 
