@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,11 +18,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 4 << 20
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and nothing else, so that the result depends on no locale."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def words_of(text: Column) -> Column:
     """The words of ``text`` in order; none for NULL."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
