@@ -11,11 +11,6 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def safe_div(a: Column, b: Column) -> Column:
-    """``a / b``, NULL when ``b`` is 0 or NULL."""
-    return F.try_divide(a, b)
-
-
 def log_transform(c: Column, base: str = "e", inverse: bool = False) -> Column:
     """``ln(1+x)`` or ``log2(1+x)`` and their inverses; the base-2 inverse gives 0 for ``x <= 0``."""
     if base == "e":

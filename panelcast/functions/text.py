@@ -13,8 +13,3 @@ def trim_unicode(col: Column | str) -> Column:
     """Strip leading and trailing white space of any script; inner spacing and case are kept."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(c, _EDGE_SPACE, "")
-
-
-def collapse_spaces(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"\s+", " ")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from panelcast.panel import Panel
@@ -87,11 +87,6 @@ def running_sum(panel: Panel, col: str) -> Column:
     return F.when(F.col(col).isNotNull(), total)
 
 
-def row_number_in_series(panel: Panel) -> Column:
-    """Position within a series, from 1."""
-    return F.row_number().over(panel.ordered)
-
-
 def first_active(panel: Panel, y: str, t: str | None = None) -> Column:
     """The series' least time with ``y > 0``, NULL when it never has one."""
     t = t or panel.time

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.text import trim_unicode
-from panelcast.functions.timefmt import month_label, month_number, month_of_number, parse_day, parse_month_label
+from panelcast.functions.timefmt import month_number, month_of_number, parse_day, parse_month_label
 from panelcast.operators import windows as W
 from panelcast.operators.groups import join_groups
 from panelcast.operators.indexing import row_index
@@ -398,11 +398,6 @@ def cold_start_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return cold_start_of(load_panel(spark, folder), requests_of(spark, folder))
 
 
-def request_label(df: DataFrame) -> DataFrame:
-    """Convenience: unpadded month label from year and month columns."""
-    return df.withColumn("month", month_label(F.col("year"), F.col("month")))
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
 CLEAN_DAILY_DEMAND_SQL = r"""
