@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -335,3 +336,13 @@ def test_correlated_pairs_equal_brute_force_at_any_level(spark, level):
     found = I.correlated_pairs(spark.createDataFrame(rows, "item string, day date, y double"), "item", "day", "y", block_size=2).collect()
     r = pd.DataFrame(series).corr(min_periods=2)
     assert {(x["item"], x["peer"]) for x in found} == {(i, j) for i in r for j in r if abs(r.loc[i, j]) > 0.6}
+
+
+def test_compact_frames_are_computed_in_their_own_partitions(spark):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    frame = M.compact(spark.range(0, 80, 1, 8).withColumn("task", task("id")), ["id", "task"])
+    rows = frame.collect()
+    assert frame.rdd.getNumPartitions() == 1
+    assert [r.id for r in rows] == list(range(80))
+    assert len({r.task for r in rows}) == 8
+    frame.unpersist()
