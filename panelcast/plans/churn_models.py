@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 import numpy as np
@@ -28,10 +29,10 @@ def _sig(spark: SparkSession, folder: str) -> tuple:
 def _frames(spark: SparkSession, folder: str, k: int, seed: int):
     df = C.customers(spark, folder)
     feats = C.feature_names(df)
-    data = M.assemble(df, feats, fill=MISSING)
     folds = V.kfold(C.labelled(df).select(C.KEY), C.KEY, k, seed)
-    train = M.compact(data.join(folds, C.KEY), [C.KEY, "fold", C.LABEL, "features"])
-    test = data.filter(F.col(C.LABEL).isNull()).select(C.KEY, "features")
+    # Vectors are made after the join: Spark takes them for far smaller than they are, and would send them whole to every task.
+    train = M.compact(M.assemble(df.join(folds, C.KEY), feats, fill=MISSING), [C.KEY, "fold", C.LABEL, "features"])
+    test = M.assemble(df.filter(F.col(C.LABEL).isNull()), feats, fill=MISSING).select(C.KEY, "features")
     return train, test
 
 
@@ -51,18 +52,32 @@ def _scorer(name: str):
     return lambda m, df: M.probability_of_one(m, df, "pred")
 
 
-def model_scores(spark: SparkSession, folder: str, name: str, k: int = 5, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """(out-of-fold scores of labelled customers, fold-mean scores of unlabelled ones) for one set-up; stored."""
+def all_scores(spark: SparkSession, folder: str, names: Iterable[str] = tuple(SETUPS), k: int = 5,
+               seed: int = 0) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """(out-of-fold scores of labelled customers, fold-mean scores of unlabelled ones) by set-up; stored.
+
+    Set-ups without stored scores fit as concurrent Spark jobs on one training frame, each running its folds concurrently too.
+    """
     sig = _sig(spark, folder)
-    oof_path = dataset_path(spark, f"churn_oof/{name}", sig, k, seed)
-    test_path = dataset_path(spark, f"churn_test/{name}", sig, k, seed)
-    if complete_version(spark, oof_path) and complete_version(spark, test_path):
-        return spark.read.parquet(complete_version(spark, oof_path)), spark.read.parquet(complete_version(spark, test_path))
-    train, test = _frames(spark, folder, k, seed)
-    oof, mean_test, _ = M.cross_val_predict(SETUPS[name](seed + 1), train, test, "fold", k, _scorer(name),
-                                            [C.KEY], parallelism=k)
-    oof = oof.join(train.select(C.KEY, C.LABEL), C.KEY)
-    return materialize(spark, oof_path, lambda: oof), materialize(spark, test_path, lambda: mean_test)
+    paths = {n: [dataset_path(spark, f"{part}/{n}", sig, k, seed) for part in ("churn_oof", "churn_test")] for n in names}
+    missing = [n for n in paths if not all(complete_version(spark, path) for path in paths[n])]
+    if missing:
+        train, test = _frames(spark, folder, k, seed)
+
+        def fit(name: str) -> None:
+            oof, mean_test, _ = M.cross_val_predict(SETUPS[name](seed + 1), train, test, "fold", k, _scorer(name), [C.KEY], parallelism=k)
+            labelled = oof.join(train.select(C.KEY, C.LABEL), C.KEY)
+            for path, scores in zip(paths[name], (labelled, mean_test)):
+                materialize(spark, path, lambda: scores)
+
+        M.run_parallel([lambda n=n: fit(n) for n in missing], len(missing))
+        train.unpersist()
+    return {n: tuple(spark.read.parquet(complete_version(spark, path)) for path in paths[n]) for n in paths}
+
+
+def model_scores(spark: SparkSession, folder: str, name: str, k: int = 5, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """``all_scores`` of one set-up."""
+    return all_scores(spark, folder, [name], k, seed)[name]
 
 
 def _fold_auc(spark: SparkSession, folder: str, name: str, oof: DataFrame) -> DataFrame:
@@ -80,8 +95,7 @@ def churn_fold_auc(spark: SparkSession, folder: str, k: int = 5, seed: int = 0)
     it costs one pass over the scores once ``churn_scores`` has run.
     """
     parts = None
-    for name in SETUPS:
-        oof, _ = model_scores(spark, folder, name, k, seed)
+    for name, (oof, _) in all_scores(spark, folder, k=k, seed=seed).items():
         auc = K.roc_auc(oof, C.LABEL, "pred", ["fold"]).withColumn("model", F.lit(name))
         parts = auc if parts is None else parts.unionByName(auc)
     summary = K.fold_summary(parts, "auc", ["model"]).drop("n_folds")
@@ -99,14 +113,9 @@ def churn_oof_predictions(spark: SparkSession, folder: str, name: str = "gbt_dee
 
 
 def churn_scores(spark: SparkSession, folder: str, k: int = 5, seed: int = 0) -> DataFrame:
-    """Churn probability of unlabelled customers: equal mean of three boosted set-ups, each a 5-fold mean.
-
-    The three set-ups fit as concurrent Spark jobs, each running its folds concurrently too.
-    """
+    """Churn probability of unlabelled customers: equal mean of three boosted set-ups, each a 5-fold mean."""
     tests = None
-    names = list(SETUPS)
-    scored = M.run_parallel([lambda n=n: model_scores(spark, folder, n, k, seed) for n in names], len(names))
-    for name, (oof, test) in zip(names, scored):
+    for name, (oof, test) in all_scores(spark, folder, k=k, seed=seed).items():
         _fold_auc(spark, folder, name, oof)
         t = test.select(C.KEY, F.col("pred").alias(name))
         tests = t if tests is None else tests.join(t, C.KEY)
