@@ -140,8 +140,8 @@ def calibrated_churn(spark: SparkSession, folder: str, k: int = 5, seed: int = 0
 
     The score is the mean of the three boosted set-ups: out-of-fold for labelled customers, the folds' mean for all others.
     """
-    fitted = M.run_parallel([lambda n=n: model_scores(spark, folder, n, k, seed) for n in SETUPS], len(SETUPS))
-    parts = reduce(DataFrame.unionByName, [part.select(C.KEY, "pred") for pair in fitted for part in pair])
+    fitted = all_scores(spark, folder, k=k, seed=seed)
+    parts = reduce(DataFrame.unionByName, [part.select(C.KEY, "pred") for pair in fitted.values() for part in pair])
     mean = parts.groupBy(C.KEY).agg((F.aggregate(F.sort_array(F.collect_list("pred")), F.lit(0.0), lambda a, b: a + b) / len(SETUPS)).alias("score"))
     scores = C.customers(spark, folder).select(C.KEY, C.LABEL).join(mean, C.KEY)
     return calibrate(scores, "score", C.LABEL, "churn_prob").select(C.KEY, C.LABEL, "score", "churn_prob")

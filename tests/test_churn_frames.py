@@ -33,3 +33,12 @@ def test_customers_above_the_broadcast_limit_are_not_sent_whole_to_every_task(sp
     assert train.count() == 4000
     assert "SortMergeJoin [customer_id" in plan and "BroadcastHashJoin [customer_id" not in plan
     train.unpersist()
+
+
+def test_set_ups_share_one_training_frame(spark, tmp_path, monkeypatch):
+    write_customers(spark, tmp_path, 200)
+    built, frames = [], churn_models._frames
+    monkeypatch.setattr(churn_models, "_frames", lambda *args: built.append(args) or frames(*args))
+    monkeypatch.setattr(churn_models, "SETUPS", {n: lambda seed, make=make: make(seed).setMaxIter(1) for n, make in churn_models.SETUPS.items()})
+    assert churn_models.calibrated_churn(spark, str(tmp_path)).count() == 200
+    assert len(built) == 1
