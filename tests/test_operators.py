@@ -346,3 +346,14 @@ def test_compact_frames_are_computed_in_their_own_partitions(spark):
     assert [r.id for r in rows] == list(range(80))
     assert len({r.task for r in rows}) == 8
     frame.unpersist()
+
+
+def test_tweedie_fit_finds_the_least_deviance_on_heavy_tailed_features(spark):
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.standard_t(1.2, 600), rng.normal(size=600)])
+    y = np.where(rng.random(600) < 0.5, 0.0, np.exp(3 + np.clip(x[:, 0], -3, 3) + 0.5 * x[:, 1]))
+    rows = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "y": y}))
+    weights, intercept = M.fit_tweedie(M.assemble(rows, ["a", "b"]), "y", 1.5)
+    mean = np.exp(x @ weights + intercept)
+    slope = np.column_stack([np.ones(600), x]).T @ (np.sqrt(mean) - y / np.sqrt(mean)) / 600
+    assert np.abs(slope).max() < 1e-3 * np.sqrt(y.mean())
