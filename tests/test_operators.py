@@ -1,5 +1,6 @@
 """Operators checked on small hand-built rows against brute-force versions and planted signals."""
 
+import datetime
 import math
 
 import numpy as np
@@ -357,3 +358,14 @@ def test_tweedie_fit_finds_the_least_deviance_on_heavy_tailed_features(spark):
     mean = np.exp(x @ weights + intercept)
     slope = np.column_stack([np.ones(600), x]).T @ (np.sqrt(mean) - y / np.sqrt(mean)) / 600
     assert np.abs(slope).max() < 1e-3 * np.sqrt(y.mean())
+
+
+def test_large_item_panels_are_dealt_by_item_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(I, "DAYS_PER_TASK", 10)
+    days = spark.createDataFrame([(item, datetime.date(2021, 12, d), float(d)) for item in "abcdef" for d in (1, 5)], "item_id string, day date, sales double")
+    dense = I.extend_days(days.coalesce(1), "2021-12-09", "2021-12-10").withColumn("task", F.spark_partition_id())
+    assert dense.rdd.getNumPartitions() == 6
+    rows = dense.collect()
+    assert len(rows) == len({(r.item_id, r.day) for r in rows}) == 60
+    assert len({(r.item_id, r.task) for r in rows}) == 6
+    assert sum(r.sales for r in rows if r.sales is not None) == 36.0 and sum(r.is_future for r in rows) == 12
