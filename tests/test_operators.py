@@ -339,6 +339,18 @@ def test_correlated_pairs_equal_brute_force_at_any_level(spark, level):
     assert {(x["item"], x["peer"]) for x in found} == {(i, j) for i in r for j in r if abs(r.loc[i, j]) > 0.6}
 
 
+def test_correlated_pairs_are_found_once_however_items_are_grouped(spark):
+    """Forty items in two kinds that move against each other: in one group or in several, every pair is found once."""
+    rng = np.random.default_rng(6)
+    a, days = rng.normal(size=20), pd.date_range("2021-07-08", periods=20)
+    rows = [(f"i{k:02}", d.date(), float(v * (-1) ** k)) for k in range(40) for d, v in zip(days, a)]
+    df = spark.createDataFrame(rows, "item string, day date, y double")
+    for per_group in (1, 3, 16):
+        found = I.correlated_pairs(df, "item", "day", "y", block_size=4, per_group=per_group)
+        pairs = [(r["item"], r["peer"]) for r in found.collect()]
+        assert len(pairs) == len(set(pairs)) == 1600
+
+
 def test_compact_frames_are_computed_in_their_own_partitions(spark):
     task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
     frame = M.compact(spark.range(0, 80, 1, 8).withColumn("task", task("id")), ["id", "task"])
