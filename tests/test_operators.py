@@ -381,3 +381,13 @@ def test_large_item_panels_are_dealt_by_item_over_several_tasks(spark, monkeypat
     assert len(rows) == len({(r.item_id, r.day) for r in rows}) == 60
     assert len({(r.item_id, r.task) for r in rows}) == 6
     assert sum(r.sales for r in rows if r.sales is not None) == 36.0 and sum(r.is_future for r in rows) == 12
+
+
+def test_item_features_are_worked_out_once_per_day(spark):
+    first = datetime.date(2021, 12, 1)
+    days = spark.createDataFrame([("a", first + datetime.timedelta(i), float(i * i)) for i in range(20)], "item_id string, day date, sales double")
+    rows = I.features_ahead(days).orderBy("day").collect()
+    assert len(rows) == 20
+    known = dict(zip(I.DAILY_FEATURES, rows[19]["ahead_3"]))
+    assert (known["lag_1"], known["band_1_4"], known["diff_2"]) == (16.0 ** 2, (16 ** 2 + 15 ** 2 + 14 ** 2 + 13 ** 2) / 4, 31.0)
+    assert rows[1]["ahead_3"] is None
