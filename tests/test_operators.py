@@ -391,3 +391,16 @@ def test_item_features_are_worked_out_once_per_day(spark):
     known = dict(zip(I.DAILY_FEATURES, rows[19]["ahead_3"]))
     assert (known["lag_1"], known["band_1_4"], known["diff_2"]) == (16.0 ** 2, (16 ** 2 + 15 ** 2 + 14 ** 2 + 13 ** 2) / 4, 31.0)
     assert rows[1]["ahead_3"] is None
+
+
+def test_latest_deliveries_are_sorted_once(spark):
+    from panelcast.functions.timefmt import parse_day
+    raw = spark.createDataFrame([(1, 2, "2021-01-02", 0, 1.0, datetime.datetime(2021, 1, 3)), (1, 2, "2021/1/2", 0, 3.0, datetime.datetime(2021, 1, 4))],
+                                "product_id long, store_id long, date string, is_sale_day int, label double, loaded_at timestamp")
+    latest = D.latest_per_cell(D.parse_deliveries(raw))
+    assert [r["label"] for r in latest.collect()] == [3.0]
+    assert latest._jdf.queryExecution().sparkPlan().toString().count("Exchange") == 1
+    assert latest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Sort [") == 1
+    texts = ["2021-01-02", "2021-01-2 ", "2021-02-30", " 2021/1/2", "2021-1-2"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_day("t").alias("d")).collect()
+    assert [r["d"] for r in found] == [datetime.date(2021, 1, 2), None, None, datetime.date(2021, 1, 2), None]
