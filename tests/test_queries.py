@@ -234,6 +234,25 @@ def test_direct_features_do_not_see_months_after_the_cut(spark):
     assert seen[0] == seen[1]
 
 
+def test_horizons_share_one_table_of_direct_features(spark):
+    schema = "product_id long, month_no int, type string, demand double, start_stock double, end_stock double"
+    rows = [(p, m, "t", None if m == 27 else float((p + 1) * (m % 5 + 1)), float(m), float(m * m)) for p in range(3) for m in range(20, 36)]
+    shared = demand_models.features_of_horizons(spark.createDataFrame(rows, schema), (1, 2, 3), 33)
+    # 5 lags, 3 exponential means, 3 stock changes and 25 rolling statistics, of which 5 differ for the third horizon.
+    assert len(shared.columns) == len(demand_models.DIRECT_BASE) + 5 + 3 + 3 + 25 + 5
+    scaled = {(r["product_id"], r["month_no"]): r["scaled"] for r in shared.collect()}
+    for h in (1, 2, 3):
+        found = {r["product_id"]: r for r in demand_models.of_horizon(shared, h).filter("month_no = 35").collect()}
+        for p, r in found.items():
+            back = [scaled[p, 35 - k] for k in range(13)]
+            shift = max(2, h)
+            weights = [0.1 ** j for j in range(35 - h - 27)]
+            assert (r["lag_1"], r["lag_3"]) == (back[h], back[h + 2])
+            assert math.isclose(r["mean_2"], (back[shift] + back[shift + 1]) / 2) and r["max_3"] == max(back[max(3, h):max(3, h) + 3])
+            assert math.isclose(r["ewm"], sum(w * back[h + j] for j, w in enumerate(weights)) / sum(weights), rel_tol=1e-6)
+            assert r["stock_change"] == (35 - h) ** 2 - (35 - h)
+
+
 def test_weekly_model_does_not_see_its_own_week(spark):
     import datetime
 
